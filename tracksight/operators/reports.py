@@ -30,14 +30,15 @@ def top_projects(dim_projects: DataFrame, k: int = DEFAULT_SETTINGS.top_k) -> Da
     """The k projects with the most issues."""
     return (dim_projects
             .orderBy(F.col("total_issues").desc(), F.col("project_name").asc_nulls_last(),
-                     F.col("project_key").asc_nulls_last())
+                     F.col("project_key").asc_nulls_last(), F.col("project_id").asc_nulls_last())
             .limit(k).select("project_name", "total_issues"))
 
 
 def project_progress(dim_projects: DataFrame) -> DataFrame:
     """Every project with lead, totals and completion, most complete first."""
     return (dim_projects
-            .orderBy(F.col("completion_percentage").desc_nulls_last(), F.col("project_key").asc_nulls_last())
+            .orderBy(F.col("completion_percentage").desc_nulls_last(), F.col("project_key").asc_nulls_last(),
+                     F.col("project_id").asc_nulls_last())
             .select("project_name", "project_lead", "total_issues", "completed_issues",
                     "completion_percentage"))
 
