@@ -12,9 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracksight.operators import enrich, marts, reports, rollups, staging
+from tracksight.functions.time import parse_instant
+from tracksight.operators import enrich, marts, merge, quality, raw, reports, rollups, staging
+from tracksight.plans import jobs
+from tracksight.plans.warehouse import Warehouse
+from tracksight.session import new_run_dir
 from tracksight.settings import DEFAULT_AS_OF
-from tracksight.sources import landed
+from tracksight.sources import landed, normalize
 
 
 # -- staging ---------------------------------------------------------------
@@ -253,3 +257,177 @@ def issue_comments(spark: SparkSession, root: str) -> DataFrame:
 
 def dependent_comments(spark: SparkSession, root: str) -> DataFrame:
     return staging.dependent_comments(landed.read_issues(spark, root))
+
+
+# -- raw tables, merges and increments -------------------------------------
+
+def _raw_issues(spark: SparkSession, root: str) -> DataFrame:
+    landed_issues = landed.read_issues(spark, root)
+    return merge.merge_upsert(None, raw.flat_issues(landed_issues), ["id"], merge.issue_order())
+
+
+def _raw_users(spark: SparkSession, root: str) -> DataFrame:
+    return merge.merge_upsert(None, raw.flat_users(landed.read_users(spark, root)), ["account_id"],
+                              merge.LISTING_ORDER)
+
+
+def _raw_projects(spark: SparkSession, root: str) -> DataFrame:
+    return merge.merge_upsert(None, raw.flat_projects(landed.read_projects(spark, root)), ["id"],
+                              merge.LISTING_ORDER)
+
+
+def merge_upsert_issues(spark: SparkSession, root: str) -> DataFrame:
+    """All landed issue versions merged by id: newest updated instant wins, then latest load."""
+    return _raw_issues(spark, root).select(
+        "id", "key", "fields__summary", "fields__status__name", "fields__status__status_category__name",
+        "fields__assignee__account_id", "fields__project__id", "fields__updated", "load_id", "_row_id")
+
+
+def merge_upsert_users(spark: SparkSession, root: str) -> DataFrame:
+    return _raw_users(spark, root).select("account_id", "display_name", "email_address", "active", "time_zone",
+                                          "load_id")
+
+
+def merge_upsert_projects(spark: SparkSession, root: str) -> DataFrame:
+    return _raw_projects(spark, root).select("id", "key", "name", "description", "project_type_key",
+                                             "lead__account_id", "lead__display_name", "load_id")
+
+
+def split_child_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Child rows of current issues' arrays (histories, items, comments) with their ids."""
+    return normalize.child_table_listing(
+        normalize.split_child_tables(staging.current_issues(landed.read_issues(spark, root))))
+
+
+def flatten_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed issue row with nested objects flattened to snake_case ``a__b`` columns."""
+    issues = landed.read_issues(spark, root)
+    return normalize.flatten_records(issues.select("id", "key", "fields", "changelog", "load_id", "loaded_at"))
+
+
+def search_issues(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return merge.search_issues(stg_issues(spark, root), merge.default_searches(as_of))
+
+
+def lookback_window(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 5) -> DataFrame:
+    return merge.lookback_window(stg_issues(spark, root), as_of, days).select("issue_id", "issue_key",
+                                                                              "updated_date")
+
+
+def cursor_increment(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Landed issue rows at or after the stored cursor, with the advanced cursor."""
+    rows = landed.read_issues(spark, root)
+    cursor = merge.stored_cursor(landed.read_cursors(spark, root), "issues", as_of)
+    out = merge.cursor_increment(rows, parse_instant("fields.updated"), cursor)
+    return out.select("id", "key", F.col("_updated").alias("updated"), "load_id", "new_cursor")
+
+
+# -- quality and monitoring -------------------------------------------------
+
+def warehouse_tables(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """Raw (merged), staging and mart relations built lazily from the landed tables."""
+    issues_raw = landed.read_issues(spark, root)
+    return {
+        "issues": _raw_issues(spark, root), "projects": _raw_projects(spark, root),
+        "users": _raw_users(spark, root),
+        "stg_issues": stg_issues(spark, root), "stg_users": stg_users(spark, root),
+        "stg_projects": stg_projects(spark, root), "stg_changelog": staging.stg_changelog(issues_raw),
+        "dim_projects": dim_projects(spark, root, as_of), "dim_users": dim_users(spark, root, as_of),
+        "fct_issues_details": fct_issues_details(spark, root, as_of),
+        "fct_transitions": fct_transitions(spark, root, as_of),
+        "fct_user_performance": fct_user_performance(spark, root, as_of),
+    }
+
+
+def check_unique(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return quality.unique_failures(warehouse_tables(spark, root, as_of))
+
+
+def check_not_null(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return quality.not_null_failures(warehouse_tables(spark, root, as_of)).where(F.col("failures") > 0)
+
+
+def check_relationship(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return quality.relationship_failures(warehouse_tables(spark, root, as_of))
+
+
+def check_range(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return quality.range_failures(warehouse_tables(spark, root, as_of))
+
+
+def check_issue_status(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return quality.check_issue_status(fct_issues_details(spark, root, as_of))
+
+
+def check_project_completion(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return quality.check_project_completion(dim_projects(spark, root, as_of))
+
+
+def quality_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return quality.quality_report(warehouse_tables(spark, root, as_of))
+
+
+def data_freshness(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return quality.data_freshness(stg_issues(spark, root), as_of)
+
+
+def volume_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.volume_report(_raw_issues(spark, root), _raw_projects(spark, root), _raw_users(spark, root))
+
+
+# -- warehouse jobs (write to a fresh folder under the shared folder) ------
+
+def _warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse(spark, new_run_dir(spark, "warehouse"))
+
+
+def extract_load(spark: SparkSession, root: str) -> DataFrame:
+    """Land all users, projects and issues into flat keyed raw root and child tables."""
+    return jobs.extract_load(spark, landed.read_issues(spark, root), landed.read_users(spark, root),
+                             landed.read_projects(spark, root), _warehouse(spark))
+
+
+def transform_marts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Load everything into raw tables, then rebuild staging and the five marts from them."""
+    wh = _warehouse(spark)
+    jobs.extract_load(spark, landed.read_issues(spark, root), landed.read_users(spark, root),
+                      landed.read_projects(spark, root), wh)
+    return jobs.transform_marts(spark, wh, as_of)
+
+
+def full_refresh(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """First run of the end-to-end job: projects, users, issues of the last 5 days, then marts."""
+    return jobs.refresh(spark, _warehouse(spark), landed.read_issues(spark, root), landed.read_users(spark, root),
+                        landed.read_projects(spark, root), as_of, 5, jobs.STAGING + jobs.MARTS)
+
+
+def issues_only_refresh(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """First run of the issues-only job: issues of the last 30 days, then staging and marts."""
+    return jobs.refresh(spark, _warehouse(spark), landed.read_issues(spark, root), None, None, as_of, 30,
+                        jobs.ISSUE_TABLES + jobs.STAGING + jobs.MARTS)
+
+
+def health_monitor(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Freshness, inventory and volume findings after loading and building the warehouse."""
+    wh = _warehouse(spark)
+    jobs.extract_load(spark, landed.read_issues(spark, root), landed.read_users(spark, root),
+                      landed.read_projects(spark, root), wh)
+    jobs.transform_marts(spark, wh, as_of)
+    return jobs.health_monitor(spark, wh, as_of)
+
+
+def mart_inventory(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    wh = _warehouse(spark)
+    jobs.extract_load(spark, landed.read_issues(spark, root), landed.read_users(spark, root),
+                      landed.read_projects(spark, root), wh)
+    jobs.transform_marts(spark, wh, as_of)
+    return quality.mart_inventory(wh)
+
+
+def merge_children(spark: SparkSession, root: str) -> DataFrame:
+    """Child rows per (table, root issue) after merging every landed issue version."""
+    wh = _warehouse(spark)
+    jobs.extract_load(spark, landed.read_issues(spark, root), None, None, wh)
+    parts = [wh.read(n).groupBy("_root_id").agg(F.count(F.lit(1)).alias("n_rows"))
+             .select(F.lit(n).alias("table_name"), "_root_id", "n_rows") for n in jobs.ISSUE_TABLES[1:]]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
