@@ -36,7 +36,9 @@ def issue_order(updated_text: str = "fields__updated") -> list[Column]:
     return [parse_instant(updated_text), F.col("loaded_at"), F.col("load_id")]
 
 
-LISTING_ORDER = [F.col("loaded_at"), F.col("load_id")]
+def listing_order() -> list[Column]:
+    """Version order of user and project listings: loaded_at, then load_id."""
+    return [F.col("loaded_at"), F.col("load_id")]
 
 
 def replaced_keys(before: DataFrame | None, after: DataFrame, key: str, marker: str = "load_id") -> DataFrame:

@@ -52,7 +52,7 @@ def load_issues(wh: Warehouse, batch: DataFrame) -> dict[str, DataFrame]:
 
 def load_listing(wh: Warehouse, name: str, batch: DataFrame, key: str) -> DataFrame:
     """Merge a batch of flat listing rows (users or projects); the latest listing wins."""
-    return wh.write(name, merge.merge_upsert(wh.read(name), batch, [key], merge.LISTING_ORDER))
+    return wh.write(name, merge.merge_upsert(wh.read(name), batch, [key], merge.listing_order()))
 
 
 def extract_load(spark: SparkSession, issues: DataFrame | None, users: DataFrame | None,

@@ -18,7 +18,8 @@ from tracksight.plans import jobs
 from tracksight.plans.warehouse import Warehouse
 from tracksight.session import new_run_dir
 from tracksight.settings import DEFAULT_AS_OF
-from tracksight.sources import landed, normalize
+from tracksight.sources import landed, normalize, pages, records
+from tracksight.streaming import upsert
 
 
 # -- staging ---------------------------------------------------------------
@@ -268,12 +269,12 @@ def _raw_issues(spark: SparkSession, root: str) -> DataFrame:
 
 def _raw_users(spark: SparkSession, root: str) -> DataFrame:
     return merge.merge_upsert(None, raw.flat_users(landed.read_users(spark, root)), ["account_id"],
-                              merge.LISTING_ORDER)
+                              merge.listing_order())
 
 
 def _raw_projects(spark: SparkSession, root: str) -> DataFrame:
     return merge.merge_upsert(None, raw.flat_projects(landed.read_projects(spark, root)), ["id"],
-                              merge.LISTING_ORDER)
+                              merge.listing_order())
 
 
 def merge_upsert_issues(spark: SparkSession, root: str) -> DataFrame:
@@ -431,3 +432,81 @@ def merge_children(spark: SparkSession, root: str) -> DataFrame:
     parts = [wh.read(n).groupBy("_root_id").agg(F.count(F.lit(1)).alias("n_rows"))
              .select(F.lit(n).alias("table_name"), "_root_id", "n_rows") for n in jobs.ISSUE_TABLES[1:]]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+# -- raw API pages ------------------------------------------------------------
+
+def unwrap_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Records of every fetched 200 page, whatever its envelope, as JSON text."""
+    return pages.unwrap_pages(landed.read_pages(spark, root))
+
+
+def scan_issues(spark: SparkSession, root: str) -> DataFrame:
+    return pages.scan_issues(landed.read_pages(spark, root))
+
+
+def scan_users(spark: SparkSession, root: str) -> DataFrame:
+    return pages.scan_users(landed.read_pages(spark, root))
+
+
+def scan_projects(spark: SparkSession, root: str) -> DataFrame:
+    return pages.scan_projects(landed.read_pages(spark, root))
+
+
+def infer_types(spark: SparkSession, root: str) -> DataFrame:
+    """Inferred type of every flattened field of landed issue records."""
+    recs = pages.unwrap_pages(landed.read_pages(spark, root)).where(F.col("endpoint") == "issues")
+    return records.infer_types(records.leaf_values(recs, ["page_id", "pos"]))
+
+
+CAPPED_PARENT_COLUMNS = ["id", "fields__parent__id", "fields__parent__key", "fields__parent__fields__summary",
+                         "fields__parent__fields__status"]
+
+
+def cap_nesting(spark: SparkSession, root: str, max_depth: int = 3) -> DataFrame:
+    """Issue records with a parent, flattened to depth 3; deeper objects kept as JSON text."""
+    recs = (pages.unwrap_pages(landed.read_pages(spark, root))
+            .where((F.col("endpoint") == "issues")
+                   & F.try_variant_get(F.try_parse_json("record"), "$.fields.parent", "variant").isNotNull()))
+    leaves = records.leaf_values(recs, ["page_id", "pos"], max_depth=max_depth)
+    return records.pivot_leaves(leaves, ["page_id", "pos"], CAPPED_PARENT_COLUMNS)
+
+
+def evolve_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Project records of pages with differing fields as one table of every column seen.
+
+    Columns come from the fields any record carries (flattened), typed by
+    inference over all records; a record lacking a field reads NULL.
+    """
+    recs = pages.unwrap_pages(landed.read_pages(spark, root)).where(F.col("endpoint") == "projects")
+    leaves = records.leaf_values(recs, ["page_id", "pos"])
+    cols = ["id", "key", "name", "project_type_key", "description", "archived", "lead__account_id"]
+    wide = records.pivot_leaves(leaves, ["page_id", "pos"], cols)
+    return wide.withColumn("archived", F.col("archived").try_cast("boolean"))
+
+
+# -- streaming upserts --------------------------------------------------------
+
+def _stream(spark: SparkSession, root: str, name: str) -> Warehouse:
+    base = new_run_dir(spark, "stream")
+    wh = Warehouse(spark, base + "/warehouse")
+    upsert.stream_upsert(spark, landed.landed_path(root, name), name, wh, base + "/checkpoint")
+    return wh
+
+
+def stream_upsert_issues(spark: SparkSession, root: str) -> DataFrame:
+    """Current issue per id maintained by a restartable streaming upsert."""
+    wh = _stream(spark, root, "tracker_issues")
+    return raw.stg_issues_from_raw(wh.read("issues")).select(
+        "issue_id", "issue_key", "updated_date", "status", "status_category", "assignee_id", "project_id")
+
+
+def stream_upsert_users(spark: SparkSession, root: str) -> DataFrame:
+    wh = _stream(spark, root, "tracker_users")
+    return wh.read("users").select("account_id", "display_name", "email_address", "active", "time_zone")
+
+
+def stream_upsert_projects(spark: SparkSession, root: str) -> DataFrame:
+    wh = _stream(spark, root, "tracker_projects")
+    return wh.read("projects").select("id", "key", "name", "description", "project_type_key",
+                                      "lead__account_id", "lead__display_name", "lead__email_address")
