@@ -176,3 +176,112 @@ def health_monitor(spark: SparkSession, wh: Warehouse, as_of,
         .when((F.col("metric") != "issues_without_summary") & (F.col("value") == 0), "warn")
         .otherwise("ok").alias("status"))
     return f.unionByName(inv).unionByName(vol)
+
+
+def materialize(spark: SparkSession, wh: Warehouse, database: str) -> DataFrame:
+    """Publish the warehouse's staging relations as views and its marts as catalog tables.
+
+    Views are (re)created over the current staging versions; each mart is
+    re-registered as an external Parquet table on its current version, so
+    publishing again replaces and never appends.  Returns (name, kind,
+    row_count).
+    """
+    current = wh.manifest()
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{wh.root}/catalog'")
+    rows = []
+    for name in STAGING:
+        if name in current:
+            df = wh.read(name)
+            df.createOrReplaceTempView(name)
+            rows.append((name, "view", df.count()))
+    for name in MARTS:
+        if name in current:
+            spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+            spark.sql(f"CREATE TABLE {database}.{name} USING parquet LOCATION '{current[name][1]}'")
+            rows.append((name, "table", spark.table(f"{database}.{name}").count()))
+    return spark.createDataFrame(rows, "name string, kind string, row_count bigint")
+
+
+INHERIT = "inherit"
+
+
+class ResourceSpec:
+    """A loadable resource: a lazy reader, a merge key and write mode, and a version order.
+
+    ``key`` and ``mode`` left as ``INHERIT`` take the shared defaults; set to
+    ``None`` they mean "none" (a resource with neither is appended).
+    """
+
+    def __init__(self, name, read, key=INHERIT, mode=INHERIT, order=None, flatten=None):
+        self.name, self.read, self.key, self.mode, self.order, self.flatten = name, read, key, mode, order, flatten
+
+    def resolved(self, defaults: dict) -> "ResourceSpec":
+        key = defaults.get("key") if self.key == INHERIT else self.key
+        mode = defaults.get("mode") if self.mode == INHERIT else self.mode
+        return ResourceSpec(self.name, self.read, key, mode, self.order, self.flatten)
+
+
+def load_resources(spark: SparkSession, wh: Warehouse, specs: list[ResourceSpec], defaults: dict) -> DataFrame:
+    """Load resources with shared defaults: keyed ones merge, ones with neither key nor mode append.
+
+    Returns (resource, write_mode, row_count): distinct keys after a merge, all
+    stored rows after an append.
+    """
+    rows = []
+    try:
+        for spec in specs:
+            spec = spec.resolved(defaults)
+            batch = spec.read() if spec.flatten is None else spec.flatten(spec.read())
+            if spec.key is not None or spec.mode == "merge":
+                order = spec.order() if spec.order else merge.listing_order()
+                out = wh.write(spec.name, merge.merge_upsert(wh.read(spec.name), batch, [spec.key], order))
+                rows.append((spec.name, "merge", out))
+            else:
+                rows.append((spec.name, "append", wh.append(spec.name, batch)))
+    except Exception:
+        wh.discard()
+        raise
+    wh.publish()
+    return spark.createDataFrame([(n, m, df.count()) for n, m, df in rows],
+                                 "resource string, write_mode string, row_count bigint")
+
+
+CURSOR_DDL = "resource string, cursor_path string, last_value string, saved_at timestamp"
+
+
+def rest_incremental(spark: SparkSession, wh: Warehouse, issues: DataFrame, cursors: DataFrame, as_of,
+                     settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Incremental load of open issues by an ``updated`` cursor, with their comments as a dependent resource.
+
+    The cursor is the latest saved mark (landed cursors and marks this
+    warehouse saved before), else ``as_of - 30 days``.  Open current issues
+    updated at or after it are merged by id, their comments merged by comment
+    id; only after both are published is the advanced mark appended.
+    Returns this run's comment rows.
+    """
+    saved = wh.read("sync_cursors")
+    history = cursors if saved is None else cursors.unionByName(saved)
+    cursor = merge.stored_cursor(history, "issues", as_of)
+    cur = staging.current_issues(issues).where(staging.open_issue_filter(settings))
+    taken = merge.attach_scalar(cur, cursor).where(F.col("_updated") >= F.col("cursor"))
+    comments = staging.comments_of(taken).select(
+        "comment_id", "body", "created", "updated", "author_id", F.col("issue_id").alias("_issues_id"))
+    try:
+        merged = wh.write("rest_issues", merge.merge_upsert(wh.read("rest_issues"),
+                                                             raw.flat_issues(taken.drop("cursor", "_updated")),
+                                                             ["id"], merge.issue_order()))
+        wh.write("rest_issue_comments", merge.merge_upsert(
+            wh.read("rest_issue_comments"), comments, ["comment_id"], [F.col("updated"), F.col("created")]))
+    except Exception:
+        wh.discard()
+        raise
+    wh.publish()
+    mark = (merged.join(taken.select("id"), "id", "left_semi")
+            .agg(F.max(parse_instant("fields__updated")).alias("_new")))
+    new_row = merge.attach_scalar(mark, cursor).select(
+        F.lit("issues").alias("resource"), F.lit("fields.updated").alias("cursor_path"),
+        F.date_format(F.coalesce("_new", "cursor"), "yyyy-MM-dd'T'HH:mm:ss.SSS'+0000'").alias("last_value"),
+        F.current_timestamp().alias("saved_at"))
+    wh.append("sync_cursors", new_row)
+    wh.publish()
+    return comments

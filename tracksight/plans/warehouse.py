@@ -53,7 +53,7 @@ class Warehouse:
     # -- tables -------------------------------------------------------------
     def read(self, name: str) -> DataFrame | None:
         entry = self.manifest().get(name)
-        return None if entry is None else self.spark.read.parquet(entry[1])
+        return None if entry is None else self.spark.read.parquet(*entry[1].split(","))
 
     def names(self) -> list[str]:
         return sorted(self.manifest())
@@ -65,6 +65,15 @@ class Warehouse:
         self._staged[name] = (kind, path)
         return self.spark.read.parquet(path)
 
+    def append(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` as one more part of an append-only table (current after ``publish``)."""
+        path = f"{self.root}/tables/{name}/{self.version}"
+        df.write.mode("errorifexists").parquet(path)
+        before = self._staged.get(name) or self.manifest().get(name)
+        parts = ([] if before is None else before[1].split(",")) + [path]
+        self._staged[name] = ("append", ",".join(parts))
+        return self.spark.read.parquet(*parts)
+
     def publish(self) -> None:
         """Make every version written since the last publish current, all at once."""
         if not self._staged:

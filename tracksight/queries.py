@@ -510,3 +510,34 @@ def stream_upsert_projects(spark: SparkSession, root: str) -> DataFrame:
     wh = _stream(spark, root, "tracker_projects")
     return wh.read("projects").select("id", "key", "name", "description", "project_type_key",
                                       "lead__account_id", "lead__display_name", "lead__email_address")
+
+
+# -- publishing and resource loading -------------------------------------------
+
+def materialize(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Build the warehouse, then publish staging as views and marts as catalog tables."""
+    wh = _warehouse(spark)
+    jobs.extract_load(spark, landed.read_issues(spark, root), landed.read_users(spark, root),
+                      landed.read_projects(spark, root), wh)
+    jobs.transform_marts(spark, wh, as_of)
+    return jobs.materialize(spark, wh, "tracksight_" + wh.root.rsplit("-", 1)[-1])
+
+
+def load_resources(spark: SparkSession, root: str) -> DataFrame:
+    """Load issues, users and projects by key (merge) and raw pages by appending."""
+    specs = [
+        jobs.ResourceSpec("issues", lambda: landed.read_issues(spark, root), key="id", mode="merge",
+                          order=merge.issue_order,
+                          flatten=lambda df: raw.flat_issues(staging.current_issues(df).drop("_updated"))),
+        jobs.ResourceSpec("users", lambda: landed.read_users(spark, root), key="account_id", mode="merge",
+                          flatten=raw.flat_users),
+        jobs.ResourceSpec("projects", lambda: landed.read_projects(spark, root), flatten=raw.flat_projects),
+        jobs.ResourceSpec("pages", lambda: landed.read_pages(spark, root), key=None, mode=None),
+    ]
+    return jobs.load_resources(spark, _warehouse(spark), specs, {"key": "id", "mode": "merge"})
+
+
+def rest_incremental_issues(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Comments of open issues updated since the stored cursor (first run of the incremental job)."""
+    return jobs.rest_incremental(spark, _warehouse(spark), landed.read_issues(spark, root),
+                                 landed.read_cursors(spark, root), as_of)
