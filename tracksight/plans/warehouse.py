@@ -7,7 +7,8 @@ Spark) names the current version of every table.  ``publish`` writes a new
 manifest only after all data writes of a step have succeeded, which switches
 all of the step's tables together; a failed step leaves the previous manifest
 (and so the previous tables) current.  Readers take the highest committed
-manifest.  Old versions are kept; nothing is deleted.
+manifest (read once per ``Warehouse`` instance; one writer at a time is
+assumed).  Old versions are kept; nothing is deleted.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.version = uuid.uuid4().hex[:12]
         self._staged: dict[str, tuple[str, str]] = {}
+        self._current: dict[str, tuple[str, str]] | None = None
+        self._seq: int | None = None
 
     # -- manifest ---------------------------------------------------------
     def _manifests(self) -> DataFrame | None:
@@ -36,19 +39,19 @@ class Warehouse:
             return None
 
     def manifest(self) -> dict[str, tuple[str, str]]:
-        """Current ``{name: (kind, path)}`` (a handful of rows)."""
-        m = self._manifests()
-        if m is None:
-            return {}
-        top = m.agg(F.max("seq")).first()[0]
-        if top is None:
-            return {}
-        return {r["name"]: (r["kind"], r["path"]) for r in m.where(F.col("seq") == top).collect()}
+        """Current ``{name: (kind, path)}`` (a handful of rows), read once per instance."""
+        if self._current is None:
+            self._current, self._seq = {}, None
+            m = self._manifests()
+            rows = [] if m is None else m.collect()
+            if rows:
+                self._seq = max(r["seq"] for r in rows)
+                self._current = {r["name"]: (r["kind"], r["path"]) for r in rows if r["seq"] == self._seq}
+        return dict(self._current)
 
     def _next_seq(self) -> int:
-        m = self._manifests()
-        top = None if m is None else m.agg(F.max("seq")).first()[0]
-        return 0 if top is None else top + 1
+        self.manifest()
+        return 0 if self._seq is None else self._seq + 1
 
     # -- tables -------------------------------------------------------------
     def read(self, name: str) -> DataFrame | None:
@@ -83,6 +86,7 @@ class Warehouse:
         rows = [(n, k, p) for n, (k, p) in sorted(current.items())]
         seq = self._next_seq()
         self.spark.createDataFrame(rows, MANIFEST_DDL).coalesce(1).write.json(f"{self.root}/_manifest/seq={seq}")
+        self._current, self._seq = dict(current), seq
         self._staged = {}
         self.version = uuid.uuid4().hex[:12]
 
