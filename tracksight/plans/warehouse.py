@@ -43,10 +43,11 @@ class Warehouse:
         if self._current is None:
             self._current, self._seq = {}, None
             m = self._manifests()
-            rows = [] if m is None else m.collect()
-            if rows:
-                self._seq = max(r["seq"] for r in rows)
-                self._current = {r["name"]: (r["kind"], r["path"]) for r in rows if r["seq"] == self._seq}
+            top = None if m is None else m.agg(F.max("seq")).first()[0]
+            if top is not None:
+                self._seq = top
+                rows = m.where(F.col("seq") == top).collect()
+                self._current = {r["name"]: (r["kind"], r["path"]) for r in rows}
         return dict(self._current)
 
     def _next_seq(self) -> int:
