@@ -27,7 +27,7 @@ from tracksight.llm.columns import partial_rows
 from tracksight.session import Scratch
 
 ROUND_ITEMS = 10_000
-BUFFER_TOKENS = 8_000_000
+BUFFER_TOKENS = 4_000_000
 # Contractions, words, numbers and signs with the space before them, then other white space.
 PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 PIECE = "struct<offset long, doc_id long, piece int, start long, length long, tokens binary>"

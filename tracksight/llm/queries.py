@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracksight.llm import mixing, packing, personal_data, quality_rules, simhash, toxicity, url_filters, vector_search
+from tracksight.llm import class_model, mixing, packing, personal_data, quality_rules, repeats, simhash, toxicity, url_filters, vector_search
 from tracksight.session import Scratch
 
 LIBRARY = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
@@ -23,6 +23,16 @@ def ranks_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def scored_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's log10 probability under a class-based bigram model learned from six sevenths of the ids."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    docs = table(spark, root, "documents").select("doc_id", held_out.alias("held_out"), "text")
+    scratch = Scratch(spark, "class-model")
+    model = class_model.fit(docs.where("not held_out"), scratch)
+    return class_model.score(docs, model, scratch).select(
+        "row.doc_id", "row.held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents in sequences of 2048 tokens; a piece's tokens are given by their checksum."""
     pieces = packing.pack(table(spark, root, "documents"), ranks_path(), Scratch(spark, "packing"))
@@ -61,6 +71,12 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     return mixing.mix(table(spark, root, "documents"), Scratch(spark, "mixing")).select("row.*", "copy")
 
 
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the 13-word passages that documents of smaller ids have; its text is given by its checksum."""
+    found = repeats.without_repeats(table(spark, root, "documents"), Scratch(spark, "repeats"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def judged_urls(spark: SparkSession, root: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every page's URL."""
     rules = [url_filters.Rule("block", "net"), url_filters.Rule("allow", "example.net", "/en/"),
