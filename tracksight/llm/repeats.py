@@ -21,6 +21,8 @@ remove each other's.
 
 from __future__ import annotations
 
+from zlib import compress, decompress
+
 import numpy as np
 import xxhash
 from pyspark.sql import DataFrame, Window
@@ -137,15 +139,18 @@ def _runs(starts: np.ndarray) -> list[int]:
 
 def repeated_windows(docs: DataFrame, scratch: Scratch) -> DataFrame:
     """``doc_id, text_hash, runs``: first and last start of windows that a smaller id has; a pair for each run."""
-    held = docs.sparkSession.sparkContext.broadcast(block_filter(docs))
+    packed = docs.sparkSession.sparkContext.broadcast(compress(block_filter(docs).tobytes(), 1))
+    held = []
 
     def anchored(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
         """Windows that hold a block of another document."""
+        if not held:
+            held.append(np.frombuffer(decompress(packed.value), np.uint8).reshape(2, -1))
         starts, hashes = chunk.windows(BLOCK)
         which = (chunk.place[starts] % BLOCK == 0).astype(np.int64)
         hit = np.ones(len(starts), bool)
         for at in bits(hashes):
-            hit &= (held.value[which, at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+            hit &= (held[0][which, at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
         anchors = np.zeros(len(chunk.doc) + 1, np.int64)
         anchors[starts[hit] + 1] = 1
         anchors = np.cumsum(anchors)
@@ -166,19 +171,19 @@ def repeated_windows(docs: DataFrame, scratch: Scratch) -> DataFrame:
             first = ids[doc[np.flatnonzero(new)]][np.cumsum(new) - 1]
             gone = ids[doc] > first
             local = np.sort(starts[gone])
-            for own in np.split(local, np.flatnonzero(np.diff(chunk.doc[local])) + 1) if len(local) else []:
-                key = chunk.rows[chunk.doc[own[0]]]
-                yield {"hash": [None], "doc_id": [key[0]], "text_hash": [key[1]], "runs": [_runs(chunk.place[own])]}
-            asked = np.flatnonzero(~gone)
-            texts = np.array([r[1] for r in chunk.rows])
-            places = chunk.place[starts[asked]]
-            yield {"hash": hashes[asked].view(np.int64), "doc_id": ids[doc[asked]], "text_hash": texts[doc[asked]],
-                   "runs": np.stack([places, places], 1).tolist()}
+            by_doc = np.split(local, np.flatnonzero(np.diff(chunk.doc[local])) + 1) if len(local) else []
+            keys = [chunk.rows[chunk.doc[own[0]]] for own in by_doc]
+            yield {"hash": [None] * len(keys), "place": [None] * len(keys), "doc_id": [k[0] for k in keys],
+                   "text_hash": [k[1] for k in keys], "runs": [_runs(chunk.place[own]) for own in by_doc]}
+            asked, texts = np.flatnonzero(~gone), np.array([r[1] for r in chunk.rows])
+            yield {"hash": hashes[asked].view(np.int64), "place": chunk.place[starts[asked]], "doc_id": ids[doc[asked]],
+                   "text_hash": texts[doc[asked]], "runs": np.full(len(asked), None)}
 
     named = docs.where("doc_id is not null").select("doc_id", text_bytes(), F.xxhash64("text").alias("text_hash"))
-    found = scratch.save(partial_rows(named, settle, "hash long, doc_id long, text_hash long, runs array<int>")).df
+    found = scratch.save(partial_rows(named, settle, "hash long, place int, doc_id long, text_hash long, runs array<int>")).df
+    packed.unpersist()
     asked = found.where("hash is not null").withColumn("first", F.min("doc_id").over(Window.partitionBy("hash")))
-    gone = asked.where("doc_id > first").select("doc_id", "text_hash", "runs")
+    gone = asked.where("doc_id > first").select("doc_id", "text_hash", F.array("place", "place").alias("runs"))
     settled = found.where("hash is null").select("doc_id", "text_hash", "runs")
     return settled.unionByName(gone).groupBy("doc_id", "text_hash").agg(F.flatten(F.collect_list("runs")).alias("runs"))
 
