@@ -34,9 +34,10 @@ from tracksight.session import Scratch
 WINDOW = 13
 BLOCK = (WINDOW + 1) // 2
 FILTER_BITS = 28
-SEGMENT_BITS = 20
+SEGMENT_BITS = 16
+FILTER_TASKS = 64
 PROBES = 3
-CHUNK_WORDS = 1_500_000
+CHUNK_WORDS = 1_000_000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -88,7 +89,7 @@ def chunks(rows):
         if n > CHUNK_WORDS:
             yield Chunk(held, words, known)
             held, words, n = [], [], 0
-            if len(known) > 1_000_000:
+            if len(known) > 500_000:
                 known.clear()
     if held:
         yield Chunk(held, words, known)
@@ -101,7 +102,7 @@ def block_filter(docs: DataFrame) -> np.ndarray:
     def by_segment(places: np.ndarray) -> list[bytes]:
         places = np.unique(places)
         cuts = np.searchsorted(places, np.arange(1, segments) * size)
-        return [(own % size).astype(np.uint32).tobytes() for own in np.split(places, cuts)]
+        return [(own % size).astype(np.uint16).tobytes() for own in np.split(places, cuts)]
 
     def partial(rows):
         for chunk in chunks(rows):
@@ -118,15 +119,15 @@ def block_filter(docs: DataFrame) -> np.ndarray:
         held: dict[int, np.ndarray] = {}
         for segment, seen, shared in rows:
             bitmap = held.setdefault(segment, np.zeros((2, size), bool))
-            seen = np.frombuffer(seen, np.uint32)
+            seen = np.frombuffer(seen, np.uint16)
             bitmap[1, seen[bitmap[0, seen]]] = True
-            bitmap[1, np.frombuffer(shared, np.uint32)] = True
+            bitmap[1, np.frombuffer(shared, np.uint16)] = True
             bitmap[0, seen] = True
         yield {"segment": list(held), "bits": [np.packbits(x, axis=1, bitorder="little").tobytes() for x in held.values()]}
 
     parts = partial_rows(docs.select("doc_id", text_bytes()), partial, "segment int, seen binary, shared binary")
     out = np.zeros((2, segments, size // 8), np.uint8)
-    for r in partial_rows(parts.repartition(segments, "segment"), merged, "segment int, bits binary").collect():
+    for r in partial_rows(parts.repartition(FILTER_TASKS, "segment"), merged, "segment int, bits binary").collect():
         out[:, r["segment"]] = np.frombuffer(r["bits"], np.uint8).reshape(2, -1)
     return out.reshape(2, -1)
 
@@ -138,7 +139,10 @@ def _runs(starts: np.ndarray) -> list[int]:
 
 
 def repeated_windows(docs: DataFrame, scratch: Scratch) -> DataFrame:
-    """``doc_id, text_hash, runs``: first and last start of windows that a smaller id has; a pair for each run."""
+    """``doc_id, text_hash, places, runs``: where windows start that a smaller id has.
+
+    ``runs`` holds the first and last start of every unbroken run, ``places`` single starts.
+    """
     packed = docs.sparkSession.sparkContext.broadcast(compress(block_filter(docs).tobytes(), 1))
     held = []
 
@@ -179,30 +183,31 @@ def repeated_windows(docs: DataFrame, scratch: Scratch) -> DataFrame:
             yield {"hash": hashes[asked].view(np.int64), "place": chunk.place[starts[asked]], "doc_id": ids[doc[asked]],
                    "text_hash": texts[doc[asked]], "runs": np.full(len(asked), None)}
 
-    named = docs.where("doc_id is not null").select("doc_id", text_bytes(), F.xxhash64("text").alias("text_hash"))
-    found = scratch.save(partial_rows(named, settle, "hash long, place int, doc_id long, text_hash long, runs array<int>")).df
+    named = docs.where("doc_id is not null").select("doc_id", text_bytes(), F.hash("text").alias("text_hash"))
+    found = scratch.save(partial_rows(named, settle, "hash long, place int, doc_id long, text_hash int, runs array<int>")).df
     packed.unpersist()
     asked = found.where("hash is not null").withColumn("first", F.min("doc_id").over(Window.partitionBy("hash")))
-    gone = asked.where("doc_id > first").select("doc_id", "text_hash", F.array("place", "place").alias("runs"))
-    settled = found.where("hash is null").select("doc_id", "text_hash", "runs")
-    return settled.unionByName(gone).groupBy("doc_id", "text_hash").agg(F.flatten(F.collect_list("runs")).alias("runs"))
+    gone = asked.where("doc_id > first").select("doc_id", "text_hash", "place", "runs")
+    settled = found.where("hash is null").select("doc_id", "text_hash", "place", "runs")
+    return settled.unionByName(gone).groupBy("doc_id", "text_hash").agg(
+        F.collect_list("place").alias("places"), F.flatten(F.collect_list("runs")).alias("runs"))
 
 
 def without_repeats(docs: DataFrame, scratch: Scratch) -> DataFrame:
     """``doc_id, n_words, n_removed, kept``: every document's words that stay, joined by single spaces."""
 
-    def one(text: bytes, runs: list[int] | None):
+    def one(text: bytes, places: list[int] | None, runs: list[int] | None):
         words = text.split()
-        if not runs:
+        if not places and not runs:
             return len(words), 0, b" ".join(words)
         change = np.zeros(len(words) + 1, np.int64)
-        np.add.at(change, runs[::2], 1)
-        np.add.at(change, np.array(runs[1::2]) + WINDOW, -1)
+        np.add.at(change, np.array(runs[::2] + places, np.int64), 1)
+        np.add.at(change, np.array(runs[1::2] + places, np.int64) + WINDOW, -1)
         kept = np.flatnonzero(np.cumsum(change[:-1]) == 0)
         return len(words), len(words) - len(kept), b" ".join([words[i] for i in kept])
 
     gone = repeated_windows(docs, scratch).withColumnsRenamed({"doc_id": "id", "text_hash": "hash"})
-    own = docs.select("doc_id", text_bytes().alias("bytes"), F.xxhash64("text").alias("text_hash"))
+    own = docs.select("doc_id", text_bytes().alias("bytes"), F.hash("text").alias("text_hash"))
     joined = own.join(gone, (F.col("doc_id") == F.col("id")) & (F.col("text_hash") == F.col("hash")), "left")
-    found = per_row(one, "struct<n_words long, n_removed long, kept binary>", F.col("bytes"), F.col("runs"))
+    found = per_row(one, "struct<n_words long, n_removed long, kept binary>", F.col("bytes"), F.col("places"), F.col("runs"))
     return joined.select("doc_id", found.alias("x")).select("doc_id", "x.*")
