@@ -73,7 +73,7 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the 13-word passages that documents of smaller ids have; its text is given by its checksum."""
-    found = repeats.without_repeats(table(spark, root, "documents"), Scratch(spark, "repeats"))
+    found = repeats.without_repeats(table(spark, root, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 

@@ -29,7 +29,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracksight.llm.columns import partial_rows, per_row, text_bytes
-from tracksight.session import Scratch
 
 WINDOW = 13
 BLOCK = (WINDOW + 1) // 2
@@ -138,7 +137,7 @@ def _runs(starts: np.ndarray) -> list[int]:
     return np.stack([starts[np.r_[0, cut + 1]], starts[np.r_[cut, len(starts) - 1]]], 1).ravel().tolist()
 
 
-def repeated_windows(docs: DataFrame, scratch: Scratch) -> DataFrame:
+def repeated_windows(docs: DataFrame) -> DataFrame:
     """``doc_id, text_hash, places, runs``: where windows start that a smaller id has.
 
     ``runs`` holds the first and last start of every unbroken run, ``places`` single starts.
@@ -174,26 +173,25 @@ def repeated_windows(docs: DataFrame, scratch: Scratch) -> DataFrame:
             new = np.r_[True, hashes[1:] != hashes[:-1]]
             first = ids[doc[np.flatnonzero(new)]][np.cumsum(new) - 1]
             gone = ids[doc] > first
+            # What is settled here travels with the questions, under a key of its own for each document.
             local = np.sort(starts[gone])
             by_doc = np.split(local, np.flatnonzero(np.diff(chunk.doc[local])) + 1) if len(local) else []
             keys = [chunk.rows[chunk.doc[own[0]]] for own in by_doc]
-            yield {"hash": [None] * len(keys), "place": [None] * len(keys), "doc_id": [k[0] for k in keys],
+            apart = np.array([k[0] for k in keys], np.int64).view(np.uint64) * MULTIPLIER
+            yield {"hash": apart.view(np.int64), "place": [None] * len(keys), "doc_id": [k[0] for k in keys],
                    "text_hash": [k[1] for k in keys], "runs": [_runs(chunk.place[own]) for own in by_doc]}
             asked, texts = np.flatnonzero(~gone), np.array([r[1] for r in chunk.rows])
             yield {"hash": hashes[asked].view(np.int64), "place": chunk.place[starts[asked]], "doc_id": ids[doc[asked]],
                    "text_hash": texts[doc[asked]], "runs": np.full(len(asked), None)}
 
     named = docs.where("doc_id is not null").select("doc_id", text_bytes(), F.hash("text").alias("text_hash"))
-    found = scratch.save(partial_rows(named, settle, "hash long, place int, doc_id long, text_hash int, runs array<int>")).df
-    packed.unpersist()
-    asked = found.where("hash is not null").withColumn("first", F.min("doc_id").over(Window.partitionBy("hash")))
-    gone = asked.where("doc_id > first").select("doc_id", "text_hash", "place", "runs")
-    settled = found.where("hash is null").select("doc_id", "text_hash", "place", "runs")
-    return settled.unionByName(gone).groupBy("doc_id", "text_hash").agg(
+    found = partial_rows(named, settle, "hash long, place int, doc_id long, text_hash int, runs array<int>")
+    asked = found.withColumn("first", F.min("doc_id").over(Window.partitionBy("hash")))
+    return asked.where("runs is not null or doc_id > first").groupBy("doc_id", "text_hash").agg(
         F.collect_list("place").alias("places"), F.flatten(F.collect_list("runs")).alias("runs"))
 
 
-def without_repeats(docs: DataFrame, scratch: Scratch) -> DataFrame:
+def without_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id, n_words, n_removed, kept``: every document's words that stay, joined by single spaces."""
 
     def one(text: bytes, places: list[int] | None, runs: list[int] | None):
@@ -206,7 +204,7 @@ def without_repeats(docs: DataFrame, scratch: Scratch) -> DataFrame:
         kept = np.flatnonzero(np.cumsum(change[:-1]) == 0)
         return len(words), len(words) - len(kept), b" ".join([words[i] for i in kept])
 
-    gone = repeated_windows(docs, scratch).withColumnsRenamed({"doc_id": "id", "text_hash": "hash"})
+    gone = repeated_windows(docs).withColumnsRenamed({"doc_id": "id", "text_hash": "hash"})
     own = docs.select("doc_id", text_bytes().alias("bytes"), F.hash("text").alias("text_hash"))
     joined = own.join(gone, (F.col("doc_id") == F.col("id")) & (F.col("text_hash") == F.col("hash")), "left")
     found = per_row(one, "struct<n_words long, n_removed long, kept binary>", F.col("bytes"), F.col("places"), F.col("runs"))

@@ -37,21 +37,27 @@ def _matrix(vectors: list[list[int]]) -> np.ndarray:
     return out
 
 
-def block_scores(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    """Scores of all candidates (rows) for all queries (columns), term by term."""
-    terms = min(queries.shape[1], candidates.shape[1])
-    most = float(np.abs(queries).max(initial=0)) * float(np.abs(candidates).max(initial=0)) * max(terms, 1)
-    kind = np.int32 if most < 2**31 else np.int64
-    queries, candidates = queries.astype(kind), candidates.astype(kind)
-    scores = np.zeros((len(candidates), len(queries)), kind)
-    for term in range(terms):
-        having, asking = np.flatnonzero(candidates[:, term]), np.flatnonzero(queries[:, term])
-        added = np.multiply.outer(candidates[having, term], queries[asking, term])
-        if len(having) == len(candidates) and len(asking) == len(queries):
-            scores += added
-        else:
-            scores[np.ix_(having, asking)] += added
-    return scores
+class Postings:
+    """Candidates by term: who has it, and with which weight. Terms that most have are kept for all."""
+
+    def __init__(self, vectors: list[list[int]], most: int):
+        table = _matrix(vectors)
+        safe = float(np.abs(table).max(initial=0)) * most * table.shape[1] < 2**31
+        self.kind, self.size = np.int32 if safe else np.int64, len(table)
+        self.terms = []
+        for weights in np.ascontiguousarray(table.T.astype(self.kind)):
+            having = np.flatnonzero(weights)
+            self.terms.append((None, weights) if 2 * len(having) > self.size else (having, weights[having]))
+
+    def scores(self, query: list[int]) -> np.ndarray:
+        """Of all candidates, one term of the query after the other."""
+        out, added = np.zeros(self.size, self.kind), np.empty(self.size, self.kind)
+        for weight, (having, weights) in zip(query, self.terms):
+            if weight and having is None:
+                out += np.multiply(weights, weight, out=added)
+            elif weight:
+                out[having] += weights * weight
+        return out
 
 
 def top_k(vectors: DataFrame, is_query: Column, scratch: Scratch, k: int = 20) -> DataFrame:
@@ -63,22 +69,27 @@ def top_k(vectors: DataFrame, is_query: Column, scratch: Scratch, k: int = 20) -
     block = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
     candidates = own.groupBy(block(n_blocks).alias("block")).agg(held.alias("candidates"))
     queries = asked.groupBy(block(n_query_blocks).alias("asking")).agg(held.alias("queries"))
-    met = (candidates.withColumn("asking", F.explode(F.sequence(F.lit(0), F.lit(n_query_blocks - 1))))
-           .repartition(n_blocks * n_query_blocks, "block", "asking").join(queries, "asking").select("queries", "candidates"))
+    deal = lambda df, other, n: df.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
+    met = deal(candidates, "asking", n_query_blocks).join(deal(queries, "block", n_blocks), ["block", "asking"]).select("queries", "candidates")
 
     def run(rows):
         for queries, candidates in rows:
             candidates = sorted(candidates, key=lambda c: c["vec_id"])
-            ids, asking = np.array([c["vec_id"] for c in candidates]), np.array([q["vec_id"] for q in queries])
-            scores = block_scores(_matrix([q["vector"] for q in queries]), _matrix([c["vector"] for c in candidates]))
-            for j, query in enumerate(asking):
-                others = np.flatnonzero(ids != query)
-                mine = scores[others, j].astype(np.int64)
-                if len(mine) > k:
-                    least = np.partition(mine, len(mine) - k)[len(mine) - k]
-                    others, mine = others[mine >= least], mine[mine >= least]
-                best = np.lexsort((others, -mine))[:k]
-                yield {"query_id": np.full(len(best), query), "vec_id": ids[others[best]], "score": mine[best]}
+            ids = np.array([c["vec_id"] for c in candidates])
+            postings = Postings([c["vector"] for c in candidates], max((abs(x) for q in queries for x in q["vector"]), default=0))
+            best = []
+            for query in queries:
+                scores = postings.scores(query["vector"]).astype(np.int64)
+                own = np.searchsorted(ids, query["vec_id"])
+                if own < len(ids) and ids[own] == query["vec_id"]:
+                    scores[own] = np.iinfo(np.int64).min
+                others = np.arange(len(ids))
+                if len(ids) > k + 1:
+                    others = np.flatnonzero(scores >= np.partition(scores, len(ids) - k)[len(ids) - k])
+                others = others[ids[others] != query["vec_id"]]
+                others = others[np.lexsort((others, -scores[others]))[:k]]
+                best.append((np.full(len(others), query["vec_id"]), ids[others], scores[others]))
+            yield dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*best))))
 
     found = partial_rows(met, run, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
