@@ -82,7 +82,7 @@ def _contexts(texts: DataFrame, words: list[bytes]) -> DataFrame:
             return {"a": codes // ITEMS, "b": codes % ITEMS, "n": n}
 
         for text, in rows:
-            own = np.array([item[END]] + [item[w] if w in item else bundle(w) for w in tokens(text)])
+            own = np.array([item[w] if w in item else bundle(w) for w in [END, *tokens(text)]])
             parts.append(own[:-1] * ITEMS + own[1:])
             held += len(own)
             if held > 8_000_000:
@@ -189,7 +189,7 @@ def score(docs: DataFrame, model: ClassModel, scratch: Scratch) -> DataFrame:
         kind = np.zeros(len(at), np.int64)
         kind[at >= 0] = of_word[known]
         kind[rare] = [classes[bundle(own[i])] for i in rare]
-        first = of_word[index[END]] if words else classes[bundle(END)]
+        first = of_word[index[END]] if END in index else classes[bundle(END)]
         moves = move[np.concatenate([[first], kind[:-1]]), kind].sum()
         return (len(own), len(known), float(alone[known].sum()), float(moves + within[known].sum() - in_class[kind[rare]].sum()),
                 [own[i] for i in rare], kind[rare].tolist())
