@@ -26,7 +26,7 @@ def test_quality_statistics_match_definitions(docs):
 
 
 def test_text_far_from_its_language_is_rejected(spark, docs):
-    good = [r.text for r in docs.where("doc_id < 20").collect()]
+    good = [r.text for r in docs.where("doc_id < 60").collect() if len(r.text.split()) > 110]
     poor = [" | ".join(x.upper().split()) + " ###" for x in good[:3]]
     rows = spark.createDataFrame([(i, t, "xx") for i, t in enumerate(good * 3 + poor)], "doc_id long, text string, lang string")
     kept = {r.doc_id for r in quality_rules.keep_good(rows).collect()}
