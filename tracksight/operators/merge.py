@@ -41,13 +41,16 @@ def listing_order() -> list[Column]:
     return [F.col("loaded_at"), F.col("load_id")]
 
 
-def replaced_keys(before: DataFrame | None, after: DataFrame, key: str, marker: str = "load_id") -> DataFrame:
-    """Keys whose winning row changed: new keys, or a different winning load."""
-    a = after.select(F.col(key).alias("_k"), F.col(marker).alias("_m"), F.col("loaded_at").alias("_t"))
+def replaced_keys(before: DataFrame | None, after: DataFrame, key: str,
+                  version: Sequence[str] = ("fields__updated", "loaded_at", "load_id")) -> DataFrame:
+    """Keys whose winning row changed: new keys, or another version than before, also within one load."""
     if before is None:
-        return a.select(F.col("_k").alias(key))
-    b = before.select(F.col(key).alias("_k"), F.col(marker).alias("_m"), F.col("loaded_at").alias("_t"))
-    return a.join(b, ["_k", "_m", "_t"], "left_anti").select(F.col("_k").alias(key))
+        return after.select(key)
+    old = before.select(F.col(key).alias("_key"), *[F.col(c).alias(f"_{c}") for c in version])
+    same = after[key] == old["_key"]
+    for c in version:
+        same = same & after[c].eqNullSafe(old[f"_{c}"])
+    return after.join(old, same, "left_anti").select(key)
 
 
 def replace_children(stored: DataFrame | None, new_children: DataFrame, roots: DataFrame,

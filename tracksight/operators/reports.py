@@ -8,7 +8,7 @@ partition (``TakeOrderedAndProject``), never a full sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracksight.functions import columns as C
@@ -185,3 +185,46 @@ def status_dwell_quantiles(fct_transitions: DataFrame, accuracy: int = 10000) ->
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("time_in_previous_status", 0.5, accuracy).alias("p50_days"),
         F.percentile_approx("time_in_previous_status", 0.9, accuracy).alias("p90_days"))
+
+
+DONE_STATUSES = ["Done", "Closed", "Resolved", "Completed"]
+DONE_CATEGORIES = ["Done", "Itens concluídos"]
+
+
+def _elapsed_days(start: str, end: str) -> Column:
+    return F.timestamp_diff("MICROSECOND", start, end) / 86_400e6
+
+
+def status_cycle_time(transitions: DataFrame) -> DataFrame:
+    """Days from an issue's first work to its first completion after that, per project and issue type.
+
+    All changes of an issue are read in one group, so nothing is joined; later reopenings don't count.
+    """
+    moves = transitions.where("transition_field = 'status' and transition_date is not null")
+    dates = lambda category: F.collect_set(F.when(F.col("status_category") == category, F.col("transition_date")))
+    per_issue = moves.groupBy("issue_id", "project_id", "issue_type").agg(
+        F.array_min(dates("In Progress")).alias("began"), dates("Done").alias("done"))
+    ended = per_issue.withColumn("ended", F.array_min(F.filter("done", lambda d: d >= F.col("began"))))
+    days = ended.where("ended is not null").withColumn("days", _elapsed_days("began", "ended"))
+    return days.groupBy("project_id", "issue_type").agg(
+        F.count("*").alias("issues"), F.avg("days").alias("avg_days"), F.median("days").alias("median_days"))
+
+
+def reopen_rate(issues: DataFrame, transitions: DataFrame) -> DataFrame:
+    """Per project, how many of its issues were done once, and how many of them went back to an open status."""
+    was_done, is_done = F.col("from_value").isin(DONE_STATUSES), F.col("to_value").isin(DONE_STATUSES)
+    per_issue = transitions.where("transition_field = 'status'").groupBy("issue_id").agg(
+        F.coalesce(F.bool_or(F.coalesce(was_done, F.lit(False)) | F.coalesce(is_done, F.lit(False))), F.lit(False)).alias("done"),
+        F.coalesce(F.bool_or(was_done & ~is_done), F.lit(False)).alias("reopened"))
+    return issues.select("issue_id", "project_id").join(per_issue, "issue_id", "left").groupBy("project_id").agg(
+        F.count("*").alias("issues"), F.count_if("done").alias("done_issues"), F.count_if("reopened").alias("reopened_issues"),
+        (F.count_if("reopened") / F.count("*") * 100).alias("reopen_rate"))
+
+
+def stale_open_issues(details: DataFrame, as_of, days: int = 30) -> DataFrame:
+    """Open issues without an update for more than ``days`` days before ``as_of``."""
+    now = F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    still_open = ~F.coalesce(F.col("status_category").isin(DONE_CATEGORIES), F.lit(False))
+    return details.where(still_open & (F.col("updated_date") < F.timestamp_add("DAY", F.lit(-days), now))).select(
+        "issue_id", "issue_key", "summary", "status", "priority", "assignee_id", "assignee_name", "project_id", "project_name",
+        "updated_date", (F.timestamp_diff("MICROSECOND", "updated_date", now) / 86_400e6).alias("days_since_update"))

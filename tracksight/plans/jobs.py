@@ -151,9 +151,13 @@ def refresh(spark: SparkSession, wh: Warehouse, issues: DataFrame, users: DataFr
         wh.discard()
         raise
     wh.publish()
-    stg = {name: wh.write(name, df, kind="view") for name, df in staging_from_raw(wh).items()}
-    written.update(stg)
-    written.update({name: wh.write(name, df) for name, df in build_marts(stg, as_of, settings).items()})
+    try:
+        stg = {name: wh.write(name, df, kind="view") for name, df in staging_from_raw(wh).items()}
+        written.update(stg)
+        written.update({name: wh.write(name, df) for name, df in build_marts(stg, as_of, settings).items()})
+    except Exception:
+        wh.discard()
+        raise
     wh.publish()
     return _counts(spark, {n: written[n] for n in report})
 

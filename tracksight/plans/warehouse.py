@@ -2,12 +2,12 @@
 
 Every write goes to a fresh folder ``<root>/tables/<name>/<version>``; nothing
 is overwritten in place, so a table is never rewritten while it is being
-read.  A manifest (``<root>/_manifest/seq=<n>``, a few JSON rows written by
-Spark) names the current version of every table.  ``publish`` writes a new
+read.  A manifest (``<root>/_manifest/seq=<n>/attempt=<id>``, a few JSON rows
+written by Spark) names the current version of every table.  ``publish`` writes a new
 manifest only after all data writes of a step have succeeded, which switches
 all of the step's tables together; a failed step leaves the previous manifest
 (and so the previous tables) current.  Readers take the highest committed
-manifest (read once per ``Warehouse`` instance; one writer at a time is
+manifest, so one cut off while it was written counts for nothing (read once per ``Warehouse`` instance; one writer at a time is
 assumed).  Old versions are kept; nothing is deleted.
 """
 
@@ -34,7 +34,7 @@ class Warehouse:
     # -- manifest ---------------------------------------------------------
     def _manifests(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(MANIFEST_DDL + ", seq bigint").json(f"{self.root}/_manifest")
+            return self.spark.read.schema(MANIFEST_DDL + ", seq bigint, attempt string").json(f"{self.root}/_manifest")
         except AnalysisException:
             return None
 
@@ -86,7 +86,8 @@ class Warehouse:
         current.update(self._staged)
         rows = [(n, k, p) for n, (k, p) in sorted(current.items())]
         seq = self._next_seq()
-        self.spark.createDataFrame(rows, MANIFEST_DDL).coalesce(1).write.json(f"{self.root}/_manifest/seq={seq}")
+        self.spark.createDataFrame(rows, MANIFEST_DDL).coalesce(1).write.json(
+            f"{self.root}/_manifest/seq={seq}/attempt={self.version}")
         self._current, self._seq = dict(current), seq
         self._staged = {}
         self.version = uuid.uuid4().hex[:12]

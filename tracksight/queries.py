@@ -479,10 +479,25 @@ def evolve_schema(spark: SparkSession, root: str) -> DataFrame:
     inference over all records; a record lacking a field reads NULL.
     """
     recs = pages.unwrap_pages(landed.read_pages(spark, root)).where(F.col("endpoint") == "projects")
-    leaves = records.leaf_values(recs, ["page_id", "pos"])
+    wide = records.flatten_all(recs, ["page_id", "pos"])
     cols = ["id", "key", "name", "project_type_key", "description", "archived", "lead__account_id"]
-    wide = records.pivot_leaves(leaves, ["page_id", "pos"], cols)
-    return wide.withColumn("archived", F.col("archived").try_cast("boolean"))
+    named = wide.select("page_id", "pos", *[F.col(c) if c in wide.columns else F.lit(None).cast("string").alias(c) for c in cols])
+    return named.withColumn("archived", F.col("archived").try_cast("boolean"))
+
+
+def status_cycle_time(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """How long issues take from first work to completion, per project and issue type."""
+    return reports.status_cycle_time(fct_transitions(spark, root, as_of))
+
+
+def reopen_rate(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Share of each project's issues that were reopened after they were done."""
+    return reports.reopen_rate(stg_issues(spark, root), fct_transitions(spark, root, as_of))
+
+
+def stale_open_issues(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+    """Open issues nobody has updated for more than ``days`` days."""
+    return reports.stale_open_issues(fct_issues_details(spark, root, as_of), as_of, days)
 
 
 # -- streaming upserts --------------------------------------------------------

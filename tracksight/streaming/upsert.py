@@ -36,12 +36,16 @@ def landed_stream(spark: SparkSession, landing: str, name: str, max_files: int |
 
 def _merge_batch(wh: Warehouse, name: str):
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        if name == "tracker_issues":
-            jobs.load_issues(wh, batch)
-        elif name == "tracker_users":
-            jobs.load_listing(wh, "users", raw.flat_users(batch), "account_id")
-        else:
-            jobs.load_listing(wh, "projects", raw.flat_projects(batch), "id")
+        try:
+            if name == "tracker_issues":
+                jobs.load_issues(wh, batch)
+            elif name == "tracker_users":
+                jobs.load_listing(wh, "users", raw.flat_users(batch), "account_id")
+            else:
+                jobs.load_listing(wh, "projects", raw.flat_projects(batch), "id")
+        except Exception:
+            wh.discard()
+            raise
         wh.publish()
     return apply
 
