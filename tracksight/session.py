@@ -79,6 +79,8 @@ class Scratch:
     def drop(self, *tables: SavedTable) -> None:
         jvm = self.spark.sparkContext._jvm
         for table in tables:
+            if not table.path.startswith(self.base + "/"):
+                raise ValueError(f"not written by this run: {table.path}")
             path = jvm.org.apache.hadoop.fs.Path(table.path)
             path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
