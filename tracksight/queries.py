@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracksight.functions import columns as C
 from tracksight.functions.time import parse_instant
-from tracksight.operators import enrich, marts, merge, quality, raw, reports, rollups, staging
+from tracksight.operators import enrich, history, marts, merge, quality, raw, reports, rollups, staging
 from tracksight.plans import jobs
 from tracksight.plans.warehouse import Warehouse
 from tracksight.session import new_run_dir
@@ -500,6 +501,25 @@ def stale_open_issues(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days:
     return reports.stale_open_issues(fct_issues_details(spark, root, as_of), as_of, days)
 
 
+def cumulative_flow(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Issues of each project in each workflow stage at the end of every day."""
+    return history.cumulative_flow(landed.read_issues(spark, root), as_of)
+
+
+def project_velocity(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Issues each project resolved per week, and the days they took."""
+    return history.project_velocity(stg_issues(spark, root).withColumn("days_to_resolution", C.days_to_resolution()), as_of)
+
+
+def dimension_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write every version of users and projects with its validity period; return the periods."""
+    wh = _warehouse(spark)
+    users = wh.write("user_history", history.user_versions(landed.read_users(spark, root)))
+    projects = wh.write("project_history", history.project_versions(landed.read_projects(spark, root)))
+    wh.publish()
+    return history.dimension_history(users, projects)
+
+
 # -- streaming upserts --------------------------------------------------------
 
 def _stream(spark: SparkSession, root: str, name: str) -> Warehouse:
