@@ -6,30 +6,28 @@ from pyspark.sql import functions as F
 
 from tracksight import queries as Q
 from tracksight.operators import quality
+from tracksight.settings import DEFAULT_AS_OF
 
 
-def test_suite_has_63_rules_and_checks_fail_on_seeded_defects(spark, data_dir):
-    root = os.path.join(data_dir, "sf0.001")
-    tables = Q.warehouse_tables(spark, root)
-    clean = {r["check"]: r for r in quality.quality_report(tables).collect()}
-    assert quality.quality_report(tables).count() == 63
-    del clean
-    # Seed defects: a duplicated project key, a NULL user id, an orphan project id,
-    # an out-of-range completion and a blank status.
-    dp = tables["dim_projects"]
-    bad = dict(tables)
-    bad["dim_projects"] = dp.unionByName(dp.limit(1).withColumn("completion_percentage", F.lit(150.0)))
-    bad["dim_users"] = tables["dim_users"].withColumn(
-        "user_key", F.when(F.col("account_id") == F.col("account_id"), None).otherwise(F.col("user_key")))
-    bad["fct_issues_details"] = tables["fct_issues_details"].withColumns(
-        {"project_id": F.lit("no-such-project"), "status": F.lit("   ")})
-    rep = {(r["table_name"], r["column_name"], r["check"]): r for r in quality.quality_report(bad).collect()}
-    assert not rep[("dim_projects", "project_key", "unique")]["passed"]
-    assert not rep[("dim_users", "user_key", "not_null")]["passed"]
-    assert rep[("fct_issues_details", "project_id", "relationship")]["failures"] == 1
-    assert not rep[("dim_projects", "completion_percentage", "range")]["passed"]
-    assert not rep[("dim_projects", "completion_percentage", "custom")]["passed"]
-    assert not rep[("fct_issues_details", "status", "custom")]["passed"]
+def test_every_kind_of_check_finds_its_seeded_defect(spark, data_dir):
+    wh = Q._built(spark, os.path.join(data_dir, "sf0.001"), DEFAULT_AS_OF)
+    tables = {name: wh.read(name) for name in wh.names()}
+    clean = {tuple(r)[:3]: r["failures"] for r in quality.quality_report(quality.failing_rows(tables)).collect()}
+    assert len(clean) == 63
+    # Made-up defects: a repeated project with an impossible completion, no user keys, an unknown project, blank statuses.
+    first = tables["dim_projects"].orderBy("project_id").limit(1).withColumn("completion_percentage", F.lit(150.0))
+    n_users, n_issues = tables["dim_users"].count(), tables["fct_issues_details"].count()
+    tables["dim_projects"] = tables["dim_projects"].unionByName(first)
+    tables["dim_users"] = tables["dim_users"].withColumn("user_key", F.lit(None).cast("string"))
+    tables["fct_issues_details"] = tables["fct_issues_details"].withColumns({"project_id": F.lit("none such"), "status": F.lit("   ")})
+    failures = quality.failing_rows(tables)
+    found = {tuple(r)[:3]: r["failures"] for r in quality.quality_report(failures).collect()}
+    assert {rule: n for rule, n in found.items() if n != clean[rule]} == {
+        ("dim_projects", "project_key", "unique"): 1, ("dim_users", "user_key", "not_null"): n_users,
+        ("fct_issues_details", "project_id", "relationship"): 1, ("dim_projects", "completion_percentage", "range"): 1,
+        ("dim_projects", "completion_percentage", "custom"): 1, ("fct_issues_details", "status", "custom"): n_issues}
+    assert failures.where("check = 'unique' and table_name = 'dim_projects'").count() == 2
+    assert failures.where("check = 'relationship' and table_name = 'fct_issues_details' and column_name = 'project_id'").count() == n_issues
 
 
 def test_status_check_counts_only_spaces_as_blank(spark):

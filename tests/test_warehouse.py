@@ -28,9 +28,8 @@ def root(data_dir):
 @pytest.fixture(scope="module")
 def loaded(spark, root, tmp_path_factory):
     wh = Warehouse(spark, str(tmp_path_factory.mktemp("wh")))
-    jobs.extract_load(spark, landed.read_issues(spark, root), landed.read_users(spark, root),
-                      landed.read_projects(spark, root), wh)
-    jobs.transform_marts(spark, wh, DEFAULT_AS_OF)
+    jobs.extract_load(wh, landed.read_issues(spark, root), landed.read_users(spark, root), landed.read_projects(spark, root))
+    jobs.transform_marts(wh, DEFAULT_AS_OF)
     return wh
 
 
@@ -44,7 +43,7 @@ def test_loading_in_batches_equals_one_load(spark, root, tmp_path):
     users = landed.read_users(spark, root)
     projects = landed.read_projects(spark, root)
     one = Warehouse(spark, str(tmp_path / "one"))
-    jobs.extract_load(spark, issues, users, projects, one)
+    jobs.extract_load(one, issues, users, projects)
     many = Warehouse(spark, str(tmp_path / "many"))
     cut1, cut2 = "2024-11-01", "2024-12-01"
     ts = F.col("loaded_at")
@@ -55,7 +54,7 @@ def test_loading_in_batches_equals_one_load(spark, root, tmp_path):
             cond = cond & (ts >= F.lit(lo).cast("timestamp"))
         if hi:
             cond = cond & (ts < F.lit(hi).cast("timestamp"))
-        jobs.extract_load(spark, issues.where(cond), users.where(cond), projects.where(cond), many)
+        jobs.extract_load(many, issues.where(cond), users.where(cond), projects.where(cond))
     for name in jobs.RAW_TABLES:
         cols = [c for c in one.read(name).columns if c not in ("load_id", "loaded_at")]
         _same(one.read(name).select(*cols), many.read(name).select(*cols))
@@ -63,9 +62,45 @@ def test_loading_in_batches_equals_one_load(spark, root, tmp_path):
 
 def test_failed_load_keeps_previous_tables(spark, root, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
-    jobs.extract_load(spark, None, landed.read_users(spark, root), None, wh)
+    jobs.extract_load(wh, users=landed.read_users(spark, root))
     before = wh.manifest()
-    bad = landed.read_users(spark, root).withColumn("account_id", F.lit(None).cast("int"))
-    with pytest.raises(Exception):
-        jobs.extract_load(spark, None, bad.withColumn("loaded_at", F.lit("x")), None, wh)
+    # The users are written before the issues fail: a text that is no number stops the load.
+    broken = landed.read_issues(spark, root).withColumn("id", F.raise_error(F.lit("lost connection")).cast("string"))
+    with pytest.raises(Exception, match="lost connection"):
+        jobs.extract_load(wh, broken, landed.read_users(spark, root).limit(1))
     assert wh.manifest() == before
+    jobs.extract_load(wh, landed.read_issues(spark, root))
+    assert wh.read("issues").count() == Q.stg_issues(spark, root).count()
+
+
+def test_a_failed_mart_keeps_all_marts(spark, root, loaded, monkeypatch):
+    before = loaded.manifest()
+    broken = lambda *args, **kwargs: spark.range(1).select(F.raise_error(F.lit("no space")).alias("x"))
+    monkeypatch.setattr(jobs.marts, "fct_transitions", broken)
+    with pytest.raises(Exception, match="no space"):
+        jobs.transform_marts(loaded, DEFAULT_AS_OF)
+    assert loaded.manifest() == before
+
+
+def test_incremental_refresh_equals_a_full_build_and_rewrites_only_touched_slices(spark, root, tmp_path):
+    issues = landed.read_issues(spark, root)
+    is_new = F.col("loaded_at") >= F.lit("2024-12-27").cast("timestamp")
+    wh = Warehouse(spark, str(tmp_path), slices=64)
+    jobs.incremental_refresh(wh, issues.where(~is_new), DEFAULT_AS_OF)
+    before = wh.manifest()["fct_transitions"].paths
+    got = {r["issue_id"]: tuple(r)[1:] for r in jobs.incremental_refresh(wh, issues.where(is_new), DEFAULT_AS_OF).collect()}
+
+    old, now = {r["id"] for r in issues.where(~is_new).select("id").collect()}, Q.staging.current_issues(issues)
+    facts = lambda rows: {r[0]: r[1] for r in Q.marts.fct_transitions(
+        Q.staging.changes_with_issue_nested(rows), DEFAULT_AS_OF).groupBy("issue_id").count().collect()}
+    n_before, n_after = facts(issues.where(~is_new)), facts(issues)
+    want = {r["id"]: ("updated" if r["id"] in old else "inserted", n_before.get(r["id"], 0), n_after.get(r["id"], 0))
+            for r in now.where(is_new).select("id").collect()}
+    assert got == want
+    _same(wh.read("fct_transitions"), Q._fct_transitions(spark, root))
+    after = wh.manifest()["fct_transitions"].paths
+    touched = wh.slices_of(issues.where(is_new), "id")
+    assert {s for s in after if after[s] != before.get(s)} <= touched and len(touched) < 64
+    assert jobs.incremental_refresh(wh, issues.where(is_new), DEFAULT_AS_OF).count() == 0
+    assert wh.remove_superseded() > 0
+    _same(wh.read("fct_transitions"), Q._fct_transitions(spark, root))

@@ -7,49 +7,14 @@ report of the whole suite is one small table of per-rule failure counts.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracksight.functions.time import as_of_literal, hours_between
 
 
-def check_unique(df: DataFrame, table: str, column: str) -> DataFrame:
-    """Non-NULL values of ``column`` occurring more than once: table_name, column_name, value, n."""
-    return (df.where(F.col(column).isNotNull()).groupBy(F.col(column).cast("string").alias("value"))
-            .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-            .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "value", "n"))
-
-
-def check_not_null(df: DataFrame, table: str, columns: Iterable[str]) -> DataFrame:
-    """NULL counts of several required columns in one pass: table_name, column_name, failures."""
-    columns = list(columns)
-    agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
-    stacked = agg.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("failures")) for c in columns])).alias("_r"))
-    return stacked.select(F.lit(table).alias("table_name"), "_r.column_name", "_r.failures")
-
-
-def check_relationship(child: DataFrame, table: str, column: str, parent: DataFrame, field: str) -> DataFrame:
-    """Non-NULL foreign keys without a parent: table_name, column_name, value, n (child rows)."""
-    keys = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_k")).agg(
-        F.count(F.lit(1)).alias("n"))
-    parents = parent.select(F.col(field).alias("_k"))
-    return (keys.join(parents, "_k", "left_anti")
-            .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                    F.col("_k").cast("string").alias("value"), "n"))
-
-
-def check_range(df: DataFrame, table: str, column: str, row_id: str, lo: float, hi: float,
-                inclusive: bool = True) -> DataFrame:
-    """Rows whose value lies outside [lo, hi] (or (lo, hi)); NULL passes."""
-    v = F.col(column)
-    bad = (v < lo) | (v > hi) if inclusive else (v <= lo) | (v >= hi)
-    return df.where(bad).select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                                F.col(row_id).cast("string").alias("row_id"), v.cast("double").alias("value"))
-
-
 def check_issue_status(fct_issues: DataFrame) -> DataFrame:
     """Issues whose status is NULL or only U+0020 spaces (the empty string included)."""
     s = F.col("status")
@@ -91,27 +56,6 @@ def _one_row_join(*frames: DataFrame) -> DataFrame:
     return out.drop("_one")
 
 
-def mart_inventory(wh) -> DataFrame:
-    """Tables of the warehouse named ``dim_*`` or ``fct_*`` with their row counts."""
-    spark = wh.spark
-    rows = [(name, wh.read(name).count()) for name in wh.names() if name.startswith(("dim_", "fct_"))]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
-
-
-def check_unique_many(df: DataFrame, table: str, columns: Iterable[str]) -> DataFrame:
-    """``check_unique`` for several columns of one table with a single shuffle.
-
-    Values of all columns are stacked as (column_name, value) and counted in
-    one aggregation, partially combined map-side.
-    """
-    columns = list(columns)
-    stacked = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns]))
-        .alias("_r")).select("_r.*").where(F.col("value").isNotNull())
-    return (stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-            .select(F.lit(table).alias("table_name"), "column_name", "value", "n"))
-
-
 # The declared rule set: (table, columns) per check kind.
 UNIQUE_RULES = [
     ("issues", ["id", "key"]), ("projects", ["id", "key"]), ("users", ["account_id"]),
@@ -147,58 +91,96 @@ RANGE_RULES = [
 ]
 
 
+# What identifies a row of each table in a list of failures.
+ROW_KEYS = {
+    "issues": "id", "projects": "id", "users": "account_id", "stg_issues": "issue_id", "stg_users": "account_id",
+    "stg_projects": "project_id", "dim_projects": "project_id", "dim_users": "account_id",
+    "fct_issues_details": "issue_id", "fct_transitions": "transition_key", "fct_user_performance": "user_id",
+}
+CUSTOM_RULES = [("fct_issues_details", "status", check_issue_status),
+                ("dim_projects", "completion_percentage", check_project_completion)]
+FAILURE = ["table_name", "column_name", "check", "row_key", "value"]
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return reduce(DataFrame.unionByName, frames)
+
+
+def _values(tables: dict[str, DataFrame], table: str, check: str, columns: list[Column]) -> DataFrame:
+    """The given (column_name, value) pairs of every row of a table, in one scan; a null pair is left out."""
+    pairs = tables[table].select(F.col(ROW_KEYS[table]).alias("row_key"), F.explode(F.array_compact(F.array(*columns))).alias("_p"))
+    return pairs.select(F.lit(table).alias("table_name"), "_p.column_name", F.lit(check).alias("check"), "row_key", "_p.value")
+
+
+def _pair(column: str) -> Column:
+    return F.struct(F.lit(column).alias("column_name"), F.col(column).cast("string").alias("value"))
 
 
 def unique_failures(tables: dict[str, DataFrame]) -> DataFrame:
-    return _union([check_unique_many(tables[t], t, cols) for t, cols in UNIQUE_RULES])
+    """Every row whose non-null value occurs on another row too.
+
+    Values are counted first; only repeated ones meet the rows again.
+    """
+    keys = ["table_name", "column_name", "value"]
+    values = _union([_values(tables, t, "unique", [_pair(c) for c in cols]) for t, cols in UNIQUE_RULES]).where("value is not null")
+    repeated = values.groupBy(*keys).agg(F.count("*").alias("_n")).where("_n > 1").select(*keys)
+    return values.join(repeated, keys, "left_semi").select(*FAILURE)
 
 
 def not_null_failures(tables: dict[str, DataFrame]) -> DataFrame:
-    return _union([check_not_null(tables[t], t, cols) for t, cols in NOT_NULL_RULES])
+    """Every row that lacks a required value, once per column."""
+    return _union([_values(tables, t, "not_null", [F.when(F.col(c).isNull(), _pair(c)) for c in cols]) for t, cols in NOT_NULL_RULES])
 
 
 def relationship_failures(tables: dict[str, DataFrame]) -> DataFrame:
-    return _union([check_relationship(tables[c], c, col, tables[p], f) for c, col, p, f in RELATIONSHIP_RULES])
+    """Every row with a non-null foreign key that no parent has; all rules meet their parents in one join."""
+    children, parents = [], {}
+    for child, column, parent, field in RELATIONSHIP_RULES:
+        values = _values(tables, child, "relationship", [F.when(F.col(column).isNotNull(), _pair(column))])
+        children.append(values.withColumn("_parent", F.lit(parent)))
+        parents[parent] = tables[parent].select(F.lit(parent).alias("_parent"), F.col(field).cast("string").alias("value"))
+    return _union(children).join(_union(list(parents.values())), ["_parent", "value"], "left_anti").select(*FAILURE)
 
 
 def range_failures(tables: dict[str, DataFrame]) -> DataFrame:
-    return _union([check_range(tables[t], t, c, r, lo, hi) for t, c, r, lo, hi in RANGE_RULES])
+    """Every row whose value lies below or above its bounds; null passes."""
+    return _union([_values(tables, t, "range", [F.when((F.col(c) < lo) | (F.col(c) > hi), _pair(c))])
+                   for t, c, _, lo, hi in RANGE_RULES])
 
 
-def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every rule of the suite with its failure count: table_name, column_name, check, failures, passed.
+def custom_failures(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows that the two hand-written checks return."""
+    return _union([_values({t: check(tables[t])}, t, "custom", [_pair(c)]) for t, c, check in CUSTOM_RULES])
+
+
+def failing_rows(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every rule and row that fails it: table_name, column_name, check, row_key, value (as text).
 
     ``tables`` maps raw (``issues``, ``projects``, ``users``), staging and mart
-    names to relations.  Rules with no failure appear with 0.
+    names to relations; give written tables, since several checks read them.
+    """
+    return _union([check(tables) for check in (unique_failures, not_null_failures, relationship_failures, range_failures, custom_failures)])
+
+
+def by_value(failures: DataFrame) -> DataFrame:
+    """Failing values with the number of rows that hold them."""
+    return failures.groupBy("table_name", "column_name", "value").agg(F.count("*").alias("n"))
+
+
+def quality_report(failures: DataFrame) -> DataFrame:
+    """Every rule of the suite with its failure count: table_name, column_name, check, failures, passed.
+
+    Repeated and orphaned values count once each, other failures once per row.
+    Rules with no failure appear with 0.
     """
-    spark = next(iter(tables.values())).sparkSession
     rules = ([(t, c, "unique") for t, cols in UNIQUE_RULES for c in cols]
              + [(t, c, "not_null") for t, cols in NOT_NULL_RULES for c in cols]
              + [(c, col, "relationship") for c, col, _, _ in RELATIONSHIP_RULES]
              + [(t, c, "range") for t, c, *_ in RANGE_RULES]
-             + [("fct_issues_details", "status", "custom"), ("dim_projects", "completion_percentage", "custom")])
-    catalog = spark.createDataFrame(rules, "table_name string, column_name string, check string")
-    found = _union([
-        unique_failures(tables).groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("failures"))
-        .withColumn("check", F.lit("unique")),
-        not_null_failures(tables).withColumn("check", F.lit("not_null")),
-        relationship_failures(tables).groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("failures"))
-        .withColumn("check", F.lit("relationship")),
-        range_failures(tables).groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("failures"))
-        .withColumn("check", F.lit("range")),
-        check_issue_status(tables["fct_issues_details"]).agg(F.count(F.lit(1)).alias("failures"))
-        .select(F.lit("fct_issues_details").alias("table_name"), F.lit("status").alias("column_name"),
-                "failures", F.lit("custom").alias("check")),
-        check_project_completion(tables["dim_projects"]).agg(F.count(F.lit(1)).alias("failures"))
-        .select(F.lit("dim_projects").alias("table_name"), F.lit("completion_percentage").alias("column_name"),
-                "failures", F.lit("custom").alias("check")),
-    ])
-    out = catalog.join(found, ["table_name", "column_name", "check"], "left")
-    return out.select("table_name", "column_name", "check",
-                      F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures"),
-                      (F.coalesce("failures", F.lit(0)) == 0).alias("passed"))
+             + [(t, c, "custom") for t, c, _ in CUSTOM_RULES])
+    rule = ["table_name", "column_name", "check"]
+    catalog = failures.sparkSession.createDataFrame(rules, "table_name string, column_name string, check string")
+    found = failures.groupBy(*rule, "value").agg(F.count("*").alias("_rows")).groupBy(*rule).agg(
+        F.count("*").alias("_values"), F.sum("_rows").alias("_rows"))
+    count = F.coalesce(F.when(F.col("check").isin("unique", "relationship"), F.col("_values")).otherwise(F.col("_rows")), F.lit(0))
+    return catalog.join(found, rule, "left").select(*rule, count.cast("bigint").alias("failures"), (count == 0).alias("passed"))

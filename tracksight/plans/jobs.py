@@ -2,19 +2,24 @@
 
 Every job reads its inputs lazily, writes new table versions, and publishes
 them together at the end (see ``Warehouse``); a failure before publishing
-leaves the previous tables current.  Row counts returned by the jobs come
-from the written files, so they describe exactly what was published.
+leaves the previous tables current.  Row counts come from the written files,
+so they describe exactly what was published.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracksight.functions.time import parse_instant
+from tracksight.functions.time import as_of_literal, parse_instant
 from tracksight.operators import marts, merge, raw, rollups, staging
 from tracksight.operators.current import latest_per_key
-from tracksight.operators.quality import data_freshness
+from tracksight.operators.quality import data_freshness, volume_report
 from tracksight.plans.warehouse import Warehouse
 from tracksight.settings import DEFAULT_SETTINGS, Settings
 from tracksight.sources.normalize import ITEMS_TABLE, split_child_tables
@@ -26,55 +31,77 @@ STAGING = ["stg_issues", "stg_users", "stg_projects", "stg_changelog"]
 MARTS = ["dim_projects", "dim_users", "fct_issues_details", "fct_transitions", "fct_user_performance"]
 
 
-def _counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    rows = [(name, df.count()) for name, df in tables.items()]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+def row_counts(wh: Warehouse, names: list[str]) -> DataFrame:
+    """(table_name, row_count) of current tables; counted when the result is read."""
+    counts = [wh.read(name).agg(F.count("*").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count") for name in names]
+    return reduce(DataFrame.unionByName, counts)
+
+
+@contextmanager
+def publishing(wh: Warehouse):
+    """Publish what the block wrote if all of it succeeded, else keep the previous tables."""
+    try:
+        yield
+        wh.publish()
+    except BaseException:
+        wh.discard()
+        raise
+
+
+class LoadedIssues(NamedTuple):
+    """What a batch changed: slices touched, their issues before and after, and the nested rows that replaced others."""
+
+    slices: set[int]
+    before: DataFrame | None
+    after: DataFrame
+    winners: DataFrame
 
 
-def load_issues(wh: Warehouse, batch: DataFrame) -> dict[str, DataFrame]:
+def load_issues(wh: Warehouse, batch: DataFrame) -> LoadedIssues:
     """Merge a batch of landed (nested) issue rows into the raw issue tables (staged, not published).
 
-    The batch's winning version per id is chosen before splitting, so children
-    of losing versions never enter.  Roots whose stored row is replaced get all
-    their child rows replaced, also when the new arrays are empty.
+    The batch's winning version per id is written once, so the root and all
+    child tables come from the same row.  Roots whose stored row is replaced get
+    all their child rows replaced, also when the new arrays are empty.  Only
+    slices that the batch's ids fall in are read and rewritten.
     """
-    cur = latest_per_key(batch.withColumn("_updated", parse_instant("fields.updated")), ["id"],
-                         [F.col("_updated"), F.col("loaded_at"), F.col("load_id")]).drop("_updated")
-    stored = wh.read("issues")
-    merged = wh.write("issues", merge.merge_upsert(stored, raw.flat_issues(cur), ["id"], merge.issue_order()))
-    replaced = merge.replaced_keys(stored, merged, "id")
-    winners = cur.join(replaced, "id", "left_semi")
-    out = {"issues": merged}
-    for name, children in split_child_tables(winners).items():
-        out[name] = wh.write(name, merge.replace_children(wh.read(name), children, replaced))
-    return out
+    newest = wh.stash(latest_per_key(batch.withColumn("_updated", parse_instant("fields.updated")), ["id"],
+                                     [F.col("_updated"), F.col("loaded_at"), F.col("load_id")]).drop("_updated"))
+    slices = wh.slices_of(newest, "id")
+    before = wh.read("issues", slices, "id")
+    after = wh.write_slices("issues", merge.merge_upsert(before, raw.flat_issues(newest), ["id"], merge.issue_order()), "id", slices)
+    replaced = merge.replaced_keys(before, after, "id")
+    winners = newest.join(replaced, "id", "left_semi")
 
+    def replace(child: tuple[str, DataFrame]) -> None:
+        name, rows = child
+        wh.write_slices(name, merge.replace_children(wh.read(name, slices, "_root_id"), rows, replaced), "_root_id", slices)
 
-def load_listing(wh: Warehouse, name: str, batch: DataFrame, key: str) -> DataFrame:
-    """Merge a batch of flat listing rows (users or projects); the latest listing wins."""
-    return wh.write(name, merge.merge_upsert(wh.read(name), batch, [key], merge.listing_order()))
+    children = split_child_tables(winners)
+    with ThreadPoolExecutor(len(children)) as pool:
+        list(pool.map(replace, children.items()))
+    return LoadedIssues(slices, before, after, winners)
 
 
-def extract_load(spark: SparkSession, issues: DataFrame | None, users: DataFrame | None,
-                 projects: DataFrame | None, wh: Warehouse) -> DataFrame:
+def load_listing(wh: Warehouse, name: str, batch: DataFrame, key: str, order: list[Column] | None = None) -> DataFrame:
+    """Merge a batch of flat rows by key; the latest listing wins unless another order is given."""
+    slices = wh.slices_of(batch, key)
+    return wh.write_slices(name, merge.merge_upsert(wh.read(name, slices, key), batch, [key], order or merge.listing_order()), key, slices)
+
+
+def extract_load(wh: Warehouse, issues: DataFrame | None = None, users: DataFrame | None = None,
+                 projects: DataFrame | None = None) -> None:
     """Merge landed batches into the raw tables and publish them together.
 
-    Any of the three inputs may be ``None`` (not loaded this run).  Returns
-    (table_name, row_count) of every raw table written.
+    Any of the three inputs may be ``None`` (not loaded this run).
     """
-    written: dict[str, DataFrame] = {}
-    try:
+    with publishing(wh):
         if projects is not None:
-            written["projects"] = load_listing(wh, "projects", raw.flat_projects(projects), "id")
+            load_listing(wh, "projects", raw.flat_projects(projects), "id")
         if users is not None:
-            written["users"] = load_listing(wh, "users", raw.flat_users(users), "account_id")
+            load_listing(wh, "users", raw.flat_users(users), "account_id")
         if issues is not None:
-            written.update(load_issues(wh, issues))
-    except Exception:
-        wh.discard()
-        raise
-    wh.publish()
-    return _counts(spark, written)
+            load_issues(wh, issues)
 
 
 def staging_from_raw(wh: Warehouse) -> dict[str, DataFrame]:
@@ -112,60 +139,70 @@ def build_marts(stg: dict[str, DataFrame], as_of, settings: Settings = DEFAULT_S
     }
 
 
-def transform_marts(spark: SparkSession, wh: Warehouse, as_of,
-                    settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def transform_marts(wh: Warehouse, as_of, settings: Settings = DEFAULT_SETTINGS) -> None:
     """Rebuild staging (written once, reused by every mart) and the five marts; publish together.
 
-    Returns (table_name, row_count) of the marts.
+    Staging relations are also offered to the session as views of their names.
     """
-    try:
-        stg = {name: wh.write(name, df, kind="view") for name, df in staging_from_raw(wh).items()}
-        built = {name: wh.write(name, df) for name, df in build_marts(stg, as_of, settings).items()}
-    except Exception:
-        wh.discard()
-        raise
-    wh.publish()
-    return _counts(spark, built)
+    with publishing(wh):
+        staged = wh.write_all(staging_from_raw(wh))
+        wh.write_all(build_marts(staged, as_of, settings))
+    publish_views(wh)
 
 
-def refresh(spark: SparkSession, wh: Warehouse, issues: DataFrame, users: DataFrame | None,
-            projects: DataFrame | None, as_of, lookback_days: int, report: list[str],
-            settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def publish_views(wh: Warehouse) -> None:
+    """Create or replace the session's staging views over the current tables."""
+    for name in STAGING:
+        wh.read(name).createOrReplaceTempView(name)
+
+
+def refresh(wh: Warehouse, issues: DataFrame, users: DataFrame | None, projects: DataFrame | None, as_of,
+            lookback_days: int, settings: Settings = DEFAULT_SETTINGS) -> None:
     """Load recent issues (and optionally all users and projects), then rebuild staging and marts.
 
     When the load fails nothing is published and no mart is rebuilt, so the
-    previous tables stay current.  Returns (table_name, row_count) of the
-    tables named in ``report``.
+    previous tables stay current.
     """
-    lo = F.timestamp_add("DAY", F.lit(-lookback_days),
-                         F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz"))
-    recent = issues.where(parse_instant("fields.updated") >= lo)
-    written: dict[str, DataFrame] = {}
-    try:
-        if projects is not None:
-            written["projects"] = load_listing(wh, "projects", raw.flat_projects(projects), "id")
-        if users is not None:
-            written["users"] = load_listing(wh, "users", raw.flat_users(users), "account_id")
-        written.update(load_issues(wh, recent))
-    except Exception:
-        wh.discard()
-        raise
-    wh.publish()
-    try:
-        stg = {name: wh.write(name, df, kind="view") for name, df in staging_from_raw(wh).items()}
-        written.update(stg)
-        written.update({name: wh.write(name, df) for name, df in build_marts(stg, as_of, settings).items()})
-    except Exception:
-        wh.discard()
-        raise
-    wh.publish()
-    return _counts(spark, {n: written[n] for n in report})
+    since = F.timestamp_add("DAY", F.lit(-lookback_days), as_of_literal(as_of))
+    extract_load(wh, issues.where(parse_instant("fields.updated") >= since), users, projects)
+    transform_marts(wh, as_of, settings)
+
 
+def incremental_refresh(wh: Warehouse, landed: DataFrame, as_of) -> DataFrame:
+    """Apply newly landed issue rows to the issue tables and the transition fact.
 
-def health_monitor(spark: SparkSession, wh: Warehouse, as_of,
-                   settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    Only slices holding a landed id are rewritten, and within them only facts of
+    issues that got a newer version change.  The load mark is published with the
+    tables.  Returns the replaced issues: issue_id, action (``inserted`` or
+    ``updated``), transitions_before, transitions_after.
+    """
+    def per_issue(facts: DataFrame, name: str) -> DataFrame:
+        return facts.groupBy("issue_id").agg(F.count("*").alias(name))
+
+    with publishing(wh):
+        loaded = load_issues(wh, landed)
+        changed = loaded.winners.select(F.col("id").alias("issue_id"))
+        new_facts = wh.stash(marts.fct_transitions(staging.changes_with_issue_nested(loaded.winners), as_of))
+        before = wh.read("fct_transitions", loaded.slices, "issue_id")
+        if before is None:
+            before = new_facts.limit(0)
+        wh.write_slices("fct_transitions", new_facts.unionByName(before.join(changed, "issue_id", "left_anti")), "issue_id", loaded.slices)
+        wh.append("load_marks", landed.agg(F.max("loaded_at").alias("loaded_through")))
+    known = (changed.limit(0) if loaded.before is None else loaded.before.select(F.col("id").alias("issue_id"))).withColumn("known", F.lit(True))
+    return (changed.join(known, "issue_id", "left").join(per_issue(before, "n_before"), "issue_id", "left")
+            .join(per_issue(new_facts, "n_after"), "issue_id", "left")
+            .select("issue_id", F.when(F.col("known"), "updated").otherwise("inserted").alias("action"),
+                    F.coalesce("n_before", F.lit(0)).cast("bigint").alias("transitions_before"),
+                    F.coalesce("n_after", F.lit(0)).cast("bigint").alias("transitions_after")))
+
+
+def mart_inventory(wh: Warehouse) -> DataFrame:
+    """Tables of the warehouse named ``dim_*`` or ``fct_*`` with their row counts."""
+    return row_counts(wh, [name for name in wh.names() if name.startswith(("dim_", "fct_"))])
+
+
+def health_monitor(wh: Warehouse, as_of, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Freshness, mart inventory and volume findings as one table (check, item, value, status)."""
-    from tracksight.operators.quality import mart_inventory, volume_report
     fresh = data_freshness(raw.stg_issues_from_raw(wh.read("issues")), as_of, settings.freshness_max_hours)
     f = fresh.select(F.lit("freshness").alias("check"), F.lit("last_update").alias("item"),
                      F.col("age_hours").alias("value"),
@@ -182,28 +219,24 @@ def health_monitor(spark: SparkSession, wh: Warehouse, as_of,
     return f.unionByName(inv).unionByName(vol)
 
 
-def materialize(spark: SparkSession, wh: Warehouse, database: str) -> DataFrame:
+def materialize(wh: Warehouse, database: str) -> DataFrame:
     """Publish the warehouse's staging relations as views and its marts as catalog tables.
 
-    Views are (re)created over the current staging versions; each mart is
-    re-registered as an external Parquet table on its current version, so
-    publishing again replaces and never appends.  Returns (name, kind,
-    row_count).
+    Each mart is re-registered as an external Parquet table on its current
+    version, so publishing again replaces and never appends.  Returns (name,
+    kind, row_count).
     """
-    current = wh.manifest()
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{wh.root}/catalog'")
-    rows = []
-    for name in STAGING:
-        if name in current:
-            df = wh.read(name)
-            df.createOrReplaceTempView(name)
-            rows.append((name, "view", df.count()))
+    publish_views(wh)
+    with publishing(wh):
+        for name in MARTS:
+            if wh.location(name) is None:
+                wh.write(name, wh.read(name))
+    wh.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name in MARTS:
-        if name in current:
-            spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
-            spark.sql(f"CREATE TABLE {database}.{name} USING parquet LOCATION '{current[name][1]}'")
-            rows.append((name, "table", spark.table(f"{database}.{name}").count()))
-    return spark.createDataFrame(rows, "name string, kind string, row_count bigint")
+        wh.spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+        wh.spark.sql(f"CREATE TABLE {database}.{name} USING parquet LOCATION '{wh.location(name)}'")
+    kind = F.when(F.col("table_name").isin(STAGING), "view").otherwise("table")
+    return row_counts(wh, STAGING + MARTS).select(F.col("table_name").alias("name"), kind.alias("kind"), "row_count")
 
 
 INHERIT = "inherit"
@@ -225,35 +258,57 @@ class ResourceSpec:
         return ResourceSpec(self.name, self.read, key, mode, self.order, self.flatten)
 
 
-def load_resources(spark: SparkSession, wh: Warehouse, specs: list[ResourceSpec], defaults: dict) -> DataFrame:
+def load_resources(wh: Warehouse, specs: list[ResourceSpec], defaults: dict) -> DataFrame:
     """Load resources with shared defaults: keyed ones merge, ones with neither key nor mode append.
 
     Returns (resource, write_mode, row_count): distinct keys after a merge, all
     stored rows after an append.
     """
-    rows = []
-    try:
+    modes = {}
+    with publishing(wh):
         for spec in specs:
             spec = spec.resolved(defaults)
             batch = spec.read() if spec.flatten is None else spec.flatten(spec.read())
             if spec.key is not None or spec.mode == "merge":
                 order = spec.order() if spec.order else merge.listing_order()
-                out = wh.write(spec.name, merge.merge_upsert(wh.read(spec.name), batch, [spec.key], order))
-                rows.append((spec.name, "merge", out))
+                wh.write(spec.name, merge.merge_upsert(wh.read(spec.name), batch, [spec.key], order))
+                modes[spec.name] = "merge"
             else:
-                rows.append((spec.name, "append", wh.append(spec.name, batch)))
-    except Exception:
-        wh.discard()
-        raise
-    wh.publish()
-    return spark.createDataFrame([(n, m, df.count()) for n, m, df in rows],
-                                 "resource string, write_mode string, row_count bigint")
+                wh.append(spec.name, batch)
+                modes[spec.name] = "append"
+    mode = F.element_at(F.create_map(*[F.lit(x) for pair in modes.items() for x in pair]), F.col("table_name"))
+    return row_counts(wh, list(modes)).select(F.col("table_name").alias("resource"), mode.alias("write_mode"), "row_count")
 
 
-CURSOR_DDL = "resource string, cursor_path string, last_value string, saved_at timestamp"
+def save_cursor(wh: Warehouse, resource: str, path: str, value: Column, source: DataFrame, as_of) -> None:
+    """Append a high-water mark taken from a one-row relation; call it once the load it stands for is published."""
+    with publishing(wh):
+        wh.append("sync_cursors", source.select(
+            F.lit(resource).alias("resource"), F.lit(path).alias("cursor_path"),
+            F.date_format(value, "yyyy-MM-dd'T'HH:mm:ss.SSS'+0000'").alias("last_value"),
+            F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S.%f+00:00")).cast("timestamp").alias("saved_at")))
 
 
-def rest_incremental(spark: SparkSession, wh: Warehouse, issues: DataFrame, cursors: DataFrame, as_of,
+def saved_cursors(wh: Warehouse, cursors: DataFrame) -> DataFrame:
+    """Landed marks and those that this warehouse saved."""
+    saved = wh.read("sync_cursors")
+    return cursors if saved is None else cursors.unionByName(saved)
+
+
+def load_since_cursor(wh: Warehouse, issues: DataFrame, cursors: DataFrame, as_of) -> DataFrame:
+    """Merge issue rows at or after the stored mark, then save the advanced one.
+
+    Returns the rows taken, repeats included, each with ``new_cursor``.
+    """
+    cursor = merge.stored_cursor(saved_cursors(wh, cursors), "issues", as_of)
+    taken = wh.stash(merge.cursor_increment(issues, parse_instant("fields.updated"), cursor))
+    extract_load(wh, taken.drop("_updated", "cursor", "new_cursor"))
+    mark = taken.agg(F.max("new_cursor").alias("mark")).where("mark is not null")
+    save_cursor(wh, "issues", "fields.updated", F.col("mark"), mark, as_of)
+    return taken
+
+
+def rest_incremental(wh: Warehouse, issues: DataFrame, cursors: DataFrame, as_of,
                      settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Incremental load of open issues by an ``updated`` cursor, with their comments as a dependent resource.
 
@@ -263,29 +318,16 @@ def rest_incremental(spark: SparkSession, wh: Warehouse, issues: DataFrame, curs
     id; only after both are published is the advanced mark appended.
     Returns this run's comment rows.
     """
-    saved = wh.read("sync_cursors")
-    history = cursors if saved is None else cursors.unionByName(saved)
-    cursor = merge.stored_cursor(history, "issues", as_of)
+    cursor = merge.stored_cursor(saved_cursors(wh, cursors), "issues", as_of)
     cur = staging.current_issues(issues).where(staging.open_issue_filter(settings))
-    taken = merge.attach_scalar(cur, cursor).where(F.col("_updated") >= F.col("cursor"))
+    taken = wh.stash(merge.attach_scalar(cur, cursor).where(F.col("_updated") >= F.col("cursor")))
     comments = staging.comments_of(taken).select(
         "comment_id", "body", "created", "updated", "author_id", F.col("issue_id").alias("_issues_id"))
-    try:
-        merged = wh.write("rest_issues", merge.merge_upsert(wh.read("rest_issues"),
-                                                             raw.flat_issues(taken.drop("cursor", "_updated")),
-                                                             ["id"], merge.issue_order()))
+    with publishing(wh):
+        wh.write("rest_issues", merge.merge_upsert(wh.read("rest_issues"), raw.flat_issues(taken.drop("cursor", "_updated")),
+                                                   ["id"], merge.issue_order()))
         wh.write("rest_issue_comments", merge.merge_upsert(
             wh.read("rest_issue_comments"), comments, ["comment_id"], [F.col("updated"), F.col("created")]))
-    except Exception:
-        wh.discard()
-        raise
-    wh.publish()
-    mark = (merged.join(taken.select("id"), "id", "left_semi")
-            .agg(F.max(parse_instant("fields__updated")).alias("_new")))
-    new_row = merge.attach_scalar(mark, cursor).select(
-        F.lit("issues").alias("resource"), F.lit("fields.updated").alias("cursor_path"),
-        F.date_format(F.coalesce("_new", "cursor"), "yyyy-MM-dd'T'HH:mm:ss.SSS'+0000'").alias("last_value"),
-        F.current_timestamp().alias("saved_at"))
-    wh.append("sync_cursors", new_row)
-    wh.publish()
+    mark = merge.attach_scalar(taken.agg(F.max("_updated").alias("_new")), cursor)
+    save_cursor(wh, "issues", "fields.updated", F.coalesce("_new", "cursor"), mark, as_of)
     return comments

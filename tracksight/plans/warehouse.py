@@ -1,98 +1,194 @@
-"""A warehouse folder of versioned Parquet tables.
-
-Every write goes to a fresh folder ``<root>/tables/<name>/<version>``; nothing
-is overwritten in place, so a table is never rewritten while it is being
-read.  A manifest (``<root>/_manifest/seq=<n>/attempt=<id>``, a few JSON rows
-written by Spark) names the current version of every table.  ``publish`` writes a new
-manifest only after all data writes of a step have succeeded, which switches
-all of the step's tables together; a failed step leaves the previous manifest
-(and so the previous tables) current.  Readers take the highest committed
-manifest, so one cut off while it was written counts for nothing (read once per ``Warehouse`` instance; one writer at a time is
-assumed).  Old versions are kept; nothing is deleted.
+"""A warehouse folder of Parquet tables that change together.
+
+Every write goes to a fresh folder ``<root>/tables/<name>/<version>``, so a table
+is never rewritten while it is being read.  A manifest
+(``<root>/_manifest/seq=<n>/attempt=<id>``, a few JSON rows written by Spark) names
+the folders that make up every table.  ``publish`` writes a new manifest only
+after all data writes of a step have succeeded, which switches all of the step's
+tables together; a failed step, or one cut off while publishing, leaves the
+previous tables current.  One writer at a time is assumed.
+
+A table written with a key is kept in ``slices`` by a hash of that key, each in a
+folder of its own.  Merging a batch then reads and rewrites only the slices that
+its keys fall in.  Choose enough slices for one to stay at a few gigabytes; the
+number is fixed by the first publish.
 """
 
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MANIFEST_DDL = "name string, kind string, path string"
+MANIFEST_DDL = "slices int, name string, columns string, slice int, path string"
+SLICE = "_slice"
+
+
+class Table(NamedTuple):
+    """Columns of a table and its folders: by slice, or under -1, -2, ... if it is not kept in slices."""
+
+    columns: str
+    paths: dict[int, str]
+
+    @property
+    def is_sliced(self) -> bool:
+        return all(s >= 0 for s in self.paths)
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, slices: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.slices = slices
         self.version = uuid.uuid4().hex[:12]
-        self._staged: dict[str, tuple[str, str]] = {}
-        self._current: dict[str, tuple[str, str]] | None = None
-        self._seq: int | None = None
+        self._staged: dict[str, Table] = {}
+        self._current: dict[str, Table] | None = None
+        self._seq = -1
+        self._written: set[str] = set()
 
     # -- manifest ---------------------------------------------------------
-    def _manifests(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(MANIFEST_DDL + ", seq bigint, attempt string").json(f"{self.root}/_manifest")
-        except AnalysisException:
-            return None
-
-    def manifest(self) -> dict[str, tuple[str, str]]:
-        """Current ``{name: (kind, path)}`` (a handful of rows), read once per instance."""
+    def manifest(self) -> dict[str, Table]:
+        """Current tables by name (one row per folder), read once per instance."""
         if self._current is None:
-            self._current, self._seq = {}, None
-            m = self._manifests()
-            top = None if m is None else m.agg(F.max("seq")).first()[0]
+            self._current = {}
+            try:
+                entries = self.spark.read.schema(MANIFEST_DDL + ", seq bigint, attempt string").json(f"{self.root}/_manifest")
+            except AnalysisException:
+                return {}
+            top = entries.agg(F.max(F.struct("seq", "attempt"))).first()[0]
             if top is not None:
-                self._seq = top
-                rows = m.where(F.col("seq") == top).collect()
-                self._current = {r["name"]: (r["kind"], r["path"]) for r in rows}
+                self._seq = top["seq"]
+                for r in entries.where((F.col("seq") == top["seq"]) & (F.col("attempt") == top["attempt"])).collect():
+                    self.slices = r["slices"]
+                    table = self._current.setdefault(r["name"], Table(r["columns"], {}))
+                    if r["path"] is not None:
+                        table.paths[r["slice"]] = r["path"]
         return dict(self._current)
 
-    def _next_seq(self) -> int:
-        self.manifest()
-        return 0 if self._seq is None else self._seq + 1
+    # -- tables -----------------------------------------------------------
+    def _open(self, table: Table, slices: set[int] | None = None) -> DataFrame:
+        paths = [p for s, p in sorted(table.paths.items()) if slices is None or s in slices]
+        if not paths:
+            return self.spark.createDataFrame([], table.columns)
+        return self.spark.read.schema(table.columns).parquet(*paths)
+
+    def read(self, name: str, slices: set[int] | None = None, key: str | None = None) -> DataFrame | None:
+        """The current table, or only the given slices of its ``key``; ``None`` if it was never written."""
+        table = self.manifest().get(name)
+        if table is None:
+            return None
+        if slices is None or table.is_sliced:
+            return self._open(table, slices)
+        return self._open(table).where(self._slice(key).isin(slices))
 
-    # -- tables -------------------------------------------------------------
-    def read(self, name: str) -> DataFrame | None:
-        entry = self.manifest().get(name)
-        return None if entry is None else self.spark.read.parquet(*entry[1].split(","))
+    def location(self, name: str) -> str | None:
+        """The folder that holds all of a table, if there is one."""
+        paths = self.manifest()[name].paths
+        return paths[-1] if set(paths) == {-1} else None
 
     def names(self) -> list[str]:
         return sorted(self.manifest())
 
-    def write(self, name: str, df: DataFrame, kind: str = "table") -> DataFrame:
-        """Write ``df`` as a new version of ``name`` (not yet current); return it read back."""
+    def _folder(self, name: str) -> str:
         path = f"{self.root}/tables/{name}/{self.version}"
-        df.write.mode("errorifexists").parquet(path)
-        self._staged[name] = (kind, path)
-        return self.spark.read.parquet(path)
+        self._written.add(path)
+        return path
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the whole new content of ``name`` (current after ``publish``); return it read back."""
+        path = self._folder(name)
+        df.write.parquet(path)
+        self._staged[name] = Table(_ddl(df), {-1: path})
+        return self._open(self._staged[name])
+
+    def write_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """``write`` several tables at the same time, so that small ones don't wait for each other."""
+        with ThreadPoolExecutor(len(tables)) as pool:
+            return dict(zip(tables, pool.map(self.write, tables.keys(), tables.values())))
+
+    def _filesystem(self, path: str):
+        spark = self.spark.sparkContext
+        path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as one more part of an append-only table (current after ``publish``)."""
-        path = f"{self.root}/tables/{name}/{self.version}"
-        df.write.mode("errorifexists").parquet(path)
-        before = self._staged.get(name) or self.manifest().get(name)
-        parts = ([] if before is None else before[1].split(",")) + [path]
-        self._staged[name] = ("append", ",".join(parts))
-        return self.spark.read.parquet(*parts)
-
+        """Write ``df`` as one more part of a table (current after ``publish``)."""
+        before = self._staged.get(name) or self.manifest().get(name) or Table(_ddl(df), {})
+        path = self._folder(name)
+        df.write.parquet(path)
+        self._staged[name] = Table(before.columns, before.paths | {-1 - len(before.paths): path})
+        return self._open(self._staged[name])
+
+    def stash(self, df: DataFrame) -> DataFrame:
+        """Write rows that one step reads several times; they never become a table."""
+        path = self._folder(f"_stash/{uuid.uuid4().hex[:12]}")
+        df.write.parquet(path)
+        return self.spark.read.schema(_ddl(df)).parquet(path)
+
+    def _slice(self, key: str) -> Column:
+        self.manifest()
+        return F.pmod(F.hash(F.col(key)), F.lit(self.slices))
+
+    def slices_of(self, rows: DataFrame, key: str) -> set[int]:
+        """The slices that the keys of ``rows`` fall in."""
+        return {r[0] for r in rows.select(self._slice(key)).distinct().collect()}
+
+    def write_slices(self, name: str, df: DataFrame, key: str, slices: set[int]) -> DataFrame:
+        """Replace the given slices of ``name`` by ``df``, leaving all others where they are; return the new ones.
+
+        Columns that the table did not have are added; older rows read null there.
+        """
+        stored = self.manifest().get(name)
+        if stored is not None:
+            df = self._open(stored).limit(0).unionByName(df, allowMissingColumns=True)
+            if not stored.is_sliced:
+                others = self._open(stored).where(~self._slice(key).isin(slices))
+                df, slices = df.unionByName(others, allowMissingColumns=True), set(range(self.slices))
+        path, columns = self._folder(name), _ddl(df)
+        df.withColumn(SLICE, self._slice(key)).hint("rebalance", SLICE).write.partitionBy(SLICE).parquet(path)
+        fs, folder = self._filesystem(path)
+        folders = [status.getPath().getName() for status in fs.listStatus(folder) if status.isDirectory()]
+        new = {int(f.split("=")[1]): f"{path}/{f}" for f in folders if f.startswith(SLICE + "=")}
+        self._written.update(new.values())
+        kept = {} if stored is None else {s: p for s, p in stored.paths.items() if s not in slices and s >= 0}
+        self._staged[name] = Table(columns, kept | new)
+        return self._open(Table(columns, new))
+
+    # -- switching --------------------------------------------------------
     def publish(self) -> None:
-        """Make every version written since the last publish current, all at once."""
+        """Make everything written since the last publish current, all at once."""
         if not self._staged:
             return
-        current = self.manifest()
-        current.update(self._staged)
-        rows = [(n, k, p) for n, (k, p) in sorted(current.items())]
-        seq = self._next_seq()
+        current = self.manifest() | self._staged
+        rows = [(self.slices, name, table.columns, s, path) for name, table in sorted(current.items())
+                for s, path in (table.paths or {None: None}).items()]
         self.spark.createDataFrame(rows, MANIFEST_DDL).coalesce(1).write.json(
-            f"{self.root}/_manifest/seq={seq}/attempt={self.version}")
-        self._current, self._seq = dict(current), seq
-        self._staged = {}
-        self.version = uuid.uuid4().hex[:12]
+            f"{self.root}/_manifest/seq={self._seq + 1}/attempt={self.version}")
+        self._current, self._seq = current, self._seq + 1
+        self.discard()
 
     def discard(self) -> None:
-        """Forget staged versions (after a failure); the manifest is unchanged."""
+        """Forget what was written since the last publish; the current tables stay."""
         self._staged = {}
         self.version = uuid.uuid4().hex[:12]
+
+    def remove_superseded(self) -> int:
+        """Delete folders that this object wrote and no current table uses; return how many.
+
+        Call it when nothing reads earlier versions any more.
+        """
+        used = [path for table in (self.manifest() | self._staged).values() for path in table.paths.values()]
+        unused = {w for w in self._written if not any(p == w or p.startswith(w + "/") for p in used)}
+        for folder in unused:
+            fs, path = self._filesystem(folder)
+            fs.delete(path, True)
+        self._written -= unused
+        return len(unused)
+
+
+def _ddl(df: DataFrame) -> str:
+    return df.schema.toDDL()

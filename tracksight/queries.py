@@ -9,15 +9,17 @@ landed tables, so Catalyst prunes nested columns down to what the query uses.
 
 from __future__ import annotations
 
+import os
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracksight.functions import columns as C
-from tracksight.functions.time import parse_instant
 from tracksight.operators import enrich, history, marts, merge, quality, raw, reports, rollups, staging
 from tracksight.plans import jobs
 from tracksight.plans.warehouse import Warehouse
-from tracksight.session import new_run_dir
+from tracksight.session import new_run_dir, shared_dir
 from tracksight.settings import DEFAULT_AS_OF
 from tracksight.sources import landed, normalize, pages, records
 from tracksight.streaming import upsert
@@ -150,54 +152,87 @@ def user_context(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFra
 
 # -- marts -----------------------------------------------------------------
 
-def dim_projects(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def _dim_projects(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Project dimension: counts, completion, status label, lead, audit columns."""
     return marts.dim_projects(stg_projects(spark, root), stg_issues(spark, root), stg_users(spark, root), as_of)
 
 
-def dim_users(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def _dim_users(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """User dimension: assignee and reporter activity, completion, activity status."""
     return marts.dim_users(stg_users(spark, root), stg_issues(spark, root), as_of)
 
 
-def fct_issues_details(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def _fct_issues_details(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Issue snapshot fact: one row per current issue."""
     issues = marts.issues_with_change_counts_nested(landed.read_issues(spark, root))
     return marts.fct_issues_details(issues, stg_users(spark, root), stg_projects(spark, root), as_of)
 
 
-def fct_transitions(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def _fct_transitions(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Transition fact: one row per tracked field change."""
     return marts.fct_transitions(staging.changes_with_issue_nested(landed.read_issues(spark, root)), as_of)
 
 
-def fct_user_performance(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def _fct_user_performance(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """User performance fact per assignee, project, status category and time period."""
     raw = landed.read_issues(spark, root)
     return marts.fct_user_performance(staging.stg_issues(raw), staging.stg_changelog(raw),
                                       stg_users(spark, root), as_of)
 
 
+def _published(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Replace a mart in the shared folder's mart warehouse in full; return it read back."""
+    wh = Warehouse(spark, os.path.join(shared_dir(spark), "marts"))
+    with jobs.publishing(wh):
+        written = wh.write(name, rows)
+    return written
+
+
+def dim_projects(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Write the project dimension."""
+    return _published(spark, "dim_projects", _dim_projects(spark, root, as_of))
+
+
+def dim_users(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Write the user dimension."""
+    return _published(spark, "dim_users", _dim_users(spark, root, as_of))
+
+
+def fct_issues_details(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Write the issue snapshot fact."""
+    return _published(spark, "fct_issues_details", _fct_issues_details(spark, root, as_of))
+
+
+def fct_transitions(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Write the transition fact."""
+    return _published(spark, "fct_transitions", _fct_transitions(spark, root, as_of))
+
+
+def fct_user_performance(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Write the user performance fact."""
+    return _published(spark, "fct_user_performance", _fct_user_performance(spark, root, as_of))
+
+
 # -- dashboard reports -----------------------------------------------------
 
 def issue_listing(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return reports.issue_listing(fct_issues_details(spark, root, as_of))
+    return reports.issue_listing(_fct_issues_details(spark, root, as_of))
 
 
 def top_projects(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return reports.top_projects(dim_projects(spark, root, as_of))
+    return reports.top_projects(_dim_projects(spark, root, as_of))
 
 
 def project_progress(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return reports.project_progress(dim_projects(spark, root, as_of))
+    return reports.project_progress(_dim_projects(spark, root, as_of))
 
 
 def user_status_sample(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return reports.user_status_sample(fct_user_performance(spark, root, as_of))
+    return reports.user_status_sample(_fct_user_performance(spark, root, as_of))
 
 
 def team_workload(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return reports.team_workload(fct_user_performance(spark, root, as_of))
+    return reports.team_workload(_fct_user_performance(spark, root, as_of))
 
 
 def issues_by_priority(spark: SparkSession, root: str) -> DataFrame:
@@ -213,11 +248,11 @@ def avg_resolution_time(spark: SparkSession, root: str) -> DataFrame:
 
 
 def project_status_mix(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return reports.project_status_mix(dim_projects(spark, root, as_of))
+    return reports.project_status_mix(_dim_projects(spark, root, as_of))
 
 
 def avg_project_completion(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return reports.avg_project_completion(dim_projects(spark, root, as_of))
+    return reports.avg_project_completion(_dim_projects(spark, root, as_of))
 
 
 def monthly_trend(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -225,7 +260,7 @@ def monthly_trend(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFr
 
 
 def user_resolution_time(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return reports.user_resolution_time(fct_user_performance(spark, root, as_of))
+    return reports.user_resolution_time(_fct_user_performance(spark, root, as_of))
 
 
 def resolution_kpi_bands(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -233,7 +268,7 @@ def resolution_kpi_bands(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
 
 
 def completion_kpi_bands(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return reports.completion_kpi_bands(dim_projects(spark, root, as_of))
+    return reports.completion_kpi_bands(_dim_projects(spark, root, as_of))
 
 
 def user_performance_per_user(spark: SparkSession, root: str) -> DataFrame:
@@ -248,7 +283,7 @@ def approx_project_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def status_dwell_quantiles(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return reports.status_dwell_quantiles(fct_transitions(spark, root, as_of))
+    return reports.status_dwell_quantiles(_fct_transitions(spark, root, as_of))
 
 
 # -- child tables of current issues ---------------------------------------
@@ -278,20 +313,30 @@ def _raw_projects(spark: SparkSession, root: str) -> DataFrame:
                               merge.listing_order())
 
 
+def _merged(spark: SparkSession, name: str, rows: DataFrame, key: str, order=None) -> DataFrame:
+    """A table after merging rows by key, switched to once it is written."""
+    wh = _warehouse(spark)
+    with jobs.publishing(wh):
+        jobs.load_listing(wh, name, rows, key, order)
+    return wh.read(name)
+
+
 def merge_upsert_issues(spark: SparkSession, root: str) -> DataFrame:
-    """All landed issue versions merged by id: newest updated instant wins, then latest load."""
-    return _raw_issues(spark, root).select(
+    """Merge all landed issue versions into the issue table: newest updated instant wins, then latest load."""
+    return _merged(spark, "issues", raw.flat_issues(landed.read_issues(spark, root)), "id", merge.issue_order()).select(
         "id", "key", "fields__summary", "fields__status__name", "fields__status__status_category__name",
         "fields__assignee__account_id", "fields__project__id", "fields__updated", "load_id", "_row_id")
 
 
 def merge_upsert_users(spark: SparkSession, root: str) -> DataFrame:
-    return _raw_users(spark, root).select("account_id", "display_name", "email_address", "active", "time_zone",
+    """Merge all user listings into the user table: the latest wins."""
+    return _merged(spark, "users", raw.flat_users(landed.read_users(spark, root)), "account_id").select("account_id", "display_name", "email_address", "active", "time_zone",
                                           "load_id")
 
 
 def merge_upsert_projects(spark: SparkSession, root: str) -> DataFrame:
-    return _raw_projects(spark, root).select("id", "key", "name", "description", "project_type_key",
+    """Merge all project listings into the project table: the latest wins."""
+    return _merged(spark, "projects", raw.flat_projects(landed.read_projects(spark, root)), "id").select("id", "key", "name", "description", "project_type_key",
                                              "lead__account_id", "lead__display_name", "load_id")
 
 
@@ -317,56 +362,55 @@ def lookback_window(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: i
 
 
 def cursor_increment(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Landed issue rows at or after the stored cursor, with the advanced cursor."""
-    rows = landed.read_issues(spark, root)
-    cursor = merge.stored_cursor(landed.read_cursors(spark, root), "issues", as_of)
-    out = merge.cursor_increment(rows, parse_instant("fields.updated"), cursor)
-    return out.select("id", "key", F.col("_updated").alias("updated"), "load_id", "new_cursor")
+    """Merge landed issue rows at or after the stored cursor, save the advanced one, and return the rows taken."""
+    taken = jobs.load_since_cursor(_warehouse(spark), landed.read_issues(spark, root), landed.read_cursors(spark, root), as_of)
+    return taken.select("id", "key", F.col("_updated").alias("updated"), "load_id", "new_cursor")
 
 
 # -- quality and monitoring -------------------------------------------------
 
-def warehouse_tables(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """Raw (merged), staging and mart relations built lazily from the landed tables."""
-    issues_raw = landed.read_issues(spark, root)
-    return {
-        "issues": _raw_issues(spark, root), "projects": _raw_projects(spark, root),
-        "users": _raw_users(spark, root),
-        "stg_issues": stg_issues(spark, root), "stg_users": stg_users(spark, root),
-        "stg_projects": stg_projects(spark, root), "stg_changelog": staging.stg_changelog(issues_raw),
-        "dim_projects": dim_projects(spark, root, as_of), "dim_users": dim_users(spark, root, as_of),
-        "fct_issues_details": fct_issues_details(spark, root, as_of),
-        "fct_transitions": fct_transitions(spark, root, as_of),
-        "fct_user_performance": fct_user_performance(spark, root, as_of),
-    }
-
-
 def check_unique(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return quality.unique_failures(warehouse_tables(spark, root, as_of))
+    """Values that occur more than once in columns declared unique."""
+    return quality.by_value(quality.unique_failures(_tables(_built(spark, root, as_of))))
 
 
 def check_not_null(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return quality.not_null_failures(warehouse_tables(spark, root, as_of)).where(F.col("failures") > 0)
+    """Number of nulls in each required column that has any."""
+    failures = quality.not_null_failures(_tables(_built(spark, root, as_of)))
+    return failures.groupBy("table_name", "column_name").agg(F.count("*").alias("failures"))
 
 
 def check_relationship(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return quality.relationship_failures(warehouse_tables(spark, root, as_of))
+    """Foreign keys of facts that no dimension has."""
+    return quality.by_value(quality.relationship_failures(_tables(_built(spark, root, as_of))))
 
 
 def check_range(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return quality.range_failures(warehouse_tables(spark, root, as_of))
+    """Percentages outside 0 to 100."""
+    dims = {"dim_projects": _dim_projects(spark, root, as_of), "dim_users": _dim_users(spark, root, as_of)}
+    return quality.range_failures(dims).select("table_name", "column_name", F.col("row_key").alias("row_id"),
+                                               F.col("value").cast("double").alias("value"))
 
 
 def check_issue_status(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return quality.check_issue_status(fct_issues_details(spark, root, as_of))
+    return quality.check_issue_status(_fct_issues_details(spark, root, as_of))
 
 
 def check_project_completion(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return quality.check_project_completion(dim_projects(spark, root, as_of))
+    return quality.check_project_completion(_dim_projects(spark, root, as_of))
+
+
+def quality_failures(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Run all quality rules on the built warehouse and keep the rows that fail, to trace and repair them."""
+    wh = _built(spark, root, as_of)
+    with jobs.publishing(wh):
+        wh.write("quality_failures", quality.failing_rows(_tables(wh)))
+    return wh.read("quality_failures")
 
 
 def quality_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return quality.quality_report(warehouse_tables(spark, root, as_of))
+    """Every quality rule with its number of failures."""
+    return quality.quality_report(quality_failures(spark, root, as_of))
 
 
 def data_freshness(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -383,53 +427,71 @@ def _warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, new_run_dir(spark, "warehouse"))
 
 
+def _loaded(spark: SparkSession, root: str) -> Warehouse:
+    """A warehouse holding everything landed in its raw tables."""
+    wh = _warehouse(spark)
+    jobs.extract_load(wh, landed.read_issues(spark, root), landed.read_users(spark, root), landed.read_projects(spark, root))
+    return wh
+
+
+def _built(spark: SparkSession, root: str, as_of) -> Warehouse:
+    """The same with staging and marts."""
+    wh = _loaded(spark, root)
+    jobs.transform_marts(wh, as_of)
+    return wh
+
+
+def _tables(wh: Warehouse) -> dict[str, DataFrame]:
+    return {name: wh.read(name) for name in wh.names()}
+
+
 def extract_load(spark: SparkSession, root: str) -> DataFrame:
     """Land all users, projects and issues into flat keyed raw root and child tables."""
-    return jobs.extract_load(spark, landed.read_issues(spark, root), landed.read_users(spark, root),
-                             landed.read_projects(spark, root), _warehouse(spark))
+    return jobs.row_counts(_loaded(spark, root), jobs.RAW_TABLES)
 
 
 def transform_marts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Load everything into raw tables, then rebuild staging and the five marts from them."""
-    wh = _warehouse(spark)
-    jobs.extract_load(spark, landed.read_issues(spark, root), landed.read_users(spark, root),
-                      landed.read_projects(spark, root), wh)
-    return jobs.transform_marts(spark, wh, as_of)
+    return jobs.row_counts(_built(spark, root, as_of), jobs.MARTS)
 
 
 def full_refresh(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """First run of the end-to-end job: projects, users, issues of the last 5 days, then marts."""
-    return jobs.refresh(spark, _warehouse(spark), landed.read_issues(spark, root), landed.read_users(spark, root),
-                        landed.read_projects(spark, root), as_of, 5, jobs.STAGING + jobs.MARTS)
+    wh = _warehouse(spark)
+    jobs.refresh(wh, landed.read_issues(spark, root), landed.read_users(spark, root), landed.read_projects(spark, root), as_of, 5)
+    return jobs.row_counts(wh, jobs.RAW_TABLES + jobs.STAGING + jobs.MARTS)
 
 
 def issues_only_refresh(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """First run of the issues-only job: issues of the last 30 days, then staging and marts."""
-    return jobs.refresh(spark, _warehouse(spark), landed.read_issues(spark, root), None, None, as_of, 30,
-                        jobs.ISSUE_TABLES + jobs.STAGING + jobs.MARTS)
+    wh = _warehouse(spark)
+    jobs.refresh(wh, landed.read_issues(spark, root), None, None, as_of, 30)
+    return jobs.row_counts(wh, jobs.ISSUE_TABLES + jobs.STAGING + jobs.MARTS)
+
+
+def incremental_refresh(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 5) -> DataFrame:
+    """Apply the issue rows landed in the last days to tables built from all earlier ones; list the issues replaced."""
+    issues = landed.read_issues(spark, root)
+    is_new = F.col("loaded_at") >= F.lit((as_of - timedelta(days=days)).strftime("%Y-%m-%d %H:%M:%S.%f+00:00")).cast("timestamp")
+    wh = _warehouse(spark)
+    jobs.incremental_refresh(wh, issues.where(~is_new), as_of)
+    return jobs.incremental_refresh(wh, issues.where(is_new), as_of)
 
 
 def health_monitor(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Freshness, inventory and volume findings after loading and building the warehouse."""
-    wh = _warehouse(spark)
-    jobs.extract_load(spark, landed.read_issues(spark, root), landed.read_users(spark, root),
-                      landed.read_projects(spark, root), wh)
-    jobs.transform_marts(spark, wh, as_of)
-    return jobs.health_monitor(spark, wh, as_of)
+    return jobs.health_monitor(_built(spark, root, as_of), as_of)
 
 
 def mart_inventory(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    wh = _warehouse(spark)
-    jobs.extract_load(spark, landed.read_issues(spark, root), landed.read_users(spark, root),
-                      landed.read_projects(spark, root), wh)
-    jobs.transform_marts(spark, wh, as_of)
-    return quality.mart_inventory(wh)
+    """The marts present after a build, with their row counts."""
+    return jobs.mart_inventory(_built(spark, root, as_of))
 
 
 def merge_children(spark: SparkSession, root: str) -> DataFrame:
     """Child rows per (table, root issue) after merging every landed issue version."""
     wh = _warehouse(spark)
-    jobs.extract_load(spark, landed.read_issues(spark, root), None, None, wh)
+    jobs.extract_load(wh, landed.read_issues(spark, root))
     parts = [wh.read(n).groupBy("_root_id").agg(F.count(F.lit(1)).alias("n_rows"))
              .select(F.lit(n).alias("table_name"), "_root_id", "n_rows") for n in jobs.ISSUE_TABLES[1:]]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
@@ -438,8 +500,11 @@ def merge_children(spark: SparkSession, root: str) -> DataFrame:
 # -- raw API pages ------------------------------------------------------------
 
 def unwrap_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Records of every fetched 200 page, whatever its envelope, as JSON text."""
-    return pages.unwrap_pages(landed.read_pages(spark, root))
+    """Records of every readable page, whatever its envelope, as JSON text; other pages are written aside."""
+    fetched, wh = landed.read_pages(spark, root), _warehouse(spark)
+    with jobs.publishing(wh):
+        wh.write("quarantined_pages", pages.quarantined_pages(fetched))
+    return pages.unwrap_pages(fetched)
 
 
 def scan_issues(spark: SparkSession, root: str) -> DataFrame:
@@ -488,17 +553,17 @@ def evolve_schema(spark: SparkSession, root: str) -> DataFrame:
 
 def status_cycle_time(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """How long issues take from first work to completion, per project and issue type."""
-    return reports.status_cycle_time(fct_transitions(spark, root, as_of))
+    return reports.status_cycle_time(_fct_transitions(spark, root, as_of))
 
 
 def reopen_rate(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Share of each project's issues that were reopened after they were done."""
-    return reports.reopen_rate(stg_issues(spark, root), fct_transitions(spark, root, as_of))
+    return reports.reopen_rate(stg_issues(spark, root), _fct_transitions(spark, root, as_of))
 
 
 def stale_open_issues(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
     """Open issues nobody has updated for more than ``days`` days."""
-    return reports.stale_open_issues(fct_issues_details(spark, root, as_of), as_of, days)
+    return reports.stale_open_issues(_fct_issues_details(spark, root, as_of), as_of, days)
 
 
 def cumulative_flow(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -551,11 +616,7 @@ def stream_upsert_projects(spark: SparkSession, root: str) -> DataFrame:
 
 def materialize(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Build the warehouse, then publish staging as views and marts as catalog tables."""
-    wh = _warehouse(spark)
-    jobs.extract_load(spark, landed.read_issues(spark, root), landed.read_users(spark, root),
-                      landed.read_projects(spark, root), wh)
-    jobs.transform_marts(spark, wh, as_of)
-    return jobs.materialize(spark, wh, "tracksight_" + wh.root.rsplit("-", 1)[-1])
+    return jobs.materialize(_built(spark, root, as_of), "tracksight")
 
 
 def load_resources(spark: SparkSession, root: str) -> DataFrame:
@@ -569,10 +630,10 @@ def load_resources(spark: SparkSession, root: str) -> DataFrame:
         jobs.ResourceSpec("projects", lambda: landed.read_projects(spark, root), flatten=raw.flat_projects),
         jobs.ResourceSpec("pages", lambda: landed.read_pages(spark, root), key=None, mode=None),
     ]
-    return jobs.load_resources(spark, _warehouse(spark), specs, {"key": "id", "mode": "merge"})
+    return jobs.load_resources(_warehouse(spark), specs, {"key": "id", "mode": "merge"})
 
 
 def rest_incremental_issues(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Comments of open issues updated since the stored cursor (first run of the incremental job)."""
-    return jobs.rest_incremental(spark, _warehouse(spark), landed.read_issues(spark, root),
+    return jobs.rest_incremental(_warehouse(spark), landed.read_issues(spark, root),
                                  landed.read_cursors(spark, root), as_of)

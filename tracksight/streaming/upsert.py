@@ -6,7 +6,7 @@ published.  The merge keeps the greatest version of every key among stored
 and new rows (newest ``updated`` for issues, latest listing for users and
 projects), so it is idempotent and independent of batch boundaries: a batch
 replayed after a failure, late files and replayed old versions change
-nothing.  Consumed input is tracked in the checkpoint, so a stopped job
+nothing.  A batch rewrites only the table slices that its keys fall in.  Consumed input is tracked in the checkpoint, so a stopped job
 resumes where it left off.  ``trigger(availableNow=True)`` processes what is
 there and stops, which suits scheduled runs.
 """
@@ -18,35 +18,25 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tracksight import schemas
-from tracksight.operators import raw
 from tracksight.plans import jobs
 from tracksight.plans.warehouse import Warehouse
 
 
 def landed_stream(spark: SparkSession, landing: str, name: str, max_files: int | None = None) -> DataFrame:
-    """File stream of one landed table (a Parquet file or folder of files)."""
-    reader = spark.readStream.schema(schemas.LANDED[name])
+    """File stream of one landed table: a Parquet file or a folder of files, matched by its exact name."""
+    reader = spark.readStream.schema(schemas.LANDED[name]).option("recursiveFileLookup", True)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if os.path.isfile(landing):
-        reader = reader.option("pathGlobFilter", os.path.basename(landing))
-        landing = os.path.dirname(landing)
-    return reader.parquet(landing)
+    folder, last = os.path.split(landing.rstrip("/"))
+    return reader.parquet(os.path.join(folder, "{" + last + "}"))
+
+
+LOADED_AS = {"tracker_issues": "issues", "tracker_users": "users", "tracker_projects": "projects"}
 
 
 def _merge_batch(wh: Warehouse, name: str):
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        try:
-            if name == "tracker_issues":
-                jobs.load_issues(wh, batch)
-            elif name == "tracker_users":
-                jobs.load_listing(wh, "users", raw.flat_users(batch), "account_id")
-            else:
-                jobs.load_listing(wh, "projects", raw.flat_projects(batch), "id")
-        except Exception:
-            wh.discard()
-            raise
-        wh.publish()
+        jobs.extract_load(wh, **{LOADED_AS[name]: batch})
     return apply
 
 
