@@ -93,8 +93,7 @@ def monthly_trend(fct_issues: DataFrame, as_of, settings: Settings = DEFAULT_SET
 
     Resolved issues count in their month of creation.  Issues outside the
     window are filtered before aggregating, so at most ``trend_months + 1``
-    groups reach the join with the month spine (a generated, equally small
-    relation, broadcast).
+    groups are broadcast to the generated months.
     """
     spark = fct_issues.sparkSession
     spine = enrich.month_spine(spark, as_of, settings.trend_months)
@@ -104,7 +103,7 @@ def monthly_trend(fct_issues: DataFrame, as_of, settings: Settings = DEFAULT_SET
               .where((month >= F.add_months(end, -settings.trend_months)) & (month <= end))
               .groupBy(month.alias("_m"))
               .agg(F.count(F.lit(1)).alias("created"), F.count("resolution_date").alias("resolved")))
-    return (counts.join(F.broadcast(spine), spine["time"] == counts["_m"], "right")
+    return (spine.join(F.broadcast(counts), spine["time"] == counts["_m"], "left")
             .select("time", F.coalesce("created", F.lit(0)).cast("bigint").alias("created"),
                     F.coalesce("resolved", F.lit(0)).cast("bigint").alias("resolved"))
             .orderBy("time"))

@@ -82,11 +82,17 @@ def issue_change_counts(changelog: DataFrame) -> DataFrame:
 
 
 def author_activity(changelog: DataFrame) -> DataFrame:
-    """Per author: distinct field names changed, distinct issues whose status they changed."""
-    return changelog.where(F.col("author_id").isNotNull()).groupBy("author_id").agg(
-        F.count_distinct("field").alias("activity_fields_changed"),
-        F.count_distinct(F.when(F.col("field") == "status", F.col("issue_row_id"))).alias("status_changes"),
-    )
+    """Per author: distinct field names changed, distinct issues whose status they changed.
+
+    Repeated changes are dropped first, which leaves one row per field and one
+    per issue with a status change, so both counts are plain ones.
+    """
+    is_status = F.col("field") == "status"
+    changes = changelog.where("author_id is not null").select(
+        "author_id", "field", F.when(is_status, F.col("issue_row_id")).alias("issue")).distinct()
+    return changes.groupBy("author_id").agg(
+        (F.count_if(~is_status) + F.coalesce(F.max(is_status.cast("int")), F.lit(0))).cast("bigint").alias("activity_fields_changed"),
+        F.count("issue").alias("status_changes"))
 
 
 WORKLOAD_GRAIN = ["user_id", "project_id", "project_key", "project_name", "status_category", "time_period"]

@@ -226,14 +226,22 @@ def optional_projects(spark: SparkSession, root: str, enabled: bool = True) -> D
     return spark.createDataFrame([], STG_PROJECTS_DDL)
 
 
-def attributed_rows(issues: DataFrame, changelog: DataFrame) -> DataFrame:
-    """Rows attributed to a person: issues by assignee and by reporter, changes by author."""
-    def role(df, name, id_col, rec_col):
-        return (df.where(F.col(id_col).isNotNull())
-                .select(F.lit(name).alias("role"), F.col(id_col).alias("user_id"), F.col(rec_col).alias("record_id")))
-    return (role(issues, "assignee", "assignee_id", "issue_id")
-            .unionByName(role(issues, "reporter", "reporter_id", "issue_id"))
-            .unionByName(role(changelog, "author", "author_id", "history_id")))
+def attributed_rows(raw: DataFrame) -> DataFrame:
+    """Rows attributed to a person: issues by assignee and by reporter, changed fields by author.
+
+    All of them lie on the current issue's own row, so issues are read once.
+    """
+    def row(role: str, user: Column, record: Column) -> Column:
+        return F.struct(F.lit(role).alias("role"), user.alias("user_id"), record.alias("record_id"))
+
+    def changes(history: Column) -> Column:
+        return F.array_repeat(row("author", history["author"]["accountId"], history["id"]), F.greatest(F.size(history["items"]), F.lit(1)))
+
+    people = F.array(row("assignee", F.col("fields.assignee.accountId"), F.col("id")),
+                     row("reporter", F.col("fields.reporter.accountId"), F.col("id")))
+    authors = F.coalesce(F.flatten(F.transform("changelog.histories", changes)), F.array())
+    rows = current_issues(raw).select(F.explode(F.concat(people, authors)).alias("_r")).select("_r.*")
+    return rows.where("user_id is not null")
 
 
 def comments_of(current: DataFrame) -> DataFrame:

@@ -56,8 +56,7 @@ def tracked_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def attributed_rows(spark: SparkSession, root: str) -> DataFrame:
-    raw = landed.read_issues(spark, root)
-    return staging.attributed_rows(staging.stg_issues(raw), staging.stg_changelog(raw))
+    return staging.attributed_rows(landed.read_issues(spark, root))
 
 
 def changes_with_issue(spark: SparkSession, root: str) -> DataFrame:
