@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from compare import spark_rows
 from pyspark.sql import functions as F
 
@@ -33,3 +34,16 @@ def test_issue_stream_with_restarts_equals_current_issues(spark, data_dir, tmp_p
     want_kids = (staging.current_issues(issues).select("id", F.size("changelog.histories").alias("n"))
                  .where(F.col("n") > 0))
     assert sorted(spark_rows(kids)) == sorted(spark_rows(want_kids))
+
+
+@pytest.mark.parametrize("name, key", [("users", "account_id"), ("projects", "id")])
+def test_listing_streams_with_restarts_keep_the_latest_listing(spark, data_dir, tmp_path, name, key):
+    rows = landed.read_landed(spark, os.path.join(data_dir, "odd"), f"tracker_{name}")
+    wh, middle = Warehouse(spark, str(tmp_path / "wh")), F.lit("2024-11-15").cast("timestamp")
+    # Later listings arrive first.
+    for part, chosen in enumerate([F.col("loaded_at") >= middle, F.col("loaded_at") < middle]):
+        rows.where(chosen).coalesce(1).write.parquet(str(tmp_path / "landing" / str(part)))
+        upsert.stream_upsert(spark, str(tmp_path / "landing"), f"tracker_{name}", wh, str(tmp_path / "checkpoint"))
+    want = rows.groupBy(key).agg(F.max("loaded_at").alias("loaded_at"))
+    got = wh.read(name).select(key, "loaded_at")
+    assert sorted(spark_rows(got), key=repr) == sorted(spark_rows(want), key=repr)

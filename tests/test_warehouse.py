@@ -64,7 +64,7 @@ def test_failed_load_keeps_previous_tables(spark, root, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     jobs.extract_load(wh, users=landed.read_users(spark, root))
     before = wh.manifest()
-    # The users are written before the issues fail: a text that is no number stops the load.
+    # The users are written before reading the issues fails.
     broken = landed.read_issues(spark, root).withColumn("id", F.raise_error(F.lit("lost connection")).cast("string"))
     with pytest.raises(Exception, match="lost connection"):
         jobs.extract_load(wh, broken, landed.read_users(spark, root).limit(1))
