@@ -57,6 +57,12 @@ def test_types_at_any_depth(spark):
     assert found == {("__".join("a" * 11), "bigint"), ("x", "bigint"), ("x__y", "bigint"), ("n__z", "boolean")}
 
 
+def test_a_field_that_is_a_number_or_a_deep_object(spark):
+    rows = _records(spark, {"x": 5}, {"x": {"y": {"z": "a"}}}, 7)
+    found = {tuple(r) for r in records.infer_types(records.leaf_values(rows, ["pos"])).collect()}
+    assert found == {("x", "bigint"), ("x__y__z", "string")}
+
+
 def test_new_fields_and_empty_records_stay(spark):
     found = records.flatten_all(_records(spark, {"id": "1"}, {"id": "2", "style": "next"}, {}), ["pos"])
     assert found.columns == ["pos", "id", "style"]

@@ -123,10 +123,10 @@ class Warehouse:
         self._staged[name] = Table(before.columns, before.paths | {-1 - len(before.paths): path})
         return self._open(self._staged[name])
 
-    def stash(self, df: DataFrame) -> DataFrame:
-        """Write rows that one step reads several times; they never become a table."""
+    def stash(self, df: DataFrame, by: str | None = None) -> DataFrame:
+        """Write rows that one step reads several times, in folders by a column if given; they never become a table."""
         path = self._folder(f"_stash/{uuid.uuid4().hex[:12]}")
-        df.write.parquet(path)
+        df.write.parquet(path, partitionBy=by)
         return self.spark.read.schema(_ddl(df)).parquet(path)
 
     def _slice(self, key: str) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tracksight.functions import columns as C
 from tracksight.operators import enrich, history, marts, merge, quality, raw, reports, rollups, staging
-from tracksight.plans import jobs
+from tracksight.plans import jobs, page_load
 from tracksight.plans.warehouse import Warehouse
 from tracksight.session import new_run_dir, shared_dir
 from tracksight.settings import DEFAULT_AS_OF
@@ -506,6 +506,13 @@ def unwrap_pages(spark: SparkSession, root: str) -> DataFrame:
     return pages.unwrap_pages(fetched)
 
 
+def load_all_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Load every fetched page with all fields its records carry; list the columns of the resulting tables."""
+    wh = _warehouse(spark)
+    page_load.load_pages(wh, landed.read_pages(spark, root))
+    return page_load.column_report(wh, list(page_load.ENDPOINT_KEYS))
+
+
 def scan_issues(spark: SparkSession, root: str) -> DataFrame:
     return pages.scan_issues(landed.read_pages(spark, root))
 
