@@ -51,6 +51,13 @@ def test_base_spans_match_patterns():
         ("card", "4111 1111-1111 1111"), ("phone", "+1 (017) 555-7713")]
 
 
+def test_numbers_of_any_length():
+    """Parts of an address may have more zeros than Python turns into a number."""
+    long = "0" * 5000
+    assert personal_data.base_spans(f"1.2.3.{long}7") == [(0, 1, 5007)] and personal_data.base_spans(f"1.2.3.{long}700") == []
+    assert personal_data.added_spans(f"from address {long}999.1.1.1:80", []) == []
+
+
 def test_field_adds_other_spellings_and_leaves_clean_text_alone():
     """The addresses and numbers are made up for the test."""
     found = lambda text: [(personal_data.KINDS[k], text[a:b]) for a, k, b in personal_data.added_spans(text, personal_data.base_spans(text))]

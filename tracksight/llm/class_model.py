@@ -196,7 +196,7 @@ def score(docs: DataFrame, model: ClassModel, scratch: Scratch) -> DataFrame:
 
     seen = per_row(one, "struct<n_tokens long, n_known long, base_score double, score double, words array<binary>, kinds array<int>>",
                    text_bytes())
-    kept = F.struct(*(docs[c] for c in docs.columns if c != "text"))
+    kept = F.struct("*").dropFields("text")
     parts = scratch.save(docs.select(F.monotonically_increasing_id().alias("key"), kept.alias("row"), seen.alias("seen"))).df
     rare = parts.select("key", F.explode(F.arrays_zip("seen.words", "seen.kinds")).alias("x")).select(
         "key", F.col("x.words").alias("word"), F.col("x.kinds").alias("kind"))

@@ -43,6 +43,11 @@ def valid_card(digits: str) -> bool:
     return 14 <= len(digits) <= 19 and (sum(map(int, odd)) + sum(sum(divmod(2 * int(d), 10)) for d in even)) % 10 == 0
 
 
+def valid_ip(parts: str) -> bool:
+    """No part above 255; leading zeros don't count, however many."""
+    return all(len(x.lstrip("0")) < 4 and int(x[-3:]) < 256 for x in parts.split("."))
+
+
 def emails(text: str) -> list[tuple[int, int]]:
     """Leftmost addresses, found from their @ so that long words without one cost nothing."""
     found, free, at = [], 0, text.find("@")
@@ -65,7 +70,7 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     """``start, kind number, end`` of the exact patterns; those that fail their check are dropped."""
     out = [(a, 0, b) for a, b in emails(text)] if "@" in text else []
     if TRIGGER.search(text):
-        out += [(m.start(), 1, m.end()) for m in IP.finditer(text) if all(len(x.lstrip("0")) < 4 and int(x) < 256 for x in m[0].split("."))]
+        out += [(m.start(), 1, m.end()) for m in IP.finditer(text) if valid_ip(m[0])]
         out += [(m.start(), 2, m.end()) for m in CARD.finditer(text) if len(m[0]) > 13 and valid_card(NOT_DIGIT.sub("", m[0]))]
         if "+" in text:
             out += [(m.start(), 3, m.end()) for m in PHONE.finditer(text) if 10 <= len(NOT_DIGIT.sub("", m[0])) <= 15]
@@ -187,7 +192,7 @@ def _plausible(kind: str, found: str) -> bool:
     if kind == "email":
         return " at " in found and " dot " in found
     if kind == "ip":
-        return bool(m := IP.match(found)) and all(int(x) < 256 for x in m[0].split("."))
+        return bool(m := IP.match(found)) and valid_ip(m[0])
     return valid_card(digits) if kind == "card" else 9 <= len(digits) <= 15 and not found.replace(" ", "").isdigit()
 
 
