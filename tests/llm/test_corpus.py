@@ -95,6 +95,41 @@ def test_class_model_counts_exactly_and_beats_single_words(docs, no_docs, scratc
     assert tuple(nothing) == (0, 0.0)
 
 
+def test_best_class_is_that_of_the_likeliest_text():
+    rng = np.random.default_rng(4)
+    counts = rng.integers(1, 40, (30, 30)).astype(float)
+    np.fill_diagonal(counts, 0)
+    classes = np.arange(30) % 5
+
+    def table(classes):
+        out = np.zeros((5, 5))
+        np.add.at(out, (classes[:, None], classes[None, :]), counts)
+        return out
+
+    after, before = (np.stack([m[:, classes == c].sum(1) for c in range(5)], 1) for m in (counts, counts.T))
+    found = class_model.best_classes(table(classes), classes, after, before)
+    xlogx = lambda x: (x * np.log(np.maximum(x, 1))).sum()
+    for word in range(30):
+        fit = []
+        for c in range(5):
+            t = table(np.where(np.arange(30) == word, c, classes))
+            fit.append(xlogx(t) - xlogx(t.sum(0)) - xlogx(t.sum(1)))
+        assert fit[found[word]] >= sorted(fit)[-2]
+
+
+def test_rare_words_get_the_class_of_their_contexts(spark, scratch, monkeypatch):
+    """Invented words of two kinds take turns; their endings say nothing about the kind."""
+    monkeypatch.setattr(class_model, "HEAD", 10)
+    rng = np.random.default_rng(1)
+    kinds = [[f"{kind}{i}end" for i in range(40)] for kind in "xy"]
+    texts = [" ".join(kinds[i % 2][rng.integers(40)] for i in range(60)) for _ in range(100)]
+    model = class_model.fit(spark.createDataFrame([(t,) for t in texts], "text string"), scratch, n_classes=3, word_sweeps=4)
+    own = {bytes(r.word): r["class"] for r in model.counts.collect()} | dict(zip(model.words, model.word_class.tolist()))
+    assert None not in own.values() and len(own) == 81
+    common = [Counter(own[w.encode()] for w in words).most_common(1)[0] for words in kinds]
+    assert common[0][0] != common[1][0] and min(n for _, n in common) >= 38
+
+
 def test_mixture_meets_targets(spark, scratch, no_docs):
     rows = [(i, "text", "big" if i % 10 else None) for i in range(20_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")

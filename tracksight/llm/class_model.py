@@ -1,17 +1,18 @@
 """Scoring texts by a class-based bigram model (Brown et al.), with classes from the exchange algorithm.
 
 The probability of a word is that of its class after the previous word's class,
-times that of the word within its class.  Frequent words are assigned to classes
-one by one, rarer ones as bundles that share an ending, so every word has a
-class.  In each sweep Spark counts how often every item stands before and after
-each class, and half of the items move to the class that makes the training
-text likeliest.
-
-Word counts cover the whole training text and never pass through the driver:
-the ``HEAD`` most frequent words are known to every task, and the others are
-joined with their counts.  As the head holds all hot words, that join has no hot
-keys.  A word that training never saw takes the share kept for new words of its
-class; all such words count as one.
+times that of the word within its class.  A small clustering gives the start: the
+most frequent words move one by one, the others as bundles that share an ending.
+Then every training word moves by itself.  In each sweep Spark counts how often
+every word stands before and after each class, and tasks move it to the class
+that makes the training text likeliest.
+
+Word counts and classes cover the whole training text and never pass through the
+driver: the ``HEAD`` most frequent words are known to every task, and the others
+are joined with their counts and classes.  As the head holds all hot words, those
+joins have no hot keys.  A word that training never saw has the class of its
+ending's bundle and takes the share kept for new words of that class; all such
+words count as one.
 
 Tokens are lower-cased words (A-Z only) and one end for each text, which is also
 what the first word follows.  A null text is an empty one: an end.
@@ -20,11 +21,14 @@ what the first word follows.  A null text is an empty one: an end.
 from __future__ import annotations
 
 from collections import Counter
+from itertools import islice
 from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracksight.llm.columns import partial_rows, per_row, text_bytes
@@ -36,14 +40,17 @@ BUNDLES = 512
 ITEMS = SINGLE + BUNDLES
 END = b""
 FLUSH = 500_000
+HELD_PAIRS = 4_000_000
+MOVED_AT_ONCE = 256
 
 
 class ClassModel(NamedTuple):
-    """``counts`` has every training word; arrays run over the head's words, the items or the classes."""
+    """``counts`` has every training word, with its class if it is not in the head; arrays run over the head's words, the bundles or the classes."""
     counts: DataFrame
     words: list[bytes]
     frequency: np.ndarray
-    item_class: np.ndarray
+    word_class: np.ndarray
+    bundle_class: np.ndarray
     move: np.ndarray
     class_tokens: np.ndarray
     new_words: np.ndarray
@@ -132,8 +139,161 @@ def exchange(after: np.ndarray, before: np.ndarray, classes: np.ndarray, movable
     return out
 
 
-def fit(texts: DataFrame, scratch: Scratch, n_classes: int = 48, sweeps: int = 8) -> ClassModel:
-    """Learn classes and probabilities from column ``text``."""
+class Places(dict):
+    """Words by their place in ``ids``: the head's words have their rank as id, others a negative hash."""
+
+    def __init__(self, words: list[bytes]):
+        super().__init__(zip(words, range(len(words))))
+        self.ids = list(range(len(words)))
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = place = len(self.ids)
+        self.ids.append((xxhash.xxh64_intdigest(word, 42) | 1 << 63) - (1 << 64))
+        return place
+
+
+def tail_id() -> Column:
+    """The id that ``Places`` gives to column ``word`` outside the head."""
+    return F.xxhash64("word").bitwiseOR(F.lit(-2**63))
+
+
+def _neighbours(texts: DataFrame, words: list[bytes]) -> DataFrame:
+    """``word, other, follows, n``: how often ``other`` stands after (or before) each word, in parts."""
+
+    def pairs(rows):
+        places, parts, held = Places(words), [], 0
+
+        def counted():
+            ids = np.array(places.ids, np.int64)
+            codes, n = np.unique(np.concatenate(parts or [np.zeros(0, np.int64)]), return_counts=True)
+            a, b = ids[codes >> 32], ids[codes & 0xFFFFFFFF]
+            yield {"word": a, "other": b, "follows": np.ones(len(a), bool), "n": n}
+            yield {"word": b, "other": a, "follows": np.zeros(len(a), bool), "n": n}
+
+        for text, in rows:
+            own = np.array([places[w] for w in [END, *tokens(text)]])
+            parts.append(own[:-1] << 32 | own[1:])
+            held += len(own)
+            if held > HELD_PAIRS:
+                yield from counted()
+                places, parts, held = Places(words), [], 0
+        yield from counted()
+
+    return partial_rows(texts, pairs, "word long, other long, follows boolean, n long")
+
+
+def _beside_by_word(neighbours: DataFrame, head: np.ndarray, tail: DataFrame, n_classes: int) -> DataFrame:
+    """``word, class, parts``: every word, its class, and its counts after and before each class as packed numbers.
+
+    ``head`` has the classes of the head's words, ``tail(id, class)`` those of the others.
+    """
+    slots = 2 * n_classes
+
+    def add(batches):
+        held, size = [], 0
+
+        def summed():
+            word, slot, n = (np.concatenate(x) for x in zip(*held))
+            ids, place = np.unique(word, return_inverse=True)
+            codes, at = np.unique(place * slots + slot, return_inverse=True)
+            packed = np.bincount(at, n).astype("<i8") * slots + codes % slots
+            edges = np.searchsorted(codes, np.arange(len(ids) + 1) * slots).astype(np.int32) * 8
+            parts = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(edges), pa.py_buffer(packed)])
+            return pa.RecordBatch.from_arrays([pa.array(ids), parts], names=["word", "part"])
+
+        for b in batches:
+            word, other, follows, n = (c.to_numpy(zero_copy_only=False) for c in b.columns)
+            beside = np.where(other >= 0, head[np.maximum(other, 0)], -1 - other)
+            held.append((word, beside + np.where(follows, 0, n_classes), n))
+            size += len(word)
+            if size > HELD_PAIRS:
+                yield summed()
+                held, size = [], 0
+        if size:
+            yield summed()
+
+    rare = neighbours.where("other < 0").join(tail, F.col("other") == F.col("id")).select(
+        "word", (-1 - F.col("class")).cast("long").alias("other"), "follows", "n")
+    parts = neighbours.where("other >= 0").unionByName(rare).mapInArrow(add, "word long, part binary")
+    return (parts.groupBy("word").agg(F.collect_list("part").alias("parts"))
+            .join(tail, F.col("word") == F.col("id"), "left").select("word", "class", "parts"))
+
+
+def _unpacked(rows, head: np.ndarray, n_classes: int):
+    """Ids, classes and counts after and before each class, for some words at a time."""
+    rows, slots = iter(rows), 2 * n_classes
+    while some := list(islice(rows, MOVED_AT_ONCE)):
+        packed = [np.frombuffer(b"".join(parts), "<i8") for _, _, parts in some]
+        place, found = np.repeat(np.arange(len(some)), [len(p) for p in packed]), np.concatenate(packed)
+        beside = np.bincount(place * slots + found % slots, found // slots, len(some) * slots).reshape(len(some), slots)
+        yield ([word for word, _, _ in some], np.array([head[word] if word >= 0 else own for word, own, _ in some]),
+               beside[:, :n_classes], beside[:, n_classes:])
+
+
+def best_classes(table: np.ndarray, own: np.ndarray, after: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """The class that makes the text likeliest for each word, all others standing still.
+
+    ``table`` counts classes (rows) before classes (columns), with each word in its ``own`` class.
+    """
+    gain, each = np.zeros(after.shape), np.arange(len(own))
+    for counts, beside, others in ((table, after, before), (table.T, before, after)):
+        total, sums = beside.sum(1), np.tile(counts.sum(1), (len(own), 1))
+        sums[each, own] -= total
+        gain -= _xlogx(sums + total[:, None]) - _xlogx(sums)
+        word, other = np.nonzero(beside)
+        n, without = beside[word, other], counts.T[other]
+        inside = other == own[word]
+        without[inside] -= others[word[inside]]
+        without[np.arange(len(word)), own[word]] -= n
+        np.maximum(without, 0, out=without)
+        steps = np.vstack([_xlogx(without + n[:, None]) - _xlogx(without), np.zeros(len(table))])
+        edges = np.searchsorted(word, each)
+        gain += np.where((total > 0)[:, None], np.add.reduceat(steps, edges), 0)
+    return gain.argmax(1)
+
+
+def _class_table(beside: DataFrame, head: np.ndarray, n_classes: int) -> np.ndarray:
+    """How often each class stands before each other one."""
+
+    def add(rows):
+        table = np.zeros((n_classes, n_classes))
+        for _, own, after, _ in _unpacked(rows, head, n_classes):
+            np.add.at(table, own, after)
+        yield {"n": [table.ravel()]}
+
+    return sum((np.array(r["n"]) for r in partial_rows(beside, add, "n array<double>").toLocalIterator()),
+               np.zeros(n_classes ** 2)).reshape(n_classes, n_classes)
+
+
+def exchange_all(neighbours: DataFrame, head: np.ndarray, tail: DataFrame, n_classes: int, sweeps: int,
+                 scratch: Scratch) -> tuple[np.ndarray, DataFrame, np.ndarray]:
+    """Classes of the head's words and of the others after ``sweeps`` in which half of all words move, and the table of classes."""
+    for sweep in range(sweeps + 1):
+        beside = scratch.save(_beside_by_word(neighbours, head, tail, n_classes))
+        table = _class_table(beside.df, head, n_classes)
+        if sweep == sweeps:
+            scratch.drop(beside)
+            return head, tail, table
+
+        def move(rows, head=head, table=table, turn=sweep % 2):
+            for words, own, after, before in _unpacked(rows, head, n_classes):
+                moves = np.array(words) % 2 == turn
+                own[moves] = best_classes(table, own[moves], after[moves], before[moves])
+                yield {"id": words, "class": own}
+
+        moved = scratch.save(partial_rows(beside.df, move, "id long, class int")).df
+        scratch.drop(beside)
+        found = moved.where("id >= 0").toArrow()
+        head = head.copy()
+        head[found["id"].to_numpy()] = found["class"].to_numpy()
+        tail = moved.where("id < 0")
+
+
+def fit(texts: DataFrame, scratch: Scratch, n_classes: int = 48, sweeps: int = 8, word_sweeps: int = 2) -> ClassModel:
+    """Learn classes and probabilities from column ``text``.
+
+    ``sweeps`` are those of the small clustering, ``word_sweeps`` those over all words, each of which moves half of them.
+    """
     texts = texts.select(text_bytes().alias("text"))
     counts = scratch.save(partial_rows(texts, _count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))).df
     total, types, once, twice = counts.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
@@ -146,20 +306,27 @@ def fit(texts: DataFrame, scratch: Scratch, n_classes: int = 48, sweeps: int = 8
     for sweep in range(sweeps if words else 0):
         after, before = _beside_classes(contexts, classes, n_classes)
         classes = exchange(after, before, classes, (np.arange(ITEMS) // 3 + sweep) % 2 == 0)
-    after = _beside_classes(contexts, classes, n_classes)[0] if words else np.zeros((ITEMS, n_classes))
-    table = np.zeros((n_classes, n_classes))
-    np.add.at(table, classes, after)
 
-    by_bundle = counts.groupBy((F.crc32(F.expr("right(word, 3)")) % BUNDLES).cast("int").alias("bundle")).count().collect()
-    per_item = np.zeros(ITEMS)
-    for r in by_bundle:
-        per_item[SINGLE + r["bundle"]] = r["count"]
-    for i, word in enumerate(words[:SINGLE]):
-        per_item[bundle(word)] -= 1
-        per_item[i] = 1
-    in_class, kinds = table.sum(0), np.bincount(classes, per_item, n_classes)
+    bundles = classes[SINGLE:]
+    head = np.array([classes[i if i < SINGLE else bundle(w)] for i, w in enumerate(words)], np.int64)
+    table, kinds = np.zeros((n_classes, n_classes)), np.zeros(n_classes)
+    if words:
+        least, last = int(frequency[-1]), F.lit(words[-1])
+        rare = counts.where((F.col("n") < least) | (F.col("n") == least) & (F.col("word") > last))
+        ending = (F.crc32(F.expr("right(word, 3)")) % BUNDLES).cast("int")
+        start = scratch.save(rare.select(tail_id().alias("id"), F.get(F.lit(bundles.tolist()), ending).cast("int").alias("class")).dropDuplicates(["id"])).df
+        neighbours = scratch.save(_neighbours(texts, words))
+        head, tail, table = exchange_all(neighbours.df, head, start, n_classes, word_sweeps, scratch)
+        scratch.drop(neighbours)
+        counts = scratch.save(counts.withColumn("id", tail_id()).join(tail, "id", "left").select("word", "n", "class")).df
+        kinds = np.bincount(head, minlength=n_classes).astype(float)
+        for r in tail.groupBy("class").count().collect():
+            kinds[r["class"]] += r["count"]
+    else:
+        counts = counts.withColumn("class", F.lit(None).cast("int"))
+    in_class = table.sum(0)
     move = (table + n_classes * (in_class + 1) / (in_class + 1).sum()) / (table.sum(1, keepdims=True) + n_classes)
-    return ClassModel(counts, words, frequency, classes, np.log10(move), in_class, np.log10(discount * kinds + 1),
+    return ClassModel(counts, words, frequency, head, bundles, np.log10(move), in_class, np.log10(discount * kinds + 1),
                       int(total or 0), types, discount)
 
 
@@ -168,44 +335,54 @@ def score(docs: DataFrame, model: ClassModel, scratch: Scratch) -> DataFrame:
 
     Scores are log10 probabilities: ``score`` of the model, ``base_score`` of single words with one added to each count.
     """
-    words, classes, move, n = model.words, model.item_class, model.move, model.frequency
+    words, of_word, bundles, move, n = model.words, model.word_class, model.bundle_class, model.move, model.frequency
     in_class, discount, all_ = np.log10(model.class_tokens + 1), model.discount, model.tokens + model.types + 1
 
     prepared = []
 
     def prepare():
-        of_word = np.array([classes[i if i < SINGLE else bundle(w)] for i, w in enumerate(words)], np.int64)
         within = np.log10(np.maximum(n - discount, 1e-9)) - in_class[of_word]
-        return {w: i for i, w in enumerate(words)}, of_word, np.log10((n + 1) / all_), within
+        return {w: i for i, w in enumerate(words)}, np.log10((n + 1) / all_), within
 
     def one(text: bytes):
         if not prepared:
             prepared.extend(prepare())
-        index, of_word, alone, within = prepared
+        index, alone, within = prepared
         own = tokens(text)
         at = np.array([index.get(w, -1) for w in own])
         rare = np.flatnonzero(at < 0).tolist()
         known = at[at >= 0]
-        kind = np.zeros(len(at), np.int64)
+        kind = np.zeros(len(at), "<u2")
         kind[at >= 0] = of_word[known]
-        kind[rare] = [classes[bundle(own[i])] for i in rare]
-        first = of_word[index[END]] if END in index else classes[bundle(END)]
-        moves = move[np.concatenate([[first], kind[:-1]]), kind].sum()
-        return (len(own), len(known), float(alone[known].sum()), float(moves + within[known].sum() - in_class[kind[rare]].sum()),
-                [own[i] for i in rare], kind[rare].tolist())
-
-    seen = per_row(one, "struct<n_tokens long, n_known long, base_score double, score double, words array<binary>, kinds array<int>>",
-                   text_bytes())
+        return (len(own), len(known), float(alone[known].sum()), float(within[known].sum()), kind.tobytes(),
+                [own[i] for i in rare], rare, [int(bundles[bundle(own[i]) - SINGLE]) for i in rare])
+
+    first = int(of_word[words.index(END)]) if END in words else int(bundles[bundle(END) - SINGLE])
+
+    def moves(kinds: bytes, rare: list[dict] | None) -> float:
+        kind = np.frombuffer(kinds, "<u2").copy()
+        for x in rare or ():
+            kind[x["place"]] = x["kind"]
+        return float(move[np.concatenate([[first], kind[:-1]]).astype(int), kind].sum())
+
+    seen = per_row(one, "struct<n_tokens long, n_known long, base_score double, score double, kinds binary, words array<binary>, "
+                   "places array<int>, new_kinds array<int>>", text_bytes())
     kept = F.struct("*").dropFields("text")
     parts = scratch.save(docs.select(F.monotonically_increasing_id().alias("key"), kept.alias("row"), seen.alias("seen"))).df
-    rare = parts.select("key", F.explode(F.arrays_zip("seen.words", "seen.kinds")).alias("x")).select(
-        "key", F.col("x.words").alias("word"), F.col("x.kinds").alias("kind"))
-    new = F.lit([float(x) for x in model.new_words])
-    found = rare.join(model.counts.where(F.col("n") <= int(n.min(initial=2**62))), "word", "left").groupBy("key").agg(
+    rare = parts.select("key", F.explode(F.arrays_zip("seen.words", "seen.places", "seen.new_kinds")).alias("x")).select(
+        "key", F.col("x.words").alias("word"), F.col("x.places").alias("place"), F.col("x.new_kinds").alias("new_kind"))
+    listed = lambda values: F.lit([float(x) for x in values])
+    joined = rare.join(model.counts.where(F.col("n") <= int(n.min(initial=2**62))), "word", "left").withColumn(
+        "kind", F.coalesce("class", "new_kind"))
+    found = joined.groupBy("key").agg(
         F.count("n").alias("n_known"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 1) / float(all_))).alias("base_score"),
-        F.sum(F.coalesce(F.log10(F.col("n") - discount), F.get(new, F.col("kind")))).alias("score"))
+        F.sum(F.coalesce(F.log10(F.col("n") - discount), F.get(listed(model.new_words), F.col("kind")))
+              - F.get(listed(in_class), F.col("kind"))).alias("score"),
+        F.collect_list(F.struct("place", "kind")).alias("rare"))
 
     def whole(name: str):
-        return (F.col(f"seen.{name}") + F.coalesce(found[name], F.lit(0))).alias(name)
+        return F.col(f"seen.{name}") + F.coalesce(found[name], F.lit(0))
 
-    return parts.join(found, "key", "left").select("row", "seen.n_tokens", whole("n_known"), whole("base_score"), whole("score"))
+    return parts.join(found, "key", "left").select(
+        "row", "seen.n_tokens", whole("n_known").alias("n_known"), whole("base_score").alias("base_score"),
+        (whole("score") + per_row(moves, "double", F.col("seen.kinds"), F.col("rare"))).alias("score"))
