@@ -77,7 +77,16 @@ def test_masking_replaces_spans(spark):
 def test_lexicon_finds_stems_and_misspellings():
     lexicon = toxicity.Lexicon(["grobian$", "schurk"], frozenset({"grobiam"}))
     weights = {w: lexicon.weight(w) for w in ("grobian", "grobiann", "gobian", "grobiam", "xrobian", "schurken", "schurx", "")}
-    assert weights == {"grobian": 1, "grobiann": 0.5, "gobian": 0.5, "grobiam": 0, "xrobian": 0, "schurken": 1, "schurx": 0, "": 0}
+    assert weights == {"grobian": 1, "grobiann": 0.5, "gobian": 0.5, "grobiam": 0, "xrobian": 0.5, "schurken": 1, "schurx": 0.5, "": 0}
+
+
+def test_terms_are_found_in_every_place():
+    """Errors at the start and in stems, short words, and text without spaces; the insults are harmless stand-ins."""
+    weights = toxicity.Weights(toxicity.Lexicon(["grobian$", "schurk", "oaf$", "笨蛋"]))
+    found = {w: weights[w.encode()] for w in ("robian", "xgrobian", "shurken", "oaf", "oar", "你是笨蛋。" + "好" * 30, "好" * 40)}
+    assert found == {"robian": 0.5, "xgrobian": 0.5, "shurken": 0.5, "oaf": 1, "oar": 0, "你是笨蛋。" + "好" * 30: 1, "好" * 40: 0}
+    counted = {t for part in toxicity._term_counts([("oaf 你是笨蛋".encode(), 1)]) for t in part["term"]}
+    assert {"oaf$", "笨蛋"} <= counted
 
 
 def test_toxicity_learns_terms_and_discounts_quotations(spark, scratch, docs):
@@ -91,6 +100,13 @@ def test_toxicity_learns_terms_and_discounts_quotations(spark, scratch, docs):
     assert score[0] > score[2] > score[3] and score[1] > score[3]
 
 
+def test_toxicity_learns_short_words(spark, scratch, docs):
+    """The insult is a harmless stand-in."""
+    clean = [r.text for r in docs.where("doc_id < 40").collect()]
+    rows = [(i, t + (" oaf" if i % 4 == 0 else ""), int(i % 4 == 0)) for i, t in enumerate(clean * 3)]
+    assert toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, toxic int"), scratch).lexicon.terms == ["oaf$"]
+
+
 def test_toxicity_without_labels(spark, scratch, no_docs, docs):
     model = toxicity.fit(no_docs.withColumn("toxic", F.lit(1)), scratch)
     assert docs.select(model.score().alias("s")).where("s between 0 and 1").count() == docs.count()

@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,11 @@ CACHED_WORDS = 400_000
 CONTEXT = 8
 END = "$"
 STEMS = range(4, 9)
+LONG = 60
+WINDOW = 24
+LETTERS = re.compile(r"[^\s!-/:-@\[-`{-~\u2010-\u205e\u3000-\u303f\uff00-\uff0f\uff1a-\uff20]+")
+# Thai, Lao, Burmese, Khmer, kana and Chinese characters.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 QUOTES = (b'"', "“".encode(), "”".encode(), "«".encode(), "»".encode())
 REPORTING = {b"said", b"says", b"wrote", b"called", b"quoted", b"quote", b"reported", b"word"}
@@ -39,32 +45,51 @@ def plain(word: bytes) -> str:
     return EDGES.sub("", word.decode("utf-8", "replace").lower())
 
 
+def places(word: bytes) -> list[tuple[str, bool]]:
+    """Where terms may begin, and whether they may end anywhere: at the word, in scripts without spaces and long runs at each letter."""
+    text = plain(word)
+    if len(word) < LONG and not UNSPACED.search(text):
+        return [(text, False)]
+    out = []
+    for run in LETTERS.findall(text):
+        if len(run.encode()) < LONG and not UNSPACED.search(run):
+            out.append((run, False))
+        else:
+            out += [(run[i:i + WINDOW], True) for i in range(len(run))]
+    return out
+
+
 class Lexicon:
-    """Terms in a trie; those that end in ``$`` are whole words and are also found misspelled.
+    """Terms in a trie, whole words if they end in ``$``, else stems; both are also found misspelled.
 
-    The first letter must be right; words of 5 letters may have one error, of 8 letters two.
-    ``known`` are ordinary words that only look like misspelled terms.
+    Terms of 5 letters may have one error, of 8 letters two.
+    ``known`` are ordinary words, and beginnings of such, that only look like misspelled terms.
     """
 
     def __init__(self, terms: list[str], known: frozenset[str] = frozenset()):
         self.terms, self.known = terms, known
         self.children: list[dict[str, int]] = [{}]
-        self.stem, self.word, self.errors = [False], [False], [0]
+        self.stem, self.word, self.errors = [-1], [-1], [0]
         for term in terms:
             word, node = term.removesuffix(END), 0
-            allowed = (len(word) >= 5) + (len(word) >= 8) if term.endswith(END) else 0
+            allowed = (len(word) >= 5) + (len(word) >= 8)
+            self.errors[0] = max(self.errors[0], allowed)
             for c in word:
                 if c not in self.children[node]:
                     self.children[node][c] = len(self.children)
                     self.children.append({})
-                    self.stem.append(False), self.word.append(False), self.errors.append(0)
+                    self.stem.append(-1), self.word.append(-1), self.errors.append(0)
                 node = self.children[node][c]
                 self.errors[node] = max(self.errors[node], allowed)
-            (self.word if term.endswith(END) else self.stem)[node] = True
+            (self.word if term.endswith(END) else self.stem)[node] = allowed
         self.steps: dict[tuple, tuple] = {}
+        self.start = self._step((), "")
 
     def _step(self, state: tuple, c: str) -> tuple:
-        """All trie nodes reached with their fewest errors: by the letter, a wrong, an added and a missing one."""
+        """All trie nodes reached with their fewest errors: by the letter, a wrong, an added and a missing one.
+
+        Without a letter, those reached before the first one.
+        """
         found: dict[int, int] = {}
 
         def reach(node, errors):
@@ -73,29 +98,36 @@ class Lexicon:
                 for child in self.children[node].values():
                     reach(child, errors + 1) if errors + 1 <= self.errors[child] else None
 
+        if not c:
+            reach(0, 0)
         for node, errors in state:
             if c in self.children[node]:
                 reach(self.children[node][c], errors)
-            if node:
-                reach(node, errors + 1) if errors + 1 <= self.errors[node] else None
-                for child in self.children[node].values():
-                    reach(child, errors + 1) if errors + 1 <= self.errors[child] else None
+            reach(node, errors + 1) if errors + 1 <= self.errors[node] else None
+            for child in self.children[node].values():
+                reach(child, errors + 1) if errors + 1 <= self.errors[child] else None
         return tuple(sorted(found.items()))
 
-    def weight(self, word: str) -> float:
-        """1 for a term, half for a misspelled one, 0 for other words."""
-        state: tuple = ((0, 0),)
-        for c in word:
+    def matches(self, word: str, within: bool = False) -> Iterator[tuple[str, bool]]:
+        """Beginnings of the word that are a term, and whether they are misspelled; ``within`` a longer text whole words end anywhere."""
+        state = self.start
+        for i, c in enumerate(word, 1):
             after = self.steps.get((state, c))
             if after is None:
-                after = self.steps[state, c] = self._step(state, c)
+                after = self._step(state, c)
+                if len(self.steps) < CACHED_WORDS:
+                    self.steps[state, c] = after
             if not after:
-                return 0.0
-            if any(self.stem[node] and not errors for node, errors in after):
-                return 1.0
+                return
+            found = [errors for node, errors in after
+                     if errors <= max(self.stem[node], self.word[node] if within or i == len(word) else -1)]
+            if found:
+                yield word[:i], min(found) > 0
             state = after
-        errors = min((e for node, e in state if self.word[node]), default=None)
-        return 0.0 if errors is None or errors and word in self.known else 0.5 if errors else 1.0
+
+    def weight(self, word: str, within: bool = False) -> float:
+        """1 for a term, half for a misspelled one, 0 for other words."""
+        return max((0.5 if wrong else 1.0 for found, wrong in self.matches(word, within) if not wrong or found not in self.known), default=0.0)
 
 
 class Weights(dict):
@@ -105,7 +137,7 @@ class Weights(dict):
         self.lexicon = lexicon
 
     def __missing__(self, word: bytes) -> float:
-        found = self.lexicon.weight(plain(word)) if len(word) < 60 else 0.0
+        found = max((self.lexicon.weight(x, within) for x, within in places(word)), default=0.0)
         if len(self) < CACHED_WORDS:
             self[word] = found
         return found
@@ -151,8 +183,9 @@ def _term_counts(rows):
         return {"term": list(counts), "clean": both[0], "toxic": both[1]}
 
     for text, label in rows:
-        words = {plain(w) for w in set(text.split()) if len(w) < 60}
-        for term in {w + END for w in words if len(w) >= 4} | {w[:n] for w in words for n in STEMS if len(w) >= n}:
+        found = {x for w in set(text.split()) for x in places(w)}
+        terms = {w + END for w, within in found if w and not within}
+        for term in terms | {w[:n] for w, within in found for n in (range(2, 9) if within else STEMS) if len(w) >= n}:
             counts[term][label] += 1
         if len(counts) > FLUSH:
             yield flush()
@@ -177,6 +210,7 @@ def fit(labelled: DataFrame, scratch: Scratch, rows: int = 8000, certainty: floa
 
     About ``rows`` labelled documents are used, chosen by a hash of their id.  A term is taken if its
     documents' labels are ``exp(certainty)`` times likelier under its own rate than under the common one.
+    Words under 4 letters are judged by the documents that no longer term marks.
     """
     known = labelled.where("toxic in (0, 1)")
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(max(known.count(), 1))) < rows
@@ -184,17 +218,32 @@ def fit(labelled: DataFrame, scratch: Scratch, rows: int = 8000, certainty: floa
     n, toxic = sample.agg(F.count("*"), F.sum("toxic")).first()
     if not n or not toxic or toxic == n:
         return Model(Lexicon([]), math.log(((toxic or 0) + 1) / (n - (toxic or 0) + 1)) if n else -3.0, 1.0)
-    counts = partial_rows(sample, _term_counts, "term string, clean long, toxic long").groupBy("term").agg(
-        F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     share, all_ = toxic / n, F.col("toxic") + F.col("clean")
     gain = F.col("toxic") * F.log(F.col("toxic") / all_ / share) + F.when(F.col("clean") > 0, F.col("clean") * F.log(
         F.col("clean") / all_ / (1 - share))).otherwise(0)
-    terms = counts.where((F.col("toxic") > 0.8 * all_) & (gain > certainty)).orderBy(F.desc("toxic"), "term").limit(MAX_TERMS).collect()
-    lexicon = Lexicon(choose_terms([(r["term"], r["toxic"]) for r in terms]))
+    short = F.col("term").endswith(END) & (F.length("term") < 5)
+
+    def marking(docs: DataFrame, wanted: Column) -> list[tuple[str, int]]:
+        counts = partial_rows(docs, _term_counts, "term string, clean long, toxic long").where(wanted).groupBy("term").agg(
+            F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+        terms = counts.where((F.col("toxic") > 0.8 * all_) & (gain > certainty)).orderBy(F.desc("toxic"), "term").limit(MAX_TERMS)
+        return [(r["term"], r["toxic"]) for r in terms.collect()]
+
+    longer = Lexicon(choose_terms(marking(sample, ~short)))
+    held = []
+
+    def no_match(text: bytes) -> bool:
+        if not held:
+            held.append(Weights(longer))
+        return not evidence(text, held[0])
+
+    unmarked = sample.where(per_row(no_match, "boolean", F.col("text")))
+    lexicon = Lexicon(sorted({*longer.terms, *(term for term, _ in marking(unmarked, short))}))
 
     def look_alikes(rows):
         weights = Weights(lexicon)
-        yield {"word": sorted({plain(w) for text, in rows for w in set(text.split()) if 0 < weights[w] < 1})}
+        yield {"word": sorted({x for text, in rows for w in set(text.split()) if 0 < weights[w] < 1
+                              for place in places(w) for x, wrong in lexicon.matches(*place) if wrong})}
 
     ordinary = partial_rows(sample.where("toxic = 0").select("text"), look_alikes, "word string").distinct().collect()
     lexicon = Lexicon(lexicon.terms, frozenset(r["word"] for r in ordinary))
