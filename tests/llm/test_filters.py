@@ -67,6 +67,16 @@ def test_field_adds_other_spellings_and_leaves_clean_text_alone():
         assert found(clean) == []
 
 
+def test_field_adds_digit_groups_and_any_way_to_spell_an_address():
+    """The addresses and numbers are made up for the test."""
+    found = lambda text: [(personal_data.KINDS[k], text[a:b]) for a, k, b in personal_data.added_spans(text, [])]
+    for number in ("0171 555 0123", "020 7946 0018"):
+        assert found(f"please call me on {number} today") == [("phone", number)]
+    for address in ("otto AT mail DOT example DOT org", "otto [at] example [dot] org", "otto (at) example (dot) org"):
+        assert found(f"write to {address} please") == [("email", address)]
+    assert found("the rows 110 220 330 440 are empty") == []
+
+
 def test_masking_replaces_spans(spark):
     """The address is made up for the test."""
     rows = spark.createDataFrame([(1, "to ann@example.com now", 22), (2, None, 0), (3, "", 0)], "doc_id long, text string, n_chars long")

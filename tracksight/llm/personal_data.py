@@ -33,7 +33,8 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]+")
-TRIGGER = re.compile(r"[0-9@]| dot ")
+TRIGGER = re.compile(r"[0-9@]|[\s\[({<](?:[dD][oO][tT])[\s\])}>]")
+SPELLED = [re.compile(rf"(?i)[\s\[({{<]{word}[\s\])}}>]") for word in ("at", "dot")]
 WORD = re.compile(r"[^ \t-\r]+")
 REACH = 3
 
@@ -89,15 +90,18 @@ def labelled_sentences() -> list[list[tuple[str, str]]]:
     before = {"phone": ("call me on", "phone:", "tel."), "card": ("card number", "paid with"), "ip": ("host", "from address")}
     plain = ("on 2024-03-01 we sold 1200 pieces", "version 2.10.3 came out in 2021", "it costs 19.99 or 25 at most",
              "order 8837211 has 12 parts", "see pages 10-25 of part 3", "we met at noon , dot your i", "look at 14 of 2000 rows",
-             "token = 9f8a7c6e5d4b3a2f1e0d9c8b7a6f5e4d", "number 1234567890123456 is not valid", "it scored 3 - 2 at home")
+             "token = 9f8a7c6e5d4b3a2f1e0d9c8b7a6f5e4d", "number 1234567890123456 is not valid", "it scored 3 - 2 at home",
+             "rows 100 200 300 400 are full", "we counted 12 345 678 900 stars", "the years 1998 2004 2010 were warm")
     out = [[(w, "other") for w in line.split()] for line in plain * 3]
     for kind, forms in numbers.items():
         for lead, form in product(before[kind], forms):
             words = form.split()
             out.append([(w, "other") for w in lead.split()] + [(w, ("first-" if not i else "next-") + kind) for i, w in enumerate(words)]
                        + [("today", "other")])
-    for person, host in product(people, hosts):
-        spelled = [person, "at", *" dot ".join(host.split()).split()]
+    signs = (("AT", "DOT"), ("[at]", "[dot]"), ("(at)", "(dot)"))
+    pairs = list(product(people, hosts))
+    for (person, host), (at, dot) in [*zip(pairs, [("at", "dot")] * len(pairs)), *zip(pairs, signs * len(people))]:
+        spelled = [person, at, *f" {dot} ".join(host.split()).split()]
         out.append([("write", "other"), ("to", "other")] + [(w, ("next-" if i else "first-") + "email") for i, w in enumerate(spelled)]
                    + [("please", "other")])
     return out
@@ -111,7 +115,8 @@ def shape(word: str) -> str:
 def features(words: list[str], i: int) -> list[str]:
     """Shape of the word and of its neighbours, cue words beside it, and how many digits it has."""
     at = lambda k: words[k] if 0 <= k < len(words) else "^"
-    cue = lambda w: w.lower() if w.lower() in ("at", "dot", "phone:", "tel.", "card", "number", "call", "host") else "-"
+    bare = lambda w: w.lower().strip("[](){}<>")
+    cue = lambda w: bare(w) if bare(w) in ("at", "dot", "phone:", "tel.", "card", "number", "call", "host") else "-"
     digits = sum(c.isdigit() for c in words[i])
     return [f"own {shape(words[i])}", f"left {shape(at(i - 1))}", f"right {shape(at(i + 1))}", f"cue {cue(at(i))}",
             f"cue left {cue(at(i - 1))}", f"cue right {cue(at(i + 1))}", f"digits {min(digits, 20)}", f"ends {words[i][:1].isdigit()}"]
@@ -190,10 +195,10 @@ def trained() -> Field:
 def _plausible(kind: str, found: str) -> bool:
     digits = NOT_DIGIT.sub("", found)
     if kind == "email":
-        return " at " in found and " dot " in found
+        return all(sign.search(found) for sign in SPELLED)
     if kind == "ip":
         return bool(m := IP.match(found)) and valid_ip(m[0])
-    return valid_card(digits) if kind == "card" else 9 <= len(digits) <= 15 and not found.replace(" ", "").isdigit()
+    return valid_card(digits) if kind == "card" else 9 <= len(digits) <= 15
 
 
 def added_spans(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
