@@ -165,6 +165,18 @@ def test_packing_round_trip(docs, no_docs, scratch, odd_docs):
     assert packing.pack(no_docs, RANKS, scratch).count() == 0
 
 
+def test_added_tokens_have_their_own_ids():
+    tokenizer = Tokenizer.from_file(RANKS.replace(".tiktoken", ".json"))
+    for text in ("a <|endoftext|> b", "<|endoftext|><|endoftext|>\n\n x", "end  <|endoftext|>", "<|endoftext"):
+        assert packing.encoding(RANKS).encode(text, allowed_special="all") == tokenizer.encode(text, add_special_tokens=False).ids
+    assert packing.encoding(RANKS).encode("a <|endoftext|> b", allowed_special="all")[2] == 50256
+
+
+def test_packed_texts_keep_added_tokens(spark, scratch):
+    rows = spark.createDataFrame([(1, "a <|endoftext|> b")], "doc_id long, text string")
+    assert np.frombuffer(packing.pack(rows, RANKS, scratch).first().tokens, "<u4").tolist() == [64, 220, 50256, 275, 0]
+
+
 def test_search_matches_brute_force(spark, scratch, monkeypatch):
     monkeypatch.setattr(vector_search, "CANDIDATES", 40)
     rng = np.random.default_rng(2)

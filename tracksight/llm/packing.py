@@ -13,6 +13,8 @@ text is an empty one; every document ends in ``end_token`` and so has a token.
 
 from __future__ import annotations
 
+import json
+import os
 from base64 import b64decode
 from bisect import bisect_left, insort
 from functools import lru_cache, reduce
@@ -35,10 +37,13 @@ PIECE = "struct<offset long, doc_id long, piece int, start long, length long, to
 
 @lru_cache(1)
 def encoding(path: str) -> tiktoken.Encoding:
-    """The byte-level tokenizer of a file of ranks; strings of special tokens are ordinary text to it."""
+    """The byte-level tokenizer of a file of ranks, with the added tokens of the JSON file beside it."""
     with open(path, "rb") as lines:
         ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    ranks = {token: rank for token, rank in ranks.items() if rank not in added.values()}
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def best_fit(sizes: list[int], length: int) -> list[list[int]]:
@@ -87,7 +92,7 @@ def pack(docs: DataFrame, ranks: str, scratch: Scratch, length: int = 2048, end_
          full: float = 0.995) -> DataFrame:
     """``sequence_id, offset, doc_id, piece, start, length, tokens``, one row a piece.
 
-    ``ranks`` is the path of the tokenizer's ranks, which every executor can open.
+    ``ranks`` is the path of the tokenizer's ranks, which every executor can open, as well as the JSON file beside it.
     ``tokens`` are little-endian unsigned 32-bit ids, ``start`` the piece's place in its document and
     ``offset`` that in its sequence.  Sequences filled to ``full`` take no part in later rounds.
     """
@@ -95,9 +100,9 @@ def pack(docs: DataFrame, ranks: str, scratch: Scratch, length: int = 2048, end_
 
     def first(rows):
         items, held = [], 0
-        encode = encoding(ranks).encode_ordinary
+        encode = encoding(ranks).encode
         for doc_id, text in rows:
-            ids = np.array([*encode(text or ""), end_token], "<u4")
+            ids = np.array([*encode(text or "", allowed_special="all"), end_token], "<u4")
             items += _cut(doc_id, ids, length)
             held += len(ids)
             if held > BUFFER_TOKENS:
