@@ -137,3 +137,12 @@ def test_urls(spark, scratch):
     assert by_id[4][2:] == ("bad.net/ok/", "allow") and by_id[5][2:] == (None, "allow")
     assert by_id[6] == by_id[7] == ("", "", None, "allow")
     assert by_id[8] == ("notbad.net", "", None, "allow")
+
+
+def test_relative_links_are_resolved(spark, scratch):
+    link = '<link rel="canonical" href="{}">'
+    targets = {"/de/x": "block", "//example.com/de/x": "block", "../de/./x": "block", "x": "allow", "#top": "allow", "mailto:a": "allow", "": "allow"}
+    pages = [(i, f"https://example.com/en{i}/p", link.format(t)) for i, t in enumerate(targets)]
+    found = url_filters.judge(spark.createDataFrame(pages, "page_id long, url string, html string"),
+                              [url_filters.Rule("block", "example.com", "/de/")], scratch).collect()
+    assert {r.page_id: r.verdict for r in found} == dict(enumerate(targets.values()))

@@ -41,6 +41,24 @@ def path(url: str) -> Column:
     return F.coalesce(F.regexp_extract(url, ADDRESS, 2), F.lit(""))
 
 
+def resolved(target: Column) -> Column:
+    """The address that a link on the page of columns ``host`` and ``path`` leads to, as ``//host/path?query``; null if none."""
+    link = F.regexp_replace(F.regexp_replace(target, "&amp;", "&"), "(?s)#.*$", "")
+    here = F.concat(F.lit("//"), "host")
+    folder = F.concat(F.lit("/"), F.regexp_replace(F.regexp_replace("path", "(?s)[^/]*$", ""), "^/", ""))
+    whole = (F.when(link == "", None)
+             .when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), F.regexp_replace(link, "^[^:]*:", ""))
+             .when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), None)
+             .when(link.startswith("//"), link)
+             .when(link.startswith("/"), F.concat(here, link))
+             .when(link.startswith("?"), F.concat(here, "path", link))
+             .otherwise(F.concat(here, folder, link)))
+    parts = F.split(F.regexp_replace(F.regexp_extract(whole, r"(?s)^//[^/?]*([^?]*)", 1), r"/(\.\.?)$", "/$1/"), "/")
+    kept = F.aggregate(parts, F.lit([]).cast("array<string>"), lambda done, part: F.when(part == ".", done).when(
+        part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).otherwise(F.array_append(done, part)))
+    return F.concat(F.regexp_extract(whole, r"(?s)^//[^/?]*", 0), F.array_join(kept, "/"), F.regexp_extract(whole, r"(?s)\?.*$", 0))
+
+
 def matching_rule(rules: list[Rule]) -> Column:
     """The longest rule that fits columns ``host`` and ``path``, as ``rule`` and ``verdict``; null if none does."""
     found = F.lit(None).cast("struct<rule string, verdict string>")
@@ -53,10 +71,11 @@ def matching_rule(rules: list[Rule]) -> Column:
 def aliases(pages: DataFrame) -> DataFrame:
     """``a, b``: addresses (host and path) that lead to the same page."""
     plain = F.concat(F.regexp_replace("host", r"^(www|m)\.", ""), F.regexp_replace("path", r"(/|/index)?(\.html?)?$", ""))
-    own = pages.select(F.concat("host", "path").alias("a"), plain.alias("plain"), "html").where("a != ''")
+    own = pages.select("host", "path", F.concat("host", "path").alias("a"), plain.alias("plain"), "html").where("a != ''")
     by_address = own.select("a", F.col("plain").alias("b"))
-    linked = own.where("html is not null").select("a", F.explode(F.array(*(F.regexp_extract("html", p, 1) for p in (CANONICAL, REDIRECT)))).alias("target"))
-    by_link = linked.where("target like '%://%'").select("a", F.concat(host("target"), path("target")).alias("b"))
+    linked = own.where("html is not null").select("a", "host", "path", F.explode(F.array(*(F.regexp_extract("html", p, 1) for p in (CANONICAL, REDIRECT)))).alias("target"))
+    targets = linked.select("a", F.concat(F.lit("x:"), resolved(F.col("target"))).alias("target")).where("target is not null")
+    by_link = targets.select("a", F.concat(host("target"), path("target")).alias("b"))
     return by_address.unionByName(by_link).where("a != b").distinct()
 
 
