@@ -146,3 +146,12 @@ def test_relative_links_are_resolved(spark, scratch):
     found = url_filters.judge(spark.createDataFrame(pages, "page_id long, url string, html string"),
                               [url_filters.Rule("block", "example.com", "/de/")], scratch).collect()
     assert {r.page_id: r.verdict for r in found} == dict(enumerate(targets.values()))
+
+
+def test_pages_told_apart_by_query_have_links_of_their_own(spark, scratch):
+    link = '<link rel="canonical" href="https://{}/x">'
+    pages = [(1, "https://fine.org/view?id=1", link.format("bad.net")), (2, "https://fine.org/view?id=2", None),
+             (3, "https://fine.org/view?id=3", link.format("good.net")), (4, "http://www.fine.org/view?id=1#top", None)]
+    rules = [url_filters.Rule("block", "bad.net"), url_filters.Rule("allow", "good.net")]
+    found = url_filters.judge(spark.createDataFrame(pages, "page_id long, url string, html string"), rules, scratch).collect()
+    assert {r.page_id: r.verdict for r in found} == {1: "block", 2: "allow", 3: "allow", 4: "block"}

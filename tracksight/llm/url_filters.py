@@ -2,10 +2,11 @@
 
 Rules block or allow a host with its subdomains, under a path; the longest rule
 that fits decides.  For the other URLs, pages that are one and the same are
-joined: by redirects and canonical links in their HTML, and by the address they
-have without scheme, mobile or www host, file ending, query and fragment.  Such
-a group is allowed if a rule allows any of its addresses, else blocked if a
-rule blocks one, else allowed.
+joined by redirects and canonical links in their HTML; pages whose queries differ
+are different ones.  Rules see no queries, and what they say of an address holds
+for all that equal it without scheme, mobile or www host, file ending, query and
+fragment.  A group is allowed if a rule allows any of its addresses, else
+blocked if a rule blocks one, else allowed.
 
 Everything is DataFrame operations.  A null URL, or one without ``://``, has an
 empty host and path, fits no rule and has no aliases.
@@ -41,6 +42,10 @@ def path(url: str) -> Column:
     return F.coalesce(F.regexp_extract(url, ADDRESS, 2), F.lit(""))
 
 
+def query(url: str) -> Column:
+    return F.coalesce(F.regexp_extract(url, ADDRESS + r"(\?[^#]*)?", 3), F.lit(""))
+
+
 def resolved(target: Column) -> Column:
     """The address that a link on the page of columns ``host`` and ``path`` leads to, as ``//host/path?query``; null if none."""
     link = F.regexp_replace(F.regexp_replace(target, "&amp;", "&"), "(?s)#.*$", "")
@@ -68,26 +73,33 @@ def matching_rule(rules: list[Rule]) -> Column:
     return found
 
 
-def aliases(pages: DataFrame) -> DataFrame:
-    """``a, b``: addresses (host and path) that lead to the same page."""
-    plain = F.concat(F.regexp_replace("host", r"^(www|m)\.", ""), F.regexp_replace("path", r"(/|/index)?(\.html?)?$", ""))
-    own = pages.select("host", "path", F.concat("host", "path").alias("a"), plain.alias("plain"), "html").where("a != ''")
-    by_address = own.select("a", F.col("plain").alias("b"))
-    linked = own.where("html is not null").select("a", "host", "path", F.explode(F.array(*(F.regexp_extract("html", p, 1) for p in (CANONICAL, REDIRECT)))).alias("target"))
-    targets = linked.select("a", F.concat(F.lit("x:"), resolved(F.col("target"))).alias("target")).where("target is not null")
-    by_link = targets.select("a", F.concat(host("target"), path("target")).alias("b"))
-    return by_address.unionByName(by_link).where("a != b").distinct()
+def plain() -> Column:
+    """The address of columns ``host`` and ``path`` without mobile or www host and file ending."""
+    return F.concat(F.regexp_replace("host", r"^(www|m)\.", ""), F.regexp_replace("path", r"(/|/index)?(\.html?)?$", ""))
+
+
+def links(pages: DataFrame) -> DataFrame:
+    """``a, b, host, path``: pages (plain address and query) that lead to each other, and the address of ``b``."""
+    linked = pages.where("html is not null and node != ''").select("node", "host", "path", F.explode(
+        F.array(*(F.regexp_extract("html", p, 1) for p in (CANONICAL, REDIRECT)))).alias("target"))
+    targets = linked.select(F.col("node").alias("a"), F.concat(F.lit("x:"), resolved(F.col("target"))).alias("target")).where("target is not null")
+    return targets.select("a", host("target").alias("host"), path("target").alias("path"), query("target").alias("query")).select(
+        "a", F.concat(plain(), "query").alias("b"), "host", "path")
 
 
 def judge(pages: DataFrame, rules: list[Rule], scratch: Scratch) -> DataFrame:
     """``page_id, host, path, rule, verdict`` of every page."""
-    judged = pages.select("page_id", host("url").alias("host"), path("url").alias("path"), "html")
-    groups = connected_components(aliases(judged), scratch)
-    parts = groups.select("node", "component", F.substring_index("node", "/", 1).alias("host"),
-                          F.regexp_extract("node", "(?s)^[^/]*(.*)$", 1).alias("path"))
-    decided = parts.withColumn("verdict", matching_rule(rules)["verdict"]).groupBy("component").agg(
-        F.min("verdict").alias("inherited")).where("inherited is not null")
+    judged = (pages.select("page_id", host("url").alias("host"), path("url").alias("path"), query("url").alias("query"), "html")
+              .withColumn("plain", plain()).withColumn("node", F.concat("plain", "query")))
+    linked = scratch.save(links(judged)).df
+    addresses = judged.select("plain", "host", "path").unionByName(linked.select(plain().alias("plain"), "host", "path")).where("plain != ''")
+    own_plain = addresses.select("plain", F.substring_index("plain", "/", 1).alias("host"), F.regexp_extract("plain", "(?s)^[^/]*(.*)$", 1).alias("path"))
+    by_address = addresses.unionByName(own_plain).withColumn("verdict", matching_rule(rules)["verdict"]).groupBy("plain").agg(
+        F.min("verdict").alias("same")).where("same is not null")
+    groups = connected_components(linked.where("a != b").select("a", "b").distinct(), scratch)
+    decided = groups.withColumn("plain", F.substring_index("node", "?", 1)).join(by_address, "plain").groupBy("component").agg(
+        F.min("same").alias("inherited"))
     inherited = groups.join(decided, "component").select("node", "inherited")
-    own = judged.select("page_id", "host", "path", matching_rule(rules).alias("found"), F.concat("host", "path").alias("address"))
-    return own.join(inherited, F.col("address") == F.col("node"), "left").select(
-        "page_id", "host", "path", "found.rule", F.coalesce("found.verdict", "inherited", F.lit("allow")).alias("verdict"))
+    own = judged.select("page_id", "host", "path", "plain", "node", matching_rule(rules).alias("found"))
+    return own.join(inherited, "node", "left").join(by_address, "plain", "left").select(
+        "page_id", "host", "path", "found.rule", F.coalesce("found.verdict", "inherited", "same", F.lit("allow")).alias("verdict"))
