@@ -141,6 +141,13 @@ def test_mixture_meets_targets(spark, scratch, no_docs):
     assert again[0] == again[1]
 
 
+def test_rare_sources_meet_large_targets(spark, scratch):
+    rows = [(i, "text", "small" if i < 2 else "big") for i in range(20_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix(docs, scratch, targets={"small": 0.5, "big": 0.5}).where("row.source = 'small'").count()
+    assert abs(mixed - 10_000) < 500
+
+
 def test_poisson_steps():
     steps = mixing.poisson_steps(2.5)
     assert [round(x, 9) for x in steps[:3]] == [round(math.exp(-2.5) * x, 9) for x in (1, 3.5, 6.625)]

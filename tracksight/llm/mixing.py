@@ -5,7 +5,8 @@ its share of the characters at hand.  A document appears as often as a Poisson
 variable with that mean says, so a source's expected size meets its target,
 while the numbers for single documents are independent.  The variable comes
 from inverting the Poisson distribution at a uniform number that is a hash of
-seed, id and text: a rerun gives the same copies.  The copies are then dealt
+seed, id and text: a rerun gives the same copies.  Rates above ``MAX_RATE`` are
+drawn as the sum of several such variables.  The copies are then dealt
 out and sorted by another hash, which shuffles the whole mixture.
 
 Repeated rows get the same number of copies each.  Null sources form a source
@@ -16,7 +17,7 @@ has, so that sources of empty texts are mixed as well.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracksight.llm.columns import per_row
@@ -51,19 +52,29 @@ def rates(docs: DataFrame, scratch: Scratch, targets: dict[str, float] | None =
     weighted = scratch.save(sizes.withColumn("weight", weight)).df
     chars, weights = weighted.agg(F.sum("chars"), F.sum("weight")).first()
     rate = F.col("weight") / F.col("chars") * (epochs * chars / weights) if weights else F.lit(0.0)
-    return weighted.select("source", "chars", F.least(rate, F.lit(MAX_RATE)).alias("rate"))
+    return weighted.select("source", "chars", rate.alias("rate"))
 
 
 def mix(docs: DataFrame, scratch: Scratch, targets: dict[str, float] | None = None, temperature: float = 0.7,
         epochs: float = 1.0, seed: int = 7) -> DataFrame:
     """The mixture in random order: ``row``, every row of ``docs`` as often as drawn, and its ``copy`` from 1."""
     own = rates(docs, scratch, targets, temperature, epochs).where("rate > 0")
-    steps = own.select(F.col("source").alias("name"), per_row(poisson_steps, "array<double>", F.col("rate")).alias("steps"))
+    draws = F.greatest(F.ceil(F.col("rate") / MAX_RATE).cast("int"), F.lit(1))
+    steps = own.select(F.col("source").alias("name"), draws.alias("draws"),
+                       per_row(poisson_steps, "array<double>", F.col("rate") / draws).alias("steps"))
     if own.count() <= MAX_BROADCAST_SOURCES:
         steps = F.broadcast(steps)
     drawn = docs.select(F.struct("*").alias("row")).join(steps, F.col("row.source").eqNullSafe(F.col("name")))
-    uniform = (F.xxhash64(F.lit(seed), "row.doc_id", "row.text").bitwiseAND(F.lit(2**53 - 1)) + 0.5) / float(2**53)
-    copies = F.size(F.filter("steps", lambda step: step <= F.col("uniform")))
+
+    def number(*hashed: Column | str) -> Column:
+        return (F.xxhash64(*hashed).bitwiseAND(F.lit(2**53 - 1)) + 0.5) / float(2**53)
+
+    def drawn_at(at: Column) -> Column:
+        return F.size(F.filter("steps", lambda step: step <= at))
+
+    uniform = number(F.lit(seed), "row.doc_id", "row.text")
+    more = F.aggregate(F.sequence(F.lit(2), "draws"), F.lit(0), lambda n, k: n + drawn_at(number("uniform", k)))
+    copies = drawn_at(F.col("uniform")) + F.when(F.col("draws") > 1, more).otherwise(0)
     order = F.xxhash64(F.lit(seed + 1), "uniform", "copy")
     return (drawn.withColumn("uniform", uniform).withColumn("copies", copies).where("copies > 0")
             .select("row", "uniform", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
