@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracksight.llm import class_model, mixing, packing, personal_data, quality_rules, repeats, simhash, toxicity, url_filters, vector_search
+from tracksight.llm import chat_format, class_model, mixing, packing, periodic_runs, personal_data, quality_rules, ranked_search, repeats, simhash, toxicity, url_filters, vector_search
 from tracksight.session import Scratch
 
 LIBRARY = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
@@ -99,3 +99,32 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.fit(docs.join(labels, "doc_id"), Scratch(spark, "toxicity"))
     scored = docs.select("doc_id", held_out.alias("held_out"), model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def documents_without_runs(docs: DataFrame) -> DataFrame:
+    """What each document repeats in place: number of runs, the one with most repetitions, and checksums of all runs and of the words left."""
+    found = docs.select("doc_id", periodic_runs.collapse().alias("found"))
+    # A quotient of whole numbers below 2**26 differs from every other such quotient as a double, too.
+    most = F.array_max(F.transform("found.runs", lambda r: F.struct(
+        (r["length"] / r["period"]).alias("repeats"), (-r["start"]).alias("start"), (-r["period"]).alias("period"), r["length"].alias("length"))))
+    lines = F.transform("found.runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("found.runs").cast("long").alias("n_runs"), (-F.col("most.start")).alias("start"), F.col("most.length").alias("length"),
+        (-F.col("most.period")).alias("period"), F.expr("1000 * most.length div -most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("found.kept", 256).alias("collapsed_sha256"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that fit each benchmark passage best."""
+    return ranked_search.search(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def formatted_conversations(records: DataFrame) -> DataFrame:
+    """Chat records written in the template, then read back: counts and checksums of their turns and of what the loss covers."""
+    chats = records.select("conv_id", chat_format.canonical_turns().alias("found")).select("conv_id", chat_format.formatted("found.turns").alias("chat"))
+    read = chats.select("conv_id", "chat", chat_format.read_back().alias("back"))
+    turns = F.transform("back.turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    learned = F.array_join("back.learned", "")
+    return read.select("conv_id", F.size("back.turns").cast("long").alias("n_turns"), F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
+                       F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"),
+                       F.length("chat.text").cast("long").alias("formatted_chars"))
