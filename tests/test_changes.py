@@ -1,4 +1,4 @@
-"""Results worked out by hand on small made-up inputs: performance, reopenings, records, interrupted jobs."""
+"""Results worked out by hand on small made-up inputs: performance, reopenings, records."""
 
 import datetime as dt
 import json
@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tracksight.operators import marts, merge, reports
-from tracksight.plans.warehouse import Warehouse
 from tracksight.sources import records
 
 AS_OF = dt.datetime(2025, 1, 1)
@@ -73,15 +72,3 @@ def test_newer_version_in_the_same_load_replaces_children(spark):
     row = lambda updated: spark.createDataFrame([("1", updated, "t", "run")], "id string, fields__updated string, loaded_at string, load_id string")
     assert merge.replaced_keys(row("a"), row("b"), "id").collect() == [("1",)]
     assert merge.replaced_keys(row("a"), row("a"), "id").collect() == []
-
-
-def test_publish_after_one_was_cut_off(spark, tmp_path):
-    wh = Warehouse(spark, str(tmp_path))
-    wh.write("t", spark.range(1))
-    wh.publish()
-    (tmp_path / "_manifest/seq=1/attempt=lost/_temporary/0").mkdir(parents=True)
-    again = Warehouse(spark, str(tmp_path))
-    assert again.read("t").count() == 1
-    again.write("t", spark.range(2).withColumn("x", F.lit(1)))
-    again.publish()
-    assert Warehouse(spark, str(tmp_path)).read("t").count() == 2

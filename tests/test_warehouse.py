@@ -1,6 +1,7 @@
 """Warehouse jobs: flat raw tables give the same marts as nested input; merges are idempotent."""
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,11 @@ from tracksight.settings import DEFAULT_AS_OF
 from tracksight.sources import landed
 
 
+def _files(wh):
+    """Every data file of the tables with its time of writing."""
+    return {str(f): f.stat().st_mtime_ns for f in Path(wh.root, "tables").rglob("*.parquet")}
+
+
 def _same(a, b):
     assert a.columns == b.columns
     ka = sorted(spark_rows(a), key=repr)
@@ -63,31 +69,31 @@ def test_loading_in_batches_equals_one_load(spark, root, tmp_path):
 def test_failed_load_keeps_previous_tables(spark, root, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     jobs.extract_load(wh, users=landed.read_users(spark, root))
-    before = wh.manifest()
+    before = _files(wh)
     # The users are written before reading the issues fails.
     broken = landed.read_issues(spark, root).withColumn("id", F.raise_error(F.lit("lost connection")).cast("string"))
     with pytest.raises(Exception, match="lost connection"):
         jobs.extract_load(wh, broken, landed.read_users(spark, root).limit(1))
-    assert wh.manifest() == before
+    assert _files(wh) == before
     jobs.extract_load(wh, landed.read_issues(spark, root))
     assert wh.read("issues").count() == Q.stg_issues(spark, root).count()
 
 
 def test_a_failed_mart_keeps_all_marts(spark, root, loaded, monkeypatch):
-    before = loaded.manifest()
+    before = _files(loaded)
     broken = lambda *args, **kwargs: spark.range(1).select(F.raise_error(F.lit("no space")).alias("x"))
     monkeypatch.setattr(jobs.marts, "fct_transitions", broken)
     with pytest.raises(Exception, match="no space"):
         jobs.transform_marts(loaded, DEFAULT_AS_OF)
-    assert loaded.manifest() == before
+    assert _files(loaded) == before
 
 
-def test_incremental_refresh_equals_a_full_build_and_rewrites_only_touched_slices(spark, root, tmp_path):
+def test_incremental_refresh_equals_a_full_build_and_rewrites_only_touched_parts(spark, root, tmp_path):
     issues = landed.read_issues(spark, root)
     is_new = F.col("loaded_at") >= F.lit("2024-12-27").cast("timestamp")
-    wh = Warehouse(spark, str(tmp_path), slices=64)
+    wh = Warehouse(spark, str(tmp_path), parts=64)
     jobs.incremental_refresh(wh, issues.where(~is_new), DEFAULT_AS_OF)
-    before = wh.manifest()["fct_transitions"].paths
+    before = _files(wh)
     got = {r["issue_id"]: tuple(r)[1:] for r in jobs.incremental_refresh(wh, issues.where(is_new), DEFAULT_AS_OF).collect()}
 
     old, now = {r["id"] for r in issues.where(~is_new).select("id").collect()}, Q.staging.current_issues(issues)
@@ -98,9 +104,51 @@ def test_incremental_refresh_equals_a_full_build_and_rewrites_only_touched_slice
             for r in now.where(is_new).select("id").collect()}
     assert got == want
     _same(wh.read("fct_transitions"), Q._fct_transitions(spark, root))
-    after = wh.manifest()["fct_transitions"].paths
-    touched = wh.slices_of(issues.where(is_new), "id")
-    assert {s for s in after if after[s] != before.get(s)} <= touched and len(touched) < 64
+    touched = {f"_part={p}" for p in wh.parts_of(issues.where(is_new), "id")}
+    unchanged = {f for f, time in _files(wh).items() if before.get(f) == time and "/fct_transitions/" in f}
+    assert {Path(f).parent.name for f in before if "/fct_transitions/" in f} - touched == {Path(f).parent.name for f in unchanged} != set()
     assert jobs.incremental_refresh(wh, issues.where(is_new), DEFAULT_AS_OF).count() == 0
-    assert wh.remove_superseded() > 0
+    assert wh.remove_steps() > 0
     _same(wh.read("fct_transitions"), Q._fct_transitions(spark, root))
+
+
+def test_a_publish_that_was_cut_off_is_finished_by_the_next_job(spark, tmp_path, monkeypatch):
+    rows = spark.range(40).selectExpr("id", "id % 3 as x")
+    wh = Warehouse(spark, str(tmp_path), parts=4)
+    wh.write_parts("roots", rows, "id", {0, 1, 2, 3})
+    wh.write_parts("children", rows, "id", {0, 1, 2, 3})
+    wh.write("whole", rows)
+    wh.append("log", spark.range(1))
+    wh.publish()
+    part = wh.parts_of(rows.where("id = 7"), "id")
+    wh.write_parts("roots", wh.read("roots", part, "id").withColumn("new", F.lit(1)), "id", part)
+    wh.write_parts("children", rows.limit(0), "id", part)
+    wh.write("whole", rows.limit(5))
+    wh.append("log", spark.range(2))
+
+    def cut_off(self, change):
+        if change.name != "roots":
+            raise OSError("machine lost")
+        overwrite(self, change)
+
+    overwrite = Warehouse._overwrite
+    monkeypatch.setattr(Warehouse, "_overwrite", cut_off)
+    with pytest.raises(OSError):
+        wh.publish()
+    monkeypatch.undo()
+    for _ in range(2):
+        again = Warehouse(spark, str(tmp_path), parts=4)
+        gone = {r["id"] for r in again.read("roots").where("new = 1").collect()}
+        assert 7 in gone and again.read("roots").count() == 40
+        assert {r["id"] for r in again.read("children").collect()} == set(range(40)) - gone
+        assert (again.read("whole").count(), again.read("log").count()) == (5, 3)
+
+
+def test_whole_tables_can_become_ones_in_parts_and_back(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path), parts=4)
+    rows = spark.range(20)
+    for write in [lambda: wh.write("t", rows), lambda: wh.write_parts("t", rows.where("id = 1"), "id", wh.parts_of(rows.where("id = 1"), "id")),
+                  lambda: wh.write("t", wh.read("t"))]:
+        write()
+        wh.publish()
+    assert 1 <= wh.read("t").count() < 20 and wh.read("t").columns == ["id"] and not wh.is_in_parts("t")

@@ -55,6 +55,11 @@ def hours_between(start, end) -> Column:
     return micros.cast("double") / F.lit(3600e6)
 
 
+def utc_wall_clock(instant) -> Column:
+    """A timestamp as UTC wall clock, whatever the session's time zone."""
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(instant).cast("timestamp_ntz"))
+
+
 def as_of_literal(as_of) -> Column:
     """The evaluation instant as a ``timestamp_ntz`` literal."""
     return F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

@@ -6,15 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracksight.functions import columns as C
-from tracksight.functions.time import as_of_literal, parse_instant
+from tracksight.functions.time import as_of_literal, parse_instant, utc_wall_clock
 from tracksight.operators.staging import current_issues
 
 
-def _utc(instant: str) -> Column:
-    """A timestamp as UTC wall clock, whatever the session's time zone."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col(instant).cast("timestamp_ntz"))
-
-
 def versions(listings: DataFrame, key: str, attributes: list[str]) -> DataFrame:
     """One row per version of each key: a version starts whenever any attribute differs from the listing before.
 
@@ -29,8 +24,8 @@ def versions(listings: DataFrame, key: str, attributes: list[str]) -> DataFrame:
     starts = seen.where(F.col("_first") | ~values.eqNullSafe(F.col("_before")))
     following = F.lead("loaded_at").over(in_time)
     return (starts.withColumn("version", F.row_number().over(in_time)).withColumn("_until", following)
-            .select(key, "version", *attributes, _utc("loaded_at").alias("valid_from_dttm"),
-                    _utc("_until").alias("valid_to_dttm"), F.col("_until").isNull().alias("is_current")))
+            .select(key, "version", *attributes, utc_wall_clock("loaded_at").alias("valid_from_dttm"),
+                    utc_wall_clock("_until").alias("valid_to_dttm"), F.col("_until").isNull().alias("is_current")))
 
 
 def user_versions(users: DataFrame) -> DataFrame:
@@ -50,6 +45,26 @@ def dimension_history(users: DataFrame, projects: DataFrame) -> DataFrame:
             .unionByName(projects.select(F.lit("project").alias("entity"), F.col("id").alias("entity_id"), *period)))
 
 
+def _name_at(names: Column, at: Column) -> Column:
+    """The name valid at a time, of names in time order; before the first one began, the first."""
+    begun = F.filter(names, lambda version: version["since"] <= at)
+    return F.when(at.isNotNull(), F.coalesce(F.try_element_at(begun, F.lit(-1)), F.try_element_at(names, F.lit(1)))["name"])
+
+
+def with_names_of_their_time(facts: DataFrame, history: DataFrame, at: str, names: dict[str, tuple[str, str]]) -> DataFrame:
+    """Look up names as they were at each fact's time; ``names`` maps a new column to the entity and id column it is for.
+
+    ``history`` is a ``dimension_history``.  An id's few versions travel as one sorted list, so each lookup is an equality
+    join with one row per id, which Spark broadcasts or splits where an id is hot; facts are never compared with ranges.
+    """
+    lists = history.groupBy("entity", "entity_id").agg(
+        F.array_sort(F.collect_list(F.struct(F.col("valid_from_dttm").alias("since"), "name"))).alias("_names"))
+    for column, (entity, key) in names.items():
+        own = lists.where(F.col("entity") == entity).select(F.col("entity_id").alias("_id"), "_names")
+        facts = facts.join(own, facts[key] == own["_id"], "left").withColumn(column, _name_at(F.col("_names"), F.col(at))).drop("_id", "_names")
+    return facts
+
+
 def _status_moves() -> Column:
     """Dated status changes of an issue's own history, in time order: at, history, position, from, to."""
     def moves(history: Column) -> Column:

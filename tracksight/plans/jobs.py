@@ -1,6 +1,6 @@
 """Warehouse jobs: load landed batches into raw tables, rebuild staging and marts, monitor.
 
-Every job reads its inputs lazily, writes new table versions, and publishes
+Every job reads its inputs lazily, writes its results aside, and publishes
 them together at the end (see ``Warehouse``); a failure before publishing
 leaves the previous tables current.  Row counts come from the written files,
 so they describe exactly what was published.
@@ -49,9 +49,9 @@ def publishing(wh: Warehouse):
 
 
 class LoadedIssues(NamedTuple):
-    """What a batch changed: slices touched, their issues before and after, and the nested rows that replaced others."""
+    """What a batch changed: parts touched, their issues before and after, and the nested rows that replaced others."""
 
-    slices: set[int]
+    parts: set[int]
     before: DataFrame | None
     after: DataFrame
     winners: DataFrame
@@ -63,30 +63,30 @@ def load_issues(wh: Warehouse, batch: DataFrame) -> LoadedIssues:
     The batch's winning version per id is written once, so the root and all
     child tables come from the same row.  Roots whose stored row is replaced get
     all their child rows replaced, also when the new arrays are empty.  Only
-    slices that the batch's ids fall in are read and rewritten.
+    parts that the batch's ids fall in are read and rewritten.
     """
     newest = wh.stash(latest_per_key(batch.withColumn("_updated", parse_instant("fields.updated")), ["id"],
                                      [F.col("_updated"), F.col("loaded_at"), F.col("load_id")]).drop("_updated"))
-    slices = wh.slices_of(newest, "id")
-    before = wh.read("issues", slices, "id")
-    after = wh.write_slices("issues", merge.merge_upsert(before, raw.flat_issues(newest), ["id"], merge.issue_order()), "id", slices)
+    parts = wh.parts_of(newest, "id")
+    before = wh.read("issues", parts, "id")
+    after = wh.write_parts("issues", merge.merge_upsert(before, raw.flat_issues(newest), ["id"], merge.issue_order()), "id", parts)
     replaced = merge.replaced_keys(before, after, "id")
     winners = newest.join(replaced, "id", "left_semi")
 
     def replace(child: tuple[str, DataFrame]) -> None:
         name, rows = child
-        wh.write_slices(name, merge.replace_children(wh.read(name, slices, "_root_id"), rows, replaced), "_root_id", slices)
+        wh.write_parts(name, merge.replace_children(wh.read(name, parts, "_root_id"), rows, replaced), "_root_id", parts)
 
     children = split_child_tables(winners)
     with ThreadPoolExecutor(len(children)) as pool:
         list(pool.map(replace, children.items()))
-    return LoadedIssues(slices, before, after, winners)
+    return LoadedIssues(parts, before, after, winners)
 
 
 def load_listing(wh: Warehouse, name: str, batch: DataFrame, key: str, order: list[Column] | None = None) -> DataFrame:
     """Merge a batch of flat rows by key; the latest listing wins unless another order is given."""
-    slices = wh.slices_of(batch, key)
-    return wh.write_slices(name, merge.merge_upsert(wh.read(name, slices, key), batch, [key], order or merge.listing_order()), key, slices)
+    parts = wh.parts_of(batch, key)
+    return wh.write_parts(name, merge.merge_upsert(wh.read(name, parts, key), batch, [key], order or merge.listing_order()), key, parts)
 
 
 def extract_load(wh: Warehouse, issues: DataFrame | None = None, users: DataFrame | None = None,
@@ -171,7 +171,7 @@ def refresh(wh: Warehouse, issues: DataFrame, users: DataFrame | None, projects:
 def incremental_refresh(wh: Warehouse, landed: DataFrame, as_of) -> DataFrame:
     """Apply newly landed issue rows to the issue tables and the transition fact.
 
-    Only slices holding a landed id are rewritten, and within them only facts of
+    Only parts holding a landed id are rewritten, and within them only facts of
     issues that got a newer version change.  The load mark is published with the
     tables.  Returns the replaced issues: issue_id, action (``inserted`` or
     ``updated``), transitions_before, transitions_after.
@@ -183,17 +183,19 @@ def incremental_refresh(wh: Warehouse, landed: DataFrame, as_of) -> DataFrame:
         loaded = load_issues(wh, landed)
         changed = loaded.winners.select(F.col("id").alias("issue_id"))
         new_facts = wh.stash(marts.fct_transitions(staging.changes_with_issue_nested(loaded.winners), as_of))
-        before = wh.read("fct_transitions", loaded.slices, "issue_id")
+        before = wh.read("fct_transitions", loaded.parts, "issue_id")
         if before is None:
             before = new_facts.limit(0)
-        wh.write_slices("fct_transitions", new_facts.unionByName(before.join(changed, "issue_id", "left_anti")), "issue_id", loaded.slices)
+        wh.write_parts("fct_transitions", new_facts.unionByName(before.join(changed, "issue_id", "left_anti")), "issue_id", loaded.parts)
         wh.append("load_marks", landed.agg(F.max("loaded_at").alias("loaded_through")))
-    known = (changed.limit(0) if loaded.before is None else loaded.before.select(F.col("id").alias("issue_id"))).withColumn("known", F.lit(True))
-    return (changed.join(known, "issue_id", "left").join(per_issue(before, "n_before"), "issue_id", "left")
+        known = (changed.limit(0) if loaded.before is None else loaded.before.select(F.col("id").alias("issue_id"))).withColumn("known", F.lit(True))
+        replaced = wh.stash(
+            changed.join(known, "issue_id", "left").join(per_issue(before, "n_before"), "issue_id", "left")
             .join(per_issue(new_facts, "n_after"), "issue_id", "left")
             .select("issue_id", F.when(F.col("known"), "updated").otherwise("inserted").alias("action"),
                     F.coalesce("n_before", F.lit(0)).cast("bigint").alias("transitions_before"),
                     F.coalesce("n_after", F.lit(0)).cast("bigint").alias("transitions_after")))
+    return replaced
 
 
 def mart_inventory(wh: Warehouse) -> DataFrame:
@@ -229,7 +231,7 @@ def materialize(wh: Warehouse, database: str) -> DataFrame:
     publish_views(wh)
     with publishing(wh):
         for name in MARTS:
-            if wh.location(name) is None:
+            if wh.is_in_parts(name):
                 wh.write(name, wh.read(name))
     wh.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name in MARTS:

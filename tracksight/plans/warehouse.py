@@ -1,22 +1,20 @@
-"""A warehouse folder of Parquet tables that change together.
-
-Every write goes to a fresh folder ``<root>/tables/<name>/<version>``, so a table
-is never rewritten while it is being read.  A manifest
-(``<root>/_manifest/seq=<n>/attempt=<id>``, a few JSON rows written by Spark) names
-the folders that make up every table.  ``publish`` writes a new manifest only
-after all data writes of a step have succeeded, which switches all of the step's
-tables together; a failed step, or one cut off while publishing, leaves the
-previous tables current.  One writer at a time is assumed.
-
-A table written with a key is kept in ``slices`` by a hash of that key, each in a
-folder of its own.  Merging a batch then reads and rewrites only the slices that
-its keys fall in.  Choose enough slices for one to stay at a few gigabytes; the
-number is fixed by the first publish.
+"""A warehouse folder of ordinary Parquet tables that change together.
+
+``<root>/tables/<name>`` is a table that any Parquet reader can open.  A table written
+with a key has a partition column ``_part``, a hash of that key, so merging a batch
+reads and overwrites only the parts that its keys fall in.
+
+A step first writes its results under ``<root>/steps``.  Once all of them are there,
+``publish`` notes that step in ``<root>/_publishing``, overwrites the tables from it, and
+empties the note.  A step that fails before changes no table.  One that is cut off
+while publishing is finished by whoever opens the warehouse next: overwriting the same
+parts again changes nothing.  One job at a time is assumed.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
@@ -24,171 +22,171 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MANIFEST_DDL = "slices int, name string, columns string, slice int, path string"
-SLICE = "_slice"
+PART = "_part"
 
 
-class Table(NamedTuple):
-    """Columns of a table and its folders: by slice, or under -1, -2, ... if it is not kept in slices."""
+class Change(NamedTuple):
+    """What a step has written for one table: all of it, or the content of some parts, of which ``empty`` have no rows."""
 
+    name: str
+    path: str
     columns: str
-    paths: dict[int, str]
+    in_parts: bool
+    empty: list[str]
+
 
-    @property
-    def is_sliced(self) -> bool:
-        return all(s >= 0 for s in self.paths)
+CHANGE_DDL = "name string, path string, columns string, in_parts boolean, empty array<string>"
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str, slices: int = 16):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.slices = slices
-        self.version = uuid.uuid4().hex[:12]
-        self._staged: dict[str, Table] = {}
-        self._current: dict[str, Table] | None = None
-        self._seq = -1
-        self._written: set[str] = set()
-
-    # -- manifest ---------------------------------------------------------
-    def manifest(self) -> dict[str, Table]:
-        """Current tables by name (one row per folder), read once per instance."""
-        if self._current is None:
-            self._current = {}
-            try:
-                entries = self.spark.read.schema(MANIFEST_DDL + ", seq bigint, attempt string").json(f"{self.root}/_manifest")
-            except AnalysisException:
-                return {}
-            top = entries.agg(F.max(F.struct("seq", "attempt"))).first()[0]
-            if top is not None:
-                self._seq = top["seq"]
-                for r in entries.where((F.col("seq") == top["seq"]) & (F.col("attempt") == top["attempt"])).collect():
-                    self.slices = r["slices"]
-                    table = self._current.setdefault(r["name"], Table(r["columns"], {}))
-                    if r["path"] is not None:
-                        table.paths[r["slice"]] = r["path"]
-        return dict(self._current)
-
-    # -- tables -----------------------------------------------------------
-    def _open(self, table: Table, slices: set[int] | None = None) -> DataFrame:
-        paths = [p for s, p in sorted(table.paths.items()) if slices is None or s in slices]
-        if not paths:
-            return self.spark.createDataFrame([], table.columns)
-        return self.spark.read.schema(table.columns).parquet(*paths)
-
-    def read(self, name: str, slices: set[int] | None = None, key: str | None = None) -> DataFrame | None:
-        """The current table, or only the given slices of its ``key``; ``None`` if it was never written."""
-        table = self.manifest().get(name)
-        if table is None:
-            return None
-        if slices is None or table.is_sliced:
-            return self._open(table, slices)
-        return self._open(table).where(self._slice(key).isin(slices))
+    """``parts`` is the number of parts of every keyed table: choose it once, so that one stays near a gigabyte."""
+
+    def __init__(self, spark: SparkSession, root: str, parts: int = 16):
+        self.spark, self.root, self.parts = spark, root.rstrip("/"), parts
+        self._staged: dict[str, Change] = {}
+        self._written: list[str] = []
+        self._opened = False
+
+    # -- reading ----------------------------------------------------------
+    def _filesystem(self, path: str):
+        context = self.spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(path)
+        return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+
+    def _folders(self, path: str) -> list[str]:
+        fs, folder = self._filesystem(path)
+        return sorted(s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()) if fs.exists(folder) else []
 
-    def location(self, name: str) -> str | None:
-        """The folder that holds all of a table, if there is one."""
-        paths = self.manifest()[name].paths
-        return paths[-1] if set(paths) == {-1} else None
+    def location(self, name: str) -> str:
+        return f"{self.root}/tables/{name}"
 
     def names(self) -> list[str]:
-        return sorted(self.manifest())
+        self._open()
+        return self._folders(f"{self.root}/tables")
+
+    def is_in_parts(self, name: str) -> bool:
+        return any(folder.startswith(PART + "=") for folder in self._folders(self.location(name)))
 
+    def read(self, name: str, parts: set[int] | None = None, key: str | None = None) -> DataFrame | None:
+        """The current table, or only the given parts of its ``key``; ``None`` if it was never written."""
+        if name not in self.names():
+            return None
+        in_parts = self.is_in_parts(name)
+        # Parts written at different times may have different columns.
+        table = self.spark.read.option("mergeSchema", in_parts).parquet(self.location(name))
+        if parts is not None:
+            table = table.where((F.col(PART) if in_parts else self.part(key)).isin(parts))
+        return table.drop(PART)
+
+    def part(self, key: str) -> Column:
+        """The part of a keyed table that a row belongs to."""
+        return F.pmod(F.hash(F.col(key)), F.lit(self.parts))
+
+    def parts_of(self, rows: DataFrame, key: str) -> set[int]:
+        """The parts that the keys of ``rows`` fall in."""
+        return {r[0] for r in rows.select(self.part(key)).distinct().collect()}
+
+    # -- writing ----------------------------------------------------------
     def _folder(self, name: str) -> str:
-        path = f"{self.root}/tables/{name}/{self.version}"
-        self._written.add(path)
-        return path
+        self._written.append(f"{self.root}/steps/{uuid.uuid4().hex[:12]}/{name}")
+        return self._written[-1]
+
+    def stash(self, df: DataFrame, by: str | None = None) -> DataFrame:
+        """Write rows that one step reads several times, in folders by a column if given; they never become a table."""
+        path = self._folder("stash")
+        df.write.parquet(path, partitionBy=by)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the whole new content of ``name`` (current after ``publish``); return it read back."""
         path = self._folder(name)
         df.write.parquet(path)
-        self._staged[name] = Table(_ddl(df), {-1: path})
-        return self._open(self._staged[name])
+        self._staged[name] = Change(name, path, df.schema.toDDL(), False, [])
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def write_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """``write`` several tables at the same time, so that small ones don't wait for each other."""
         with ThreadPoolExecutor(len(tables)) as pool:
             return dict(zip(tables, pool.map(self.write, tables.keys(), tables.values())))
 
-    def _filesystem(self, path: str):
-        spark = self.spark.sparkContext
-        path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
-
-    def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as one more part of a table (current after ``publish``)."""
-        before = self._staged.get(name) or self.manifest().get(name) or Table(_ddl(df), {})
+    def _write_parts(self, name: str, df: DataFrame, part: Column, parts: Iterable) -> DataFrame:
         path = self._folder(name)
-        df.write.parquet(path)
-        self._staged[name] = Table(before.columns, before.paths | {-1 - len(before.paths): path})
-        return self._open(self._staged[name])
-
-    def stash(self, df: DataFrame, by: str | None = None) -> DataFrame:
-        """Write rows that one step reads several times, in folders by a column if given; they never become a table."""
-        path = self._folder(f"_stash/{uuid.uuid4().hex[:12]}")
-        df.write.parquet(path, partitionBy=by)
-        return self.spark.read.schema(_ddl(df)).parquet(path)
-
-    def _slice(self, key: str) -> Column:
-        self.manifest()
-        return F.pmod(F.hash(F.col(key)), F.lit(self.slices))
+        df.withColumn(PART, part).hint("rebalance", PART).write.partitionBy(PART).parquet(path)
+        filled = {folder.split("=")[1] for folder in self._folders(path) if folder.startswith(PART + "=")}
+        empty = {str(p) for p in parts} - filled
+        if not filled and not empty and name not in self.names():
+            empty = {"0"}
+        self._staged[name] = Change(name, path, df.schema.toDDL(), True, sorted(empty))
+        return self.spark.read.schema(df.schema).parquet(path).drop(PART) if filled else self.spark.createDataFrame([], df.schema)
+
+    def write_parts(self, name: str, df: DataFrame, key: str, parts: set[int]) -> DataFrame:
+        """Write ``df`` as the new content of the given parts of ``name`` (current after ``publish``); return it read back.
+
+        All other parts stay as they are.  Columns may be added; older rows read null there.
+        """
+        if name in self.names() and not self.is_in_parts(name):
+            others = self.read(name).where(~self.part(key).isin(parts))
+            df, parts = df.unionByName(others, allowMissingColumns=True), set(range(self.parts))
+        return self._write_parts(name, df, self.part(key), parts)
 
-    def slices_of(self, rows: DataFrame, key: str) -> set[int]:
-        """The slices that the keys of ``rows`` fall in."""
-        return {r[0] for r in rows.select(self._slice(key)).distinct().collect()}
+    def append(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` as a further part of a table without a key (current after ``publish``); return it read back."""
+        part = f"added-{uuid.uuid4().hex[:12]}"
+        return self._write_parts(name, df, F.lit(part), [part])
 
-    def write_slices(self, name: str, df: DataFrame, key: str, slices: set[int]) -> DataFrame:
-        """Replace the given slices of ``name`` by ``df``, leaving all others where they are; return the new ones.
+    # -- switching --------------------------------------------------------
+    def _note(self, changes: list[Change]) -> None:
+        self.spark.createDataFrame(changes, CHANGE_DDL).coalesce(1).write.mode("overwrite").json(f"{self.root}/_publishing")
 
-        Columns that the table did not have are added; older rows read null there.
-        """
-        stored = self.manifest().get(name)
-        if stored is not None:
-            df = self._open(stored).limit(0).unionByName(df, allowMissingColumns=True)
-            if not stored.is_sliced:
-                others = self._open(stored).where(~self._slice(key).isin(slices))
-                df, slices = df.unionByName(others, allowMissingColumns=True), set(range(self.slices))
-        path, columns = self._folder(name), _ddl(df)
-        df.withColumn(SLICE, self._slice(key)).hint("rebalance", SLICE).write.partitionBy(SLICE).parquet(path)
-        fs, folder = self._filesystem(path)
-        folders = [status.getPath().getName() for status in fs.listStatus(folder) if status.isDirectory()]
-        new = {int(f.split("=")[1]): f"{path}/{f}" for f in folders if f.startswith(SLICE + "=")}
-        self._written.update(new.values())
-        kept = {} if stored is None else {s: p for s, p in stored.paths.items() if s not in slices and s >= 0}
-        self._staged[name] = Table(columns, kept | new)
-        return self._open(Table(columns, new))
+    def _open(self) -> None:
+        """Finish what an earlier job was publishing when it was cut off."""
+        if not self._opened:
+            self._opened = True
+            try:
+                noted = self.spark.read.schema(CHANGE_DDL).json(f"{self.root}/_publishing").collect()
+            except AnalysisException:
+                return
+            if noted:
+                self._overwrite_all([Change(*row) for row in noted])
+
+    def _overwrite(self, change: Change) -> None:
+        rows, table = self.spark.read.schema(change.columns), self.location(change.name)
+        if not change.in_parts:
+            rows.parquet(change.path).write.mode("overwrite").parquet(table)
+            return
+        fs, folder = self._filesystem(table)
+        was_whole = fs.exists(folder) and not self.is_in_parts(change.name)
+        if self._folders(change.path):
+            rows = self.spark.read.schema(f"{change.columns}, {PART} string").parquet(change.path)
+            mode = "static" if was_whole else "dynamic"
+            rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(PART).parquet(table)
+        for part in change.empty:
+            self.spark.createDataFrame([], change.columns).write.mode("overwrite").parquet(f"{table}/{PART}={part}")
+
+    def _overwrite_all(self, changes: list[Change]) -> None:
+        with ThreadPoolExecutor(len(changes)) as pool:
+            list(pool.map(self._overwrite, changes))
+        self._note([])
 
-    # -- switching --------------------------------------------------------
     def publish(self) -> None:
-        """Make everything written since the last publish current, all at once."""
-        if not self._staged:
-            return
-        current = self.manifest() | self._staged
-        rows = [(self.slices, name, table.columns, s, path) for name, table in sorted(current.items())
-                for s, path in (table.paths or {None: None}).items()]
-        self.spark.createDataFrame(rows, MANIFEST_DDL).coalesce(1).write.json(
-            f"{self.root}/_manifest/seq={self._seq + 1}/attempt={self.version}")
-        self._current, self._seq = current, self._seq + 1
-        self.discard()
+        """Make everything written since the last publish current."""
+        self._open()
+        if self._staged:
+            changes = list(self._staged.values())
+            self._note(changes)
+            self._overwrite_all(changes)
+            self.discard()
 
     def discard(self) -> None:
         """Forget what was written since the last publish; the current tables stay."""
         self._staged = {}
-        self.version = uuid.uuid4().hex[:12]
-
-    def remove_superseded(self) -> int:
-        """Delete folders that this object wrote and no current table uses; return how many.
 
-        Call it when nothing reads earlier versions any more.
-        """
-        used = [path for table in (self.manifest() | self._staged).values() for path in table.paths.values()]
-        unused = {w for w in self._written if not any(p == w or p.startswith(w + "/") for p in used)}
+    def remove_steps(self) -> int:
+        """Delete the intermediate tables that this object wrote, once nothing reads them any more; return how many."""
+        kept = {change.path for change in self._staged.values()}
+        unused = [path for path in self._written if path not in kept]
         for folder in unused:
             fs, path = self._filesystem(folder)
             fs.delete(path, True)
-        self._written -= unused
+        self._written = [path for path in self._written if path in kept]
         return len(unused)
-
-
-def _ddl(df: DataFrame) -> str:
-    return df.schema.toDDL()

@@ -12,14 +12,15 @@ from __future__ import annotations
 import os
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracksight.functions import columns as C
-from tracksight.operators import enrich, history, marts, merge, quality, raw, reports, rollups, staging
+from tracksight.operators import enrich, forecast, hierarchy, history, marts, merge, quality, raw, reports, rollups, staging
 from tracksight.plans import jobs, page_load
+from tracksight.plans import rollup_refresh as rollup_plan
 from tracksight.plans.warehouse import Warehouse
-from tracksight.session import new_run_dir, shared_dir
+from tracksight.session import Scratch, new_run_dir, shared_dir
 from tracksight.settings import DEFAULT_AS_OF
 from tracksight.sources import landed, normalize, pages, records
 from tracksight.streaming import upsert
@@ -468,15 +469,27 @@ def issues_only_refresh(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
     return jobs.row_counts(wh, jobs.ISSUE_TABLES + jobs.STAGING + jobs.MARTS)
 
 
+def _landed_since(since) -> Column:
+    return F.col("loaded_at") >= F.lit(since.strftime("%Y-%m-%d %H:%M:%S.%f+00:00")).cast("timestamp")
+
+
 def incremental_refresh(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 5) -> DataFrame:
     """Apply the issue rows landed in the last days to tables built from all earlier ones; list the issues replaced."""
     issues = landed.read_issues(spark, root)
-    is_new = F.col("loaded_at") >= F.lit((as_of - timedelta(days=days)).strftime("%Y-%m-%d %H:%M:%S.%f+00:00")).cast("timestamp")
+    is_new = _landed_since(as_of - timedelta(days=days))
     wh = _warehouse(spark)
     jobs.incremental_refresh(wh, issues.where(~is_new), as_of)
     return jobs.incremental_refresh(wh, issues.where(is_new), as_of)
 
 
+def rollup_refresh(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, since=None) -> DataFrame:
+    """Apply the issue rows landed since a time (5 days before ``as_of``) to rollups of all earlier ones; list the groups changed."""
+    issues, wh = landed.read_issues(spark, root), _warehouse(spark)
+    is_new = _landed_since(since or as_of - timedelta(days=5))
+    rollup_plan.refresh_rollups(wh, issues.where(~is_new))
+    return rollup_plan.refresh_rollups(wh, issues.where(is_new))
+
+
 def health_monitor(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Freshness, inventory and volume findings after loading and building the warehouse."""
     return jobs.health_monitor(_built(spark, root, as_of), as_of)
@@ -591,6 +604,37 @@ def dimension_history(spark: SparkSession, root: str) -> DataFrame:
     return history.dimension_history(users, projects)
 
 
+def transitions_as_of(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Every tracked change with the names its people and project had when it was made."""
+    periods = history.dimension_history(history.user_versions(landed.read_users(spark, root)), history.project_versions(landed.read_projects(spark, root)))
+    named = history.with_names_of_their_time(_fct_transitions(spark, root, as_of), periods, "transition_date", {
+        "author_name": ("user", "transition_author_id"), "assignee_name": ("user", "assignee_id"),
+        "reporter_name": ("user", "reporter_id"), "project_name": ("project", "project_id")})
+    return named.select("transition_key", "issue_id", "transition_field", "from_value", "to_value", "transition_date", "transition_author_id", "author_name",
+                        "assignee_id", "assignee_name", "reporter_id", "reporter_name", "project_id", "project_name")
+
+
+def resolution_survival(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Share of each project's issues still open after so many days, open issues counted too."""
+    return forecast.resolution_survival(stg_issues(spark, root), as_of)
+
+
+def expected_days_to_done(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Days that issues in each status still need on average until they are done."""
+    return forecast.expected_days_to_done(_fct_transitions(spark, root, as_of), Scratch(spark, "forecast"))
+
+
+def hierarchy_progress(spark: SparkSession, root: str) -> DataFrame:
+    """How many issues of the API pages lie below each one, and what share of them is done."""
+    wh = _warehouse(spark)
+    page_load.load_pages(wh, landed.read_pages(spark, root))
+    issues = wh.read("issues")
+    text = lambda c: F.try_variant_get(c, "$", "string") if c in issues.columns else F.lit(None).cast("string")
+    is_done = text("fields__status__status_category__name").isin("Done", "Itens concluídos")
+    return hierarchy.hierarchy_progress(issues.select(F.col("_root_id").alias("issue_id"), text("fields__parent__id").alias("parent_id"), is_done.alias("is_done")),
+                                        Scratch(spark, "hierarchy"))
+
+
 # -- streaming upserts --------------------------------------------------------
 
 def _stream(spark: SparkSession, root: str, name: str) -> Warehouse:

@@ -6,7 +6,7 @@ published.  The merge keeps the greatest version of every key among stored
 and new rows (newest ``updated`` for issues, latest listing for users and
 projects), so it is idempotent and independent of batch boundaries: a batch
 replayed after a failure, late files and replayed old versions change
-nothing.  A batch rewrites only the table slices that its keys fall in.  Consumed input is tracked in the checkpoint, so a stopped job
+nothing.  A batch rewrites only the table parts that its keys fall in.  Consumed input is tracked in the checkpoint, so a stopped job
 resumes where it left off.  ``trigger(availableNow=True)`` processes what is
 there and stops, which suits scheduled runs.
 """
