@@ -70,6 +70,6 @@ def test_a_failed_refresh_keeps_the_rollups(spark, data_dir, tmp_path):
     refresh_rollups(wh, issues.where("loaded_at < '2024-12-01'"))
     before = _stored(wh)
     with pytest.raises(Exception, match="lost"):
-        refresh_rollups(wh, issues.withColumn("loaded_at", F.when(F.col("loaded_at") > "2024-12-30", F.raise_error(F.lit("lost")).cast("timestamp")).otherwise(F.col("loaded_at"))))
+        refresh_rollups(wh, issues.withColumn("load_id", F.raise_error(F.lit("lost")).cast("string")))
     assert _stored(wh) == before
     assert Q.rollup_refresh(spark, os.path.join(data_dir, "sf0.001")).count() > 0

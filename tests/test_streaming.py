@@ -1,15 +1,17 @@
 """Streaming upserts equal the batch merge, across batch sizes, stops and restarts."""
 
+import datetime as dt
 import os
 
 import pytest
 from compare import spark_rows
 from pyspark.sql import functions as F
 
+from tracksight.functions.time import parse_instant
 from tracksight.operators import raw, staging
 from tracksight.plans.warehouse import Warehouse
 from tracksight.sources import landed
-from tracksight.streaming import upsert
+from tracksight.streaming import update_rate, upsert
 
 
 def test_issue_stream_with_restarts_equals_current_issues(spark, data_dir, tmp_path):
@@ -47,3 +49,23 @@ def test_listing_streams_with_restarts_keep_the_latest_listing(spark, data_dir,
     want = rows.groupBy(key).agg(F.max("loaded_at").alias("loaded_at"))
     got = wh.read(name).select(key, "loaded_at")
     assert sorted(spark_rows(got), key=repr) == sorted(spark_rows(want), key=repr)
+
+
+@pytest.mark.parametrize("max_files", [None, 1])
+def test_update_rates_do_not_depend_on_batches(spark, data_dir, tmp_path, max_files):
+    issues = landed.read_issues(spark, os.path.join(data_dir, "odd"))
+    wh, first = Warehouse(spark, str(tmp_path / "wh"), parts=4), F.crc32("load_id") % 2 == 0
+    for part, chosen in enumerate([first, ~first, F.lit(True)]):
+        issues.where(chosen).coalesce(2).write.parquet(str(tmp_path / "landing" / str(part)))
+        update_rate.count_stream(spark, str(tmp_path / "landing"), wh, str(tmp_path / "checkpoint"), max_files)
+    arrived = {}
+    for r in issues.select("id", parse_instant("fields.updated").alias("updated"), F.col("loaded_at").cast("timestamp_ntz").alias("at")).collect():
+        if r["updated"]:
+            key = r["id"], r["updated"]
+            arrived[key] = min(arrived.get(key, r["at"]), r["at"])
+    expected = {}
+    for (_, updated), at in arrived.items():
+        counts = expected.setdefault(updated.replace(minute=0, second=0, microsecond=0), [0, 0])
+        counts[at - updated > dt.timedelta(hours=24)] += 1
+    found = {r["hour"]: [r["updates"], r["late_updates"]] for r in update_rate.updates_per_hour(wh).collect()}
+    assert found == expected and any(late for _, late in expected.values())

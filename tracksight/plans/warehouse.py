@@ -109,9 +109,9 @@ class Warehouse:
         with ThreadPoolExecutor(len(tables)) as pool:
             return dict(zip(tables, pool.map(self.write, tables.keys(), tables.values())))
 
-    def _write_parts(self, name: str, df: DataFrame, part: Column, parts: Iterable) -> DataFrame:
+    def _write_parts(self, name: str, df: DataFrame, part: Column, parts: Iterable, order: list[str]) -> DataFrame:
         path = self._folder(name)
-        df.withColumn(PART, part).hint("rebalance", PART).write.partitionBy(PART).parquet(path)
+        df.withColumn(PART, part).hint("rebalance", PART).sortWithinPartitions(PART, *order).write.partitionBy(PART).parquet(path)
         filled = {folder.split("=")[1] for folder in self._folders(path) if folder.startswith(PART + "=")}
         empty = {str(p) for p in parts} - filled
         if not filled and not empty and name not in self.names():
@@ -119,20 +119,20 @@ class Warehouse:
         self._staged[name] = Change(name, path, df.schema.toDDL(), True, sorted(empty))
         return self.spark.read.schema(df.schema).parquet(path).drop(PART) if filled else self.spark.createDataFrame([], df.schema)
 
-    def write_parts(self, name: str, df: DataFrame, key: str, parts: set[int]) -> DataFrame:
+    def write_parts(self, name: str, df: DataFrame, key: str, parts: set[int], order: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the new content of the given parts of ``name`` (current after ``publish``); return it read back.
 
-        All other parts stay as they are.  Columns may be added; older rows read null there.
+        All other parts stay as they are.  Columns may be added; older rows read null there.  Files are sorted by ``order``.
         """
         if name in self.names() and not self.is_in_parts(name):
             others = self.read(name).where(~self.part(key).isin(parts))
             df, parts = df.unionByName(others, allowMissingColumns=True), set(range(self.parts))
-        return self._write_parts(name, df, self.part(key), parts)
+        return self._write_parts(name, df, self.part(key), parts, order or [])
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as a further part of a table without a key (current after ``publish``); return it read back."""
         part = f"added-{uuid.uuid4().hex[:12]}"
-        return self._write_parts(name, df, F.lit(part), [part])
+        return self._write_parts(name, df, F.lit(part), [part], [])
 
     # -- switching --------------------------------------------------------
     def _note(self, changes: list[Change]) -> None:

@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 
 from tracksight.functions import columns as C
 from tracksight.operators import enrich, forecast, hierarchy, history, marts, merge, quality, raw, reports, rollups, staging
-from tracksight.plans import jobs, page_load
+from tracksight.plans import bucketed, jobs, page_load, text_search
 from tracksight.plans import rollup_refresh as rollup_plan
 from tracksight.plans.warehouse import Warehouse
 from tracksight.session import Scratch, new_run_dir, shared_dir
 from tracksight.settings import DEFAULT_AS_OF
 from tracksight.sources import landed, normalize, pages, records
-from tracksight.streaming import upsert
+from tracksight.streaming import update_rate, upsert
 
 
 # -- staging ---------------------------------------------------------------
@@ -635,6 +635,23 @@ def hierarchy_progress(spark: SparkSession, root: str) -> DataFrame:
                                         Scratch(spark, "hierarchy"))
 
 
+def issue_text_search(spark: SparkSession, root: str, searches: tuple[str, ...] = ("çelvan ka", "検証")) -> DataFrame:
+    """Index the texts of current issues, then score those that hold the words of each search."""
+    wh = _warehouse(spark)
+    text_search.index_issues(wh, landed.read_issues(spark, root))
+    return text_search.search_texts(wh, list(searches))
+
+
+def bucketed_marts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Store facts and dimensions in buckets and report every issue's activity from them."""
+    tables = {"dim_projects": _dim_projects(spark, root, as_of), "dim_users": _dim_users(spark, root, as_of),
+              "fct_issues_details": _fct_issues_details(spark, root, as_of), "fct_transitions": _fct_transitions(spark, root, as_of)}
+    folder = new_run_dir(spark, "bucketed")
+    database = os.path.basename(folder).replace("-", "_")
+    bucketed.store_bucketed(spark, tables, database, folder)
+    return bucketed.issue_activity(spark, database)
+
+
 # -- streaming upserts --------------------------------------------------------
 
 def _stream(spark: SparkSession, root: str, name: str) -> Warehouse:
@@ -662,6 +679,14 @@ def stream_upsert_projects(spark: SparkSession, root: str) -> DataFrame:
                                       "lead__account_id", "lead__display_name", "lead__email_address")
 
 
+def update_rate_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Issue updates per hour from the stream of landed rows, those that arrived late counted apart."""
+    base = new_run_dir(spark, "stream")
+    wh = Warehouse(spark, base + "/warehouse")
+    update_rate.count_stream(spark, landed.landed_path(root, "tracker_issues"), wh, base + "/checkpoint")
+    return update_rate.updates_per_hour(wh)
+
+
 # -- publishing and resource loading -------------------------------------------
 
 def materialize(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
