@@ -4,8 +4,10 @@ import math
 import os
 import re
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -95,31 +97,49 @@ def test_class_model_counts_exactly_and_beats_single_words(docs, no_docs, scratc
     assert tuple(nothing) == (0, 0.0)
 
 
-def test_best_class_is_that_of_the_likeliest_text():
-    rng = np.random.default_rng(4)
-    counts = rng.integers(1, 40, (30, 30)).astype(float)
-    np.fill_diagonal(counts, 0)
-    classes = np.arange(30) % 5
+def test_class_model_scores_equal_a_plain_count(spark, docs, scratch, odd_docs, monkeypatch):
+    """Probabilities by the textbook formulas, from the training texts and each word's kind and class."""
+    monkeypatch.setattr(class_model, "HEAD", 20)
+    monkeypatch.setattr(class_model, "HELD_TOKENS", 3000)
+    train = docs.where("doc_id % 5 != 0")
+    model = class_model.fit(train, scratch, n_classes=5, sweeps=4)
+    tokens = lambda text: [b"", *(text or "").encode().lower().split(), b""]
+    classes = {bytes(r["word"]): r["class"] for r in model.counts.collect()} | dict(zip(model.words, model.word_class.tolist()))
+    kinds = dict(zip(model.words, model.word_kind.tolist()))
+    kind = lambda w: kinds.get(w, int(model.bundle_kind[class_model.bundle(w) - class_model.SINGLE]))
+    pairs = [p for r in train.collect() for p in pairwise(tokens(r.text))]
+    n, together = Counter(w for _, w in pairs), Counter((kind(a), classes[b]) for a, b in pairs)
+    after, in_class, types = Counter(kind(a) for a, _ in pairs), Counter(classes[b] for _, b in pairs), Counter(classes.values())
+    assert set(n) == set(classes)
+
+    def probability(a, b):
+        own = classes.get(b, int(model.bundle_class[class_model.bundle(b) - class_model.SINGLE]))
+        move = (together[kind(a), own] + 5 * (in_class[own] + 1) / (len(pairs) + 5)) / (after[kind(a)] + 5)
+        return move * (n[b] - model.discount if b in n else model.discount * types[own] + 1) / (in_class[own] + 1)
+
+    found = {(r.row.doc_id, r.n_tokens): r.score for r in class_model.score(docs, model, scratch).collect()}
+    for doc_id, text, *_ in odd_docs:
+        own = tokens(text)
+        assert found[doc_id, len(own) - 1] == pytest.approx(sum(math.log10(probability(a, b)) for a, b in pairwise(own)))
+
 
-    def table(classes):
-        out = np.zeros((5, 5))
-        np.add.at(out, (classes[:, None], classes[None, :]), counts)
-        return out
+def test_classes_beat_single_words_and_the_start(spark, scratch, data_dir):
+    """On texts kept out of training, classes of all words do better than words alone, and than the clustering they start from."""
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    train, held_out = docs.where("doc_id % 7 != 2"), docs.where("doc_id % 7 = 2")
 
-    after, before = (np.stack([m[:, classes == c].sum(1) for c in range(5)], 1) for m in (counts, counts.T))
-    found = class_model.best_classes(table(classes), classes, after, before)
-    xlogx = lambda x: (x * np.log(np.maximum(x, 1))).sum()
-    for word in range(30):
-        fit = []
-        for c in range(5):
-            t = table(np.where(np.arange(30) == word, c, classes))
-            fit.append(xlogx(t) - xlogx(t.sum(0)) - xlogx(t.sum(1)))
-        assert fit[found[word]] >= sorted(fit)[-2]
+    def per_token(model):
+        r = class_model.score(held_out, model, scratch).agg(F.sum("score"), F.sum("base_score"), F.sum("n_tokens")).first()
+        return r[0] / r[2], r[1] / r[2]
+
+    own, single = per_token(class_model.fit(train, scratch))
+    start, _ = per_token(class_model.fit(train, scratch, word_sweeps=0))
+    assert own > start > single, (own, start, single)
 
 
 def test_rare_words_get_the_class_of_their_contexts(spark, scratch, monkeypatch):
-    """Invented words of two kinds take turns; their endings say nothing about the kind."""
-    monkeypatch.setattr(class_model, "HEAD", 10)
+    """Invented words of two kinds take turns; their endings say nothing about the kind, half of them are in the head."""
+    monkeypatch.setattr(class_model, "HEAD", 40)
     rng = np.random.default_rng(1)
     kinds = [[f"{kind}{i}end" for i in range(40)] for kind in "xy"]
     texts = [" ".join(kinds[i % 2][rng.integers(40)] for i in range(60)) for _ in range(100)]
@@ -179,6 +199,13 @@ def test_added_tokens_have_their_own_ids():
     assert packing.encoding(RANKS).encode("a <|endoftext|> b", allowed_special="all")[2] == 50256
 
 
+def test_very_long_white_space(spark, scratch):
+    text = " " * 2_000_000 + "a"
+    packed = packing.pack(spark.createDataFrame([(1, text)], "doc_id long, text string"), RANKS, scratch).orderBy("piece").collect()
+    ids = np.concatenate([np.frombuffer(p.tokens, "<u4") for p in packed]).tolist()
+    assert ids == [*Tokenizer.from_file(RANKS.replace(".tiktoken", ".json")).encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_packed_texts_keep_added_tokens(spark, scratch):
     rows = spark.createDataFrame([(1, "a <|endoftext|> b")], "doc_id long, text string")
     assert np.frombuffer(packing.pack(rows, RANKS, scratch).first().tokens, "<u4").tolist() == [64, 220, 50256, 275, 0]

@@ -1,11 +1,13 @@
 """Scoring texts by a class-based bigram model (Brown et al.), with classes from the exchange algorithm.
 
-The probability of a word is that of its class after the previous word's class,
-times that of the word within its class.  A small clustering gives the start: the
-most frequent words move one by one, the others as bundles that share an ending.
-Then every training word moves by itself.  In each sweep Spark counts how often
-every word stands before and after each class, and tasks move it to the class
-that makes the training text likeliest.
+The probability of a word is that of its class after the kind of the previous word, times that
+of the word within its class.  A small clustering gives the kinds: the most frequent words
+move one by one, the others as bundles that share an ending.  Then every training word gets a
+class of its own choice.  One pass over the texts counts how often each word follows each kind;
+in each sweep all words go where those counts are likeliest, beginning with their kinds.  What
+a class is like is smoothed, so an empty one attracts nothing, and a rare word also goes by what
+its ending follows.  The likelihood of the training text is measured after each sweep; one
+that does not raise it is undone and ends the search.
 
 Word counts and classes cover the whole training text and never pass through the
 driver: the ``HEAD`` most frequent words are known to every task, and the others
@@ -15,13 +17,12 @@ ending's bundle and takes the share kept for new words of that class; all such
 words count as one.
 
 Tokens are lower-cased words (A-Z only) and one end for each text, which is also
-what the first word follows.  A null text is an empty one: an end.
+what the first word follows.  A null text is an empty one: an end.  Without any training text all words are new.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from itertools import islice
 from typing import NamedTuple
 from zlib import crc32
 
@@ -40,16 +41,22 @@ BUNDLES = 512
 ITEMS = SINGLE + BUNDLES
 END = b""
 FLUSH = 500_000
-HELD_PAIRS = 4_000_000
-MOVED_AT_ONCE = 256
+HELD_TOKENS = 2_000_000
+ENDING_WEIGHT = 10.0
 
 
 class ClassModel(NamedTuple):
-    """``counts`` has every training word, with its class if it is not in the head; arrays run over the head's words, the bundles or the classes."""
+    """``counts`` has every training word with its number and class; arrays run over the head's words, the bundles or the classes.
+
+    ``move`` has the log10 probability of each class (columns) after each kind (rows).
+    """
+
     counts: DataFrame
     words: list[bytes]
     frequency: np.ndarray
+    word_kind: np.ndarray
     word_class: np.ndarray
+    bundle_kind: np.ndarray
     bundle_class: np.ndarray
     move: np.ndarray
     class_tokens: np.ndarray
@@ -140,15 +147,17 @@ def exchange(after: np.ndarray, before: np.ndarray, classes: np.ndarray, movable
 
 
 class Places(dict):
-    """Words by their place in ``ids``: the head's words have their rank as id, others a negative hash."""
+    """Words by their place in ``ids`` and ``endings``: the head's words have their rank as id, others a negative hash."""
 
     def __init__(self, words: list[bytes]):
         super().__init__(zip(words, range(len(words))))
         self.ids = list(range(len(words)))
+        self.endings = [bundle(w) - SINGLE for w in words]
 
     def __missing__(self, word: bytes) -> int:
         self[word] = place = len(self.ids)
         self.ids.append((xxhash.xxh64_intdigest(word, 42) | 1 << 63) - (1 << 64))
+        self.endings.append(bundle(word) - SINGLE)
         return place
 
 
@@ -157,142 +166,125 @@ def tail_id() -> Column:
     return F.xxhash64("word").bitwiseOR(F.lit(-2**63))
 
 
-def _neighbours(texts: DataFrame, words: list[bytes]) -> DataFrame:
-    """``word, other, follows, n``: how often ``other`` stands after (or before) each word, in parts."""
+def _after_kinds(texts: DataFrame, words: list[bytes], word_kind: np.ndarray, bundle_kind: np.ndarray, n_kinds: int) -> DataFrame:
+    """``id, ending, after``: how often each training word follows each kind, as packed doubles."""
 
-    def pairs(rows):
+    def count(rows):
         places, parts, held = Places(words), [], 0
 
         def counted():
-            ids = np.array(places.ids, np.int64)
-            codes, n = np.unique(np.concatenate(parts or [np.zeros(0, np.int64)]), return_counts=True)
-            a, b = ids[codes >> 32], ids[codes & 0xFFFFFFFF]
-            yield {"word": a, "other": b, "follows": np.ones(len(a), bool), "n": n}
-            yield {"word": b, "other": a, "follows": np.zeros(len(a), bool), "n": n}
+            endings = np.array(places.endings)
+            kinds = np.concatenate([word_kind, bundle_kind[endings[len(words):]]])
+            before, word = np.concatenate([p[:-1] for p in parts]), np.concatenate([p[1:] for p in parts])
+            codes, n = np.unique(word * n_kinds + kinds[before], return_counts=True)
+            found, edges = np.unique(codes // n_kinds, return_index=True)
+            packed = [p.tobytes() for p in np.split((n * n_kinds + codes % n_kinds).astype("<u4"), edges[1:])]
+            return {"id": np.array(places.ids, np.int64)[found], "ending": endings[found], "part": packed}
 
         for text, in rows:
-            own = np.array([places[w] for w in [END, *tokens(text)]])
-            parts.append(own[:-1] << 32 | own[1:])
-            held += len(own)
-            if held > HELD_PAIRS:
-                yield from counted()
+            parts.append(np.array([places[w] for w in [END, *tokens(text)]]))
+            held += len(parts[-1])
+            if held > HELD_TOKENS:
+                yield counted()
                 places, parts, held = Places(words), [], 0
-        yield from counted()
+        if parts:
+            yield counted()
 
-    return partial_rows(texts, pairs, "word long, other long, follows boolean, n long")
+    def add(batches):
+        """Sum the rows of each word, which come one after the other."""
+        last, held = None, None
+        for batch in batches:
+            ids, endings, parts = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2).to_pylist()
+            if not len(ids):
+                continue
+            begins = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+            word = np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(ids))))
+            packed = np.frombuffer(b"".join(parts), "<u4").astype(np.int64)
+            entry = np.repeat(word, [len(p) // 4 for p in parts]) * n_kinds + packed % n_kinds
+            after = np.bincount(entry, packed // n_kinds, len(begins) * n_kinds).reshape(-1, n_kinds)
+            ids, endings = ids[begins], endings[begins]
+            if last is not None and last[0] == ids[0]:
+                after[0] += held
+            elif last is not None:
+                yield rows_of([last[0]], [last[1]], held[None])
+            last, held = (ids[-1], endings[-1]), after[-1]
+            yield rows_of(ids[:-1], endings[:-1], after[:-1])
+        if last is not None:
+            yield rows_of([last[0]], [last[1]], held[None])
+
+    def rows_of(ids, endings, after):
+        return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(endings, pa.int32()), pa.array([a.tobytes() for a in after], pa.binary())],
+                                          ["id", "ending", "after"])
+
+    parts = partial_rows(texts, count, "id long, ending int, part binary")
+    return parts.repartition("id").sortWithinPartitions("id").mapInArrow(add, "id long, ending int, after binary")
+
+
+def likeliest(after: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The class in which each row of counts after kinds is likeliest; ``table`` counts kinds (rows) before classes (columns)."""
+    share = np.log((table + 0.5) / (table.sum(0) + 0.5 * len(table)))
+    return (after @ share).argmax(1)
+
+
+def _choose(after: DataFrame, table: np.ndarray, endings: np.ndarray) -> DataFrame:
+    """``id, class`` of every word."""
+    n_kinds = len(table)
+
+    def choose(batches):
+        for b in batches:
+            counts = np.frombuffer(b"".join(b.column(2).to_pylist())).reshape(-1, n_kinds)
+            chosen = likeliest(counts + endings[b.column(1).to_numpy()], table)
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(chosen, pa.int32()), b.column(2)], ["id", "class", "after"])
 
+    return after.mapInArrow(choose, "id long, class int, after binary")
 
-def _beside_by_word(neighbours: DataFrame, head: np.ndarray, tail: DataFrame, n_classes: int) -> DataFrame:
-    """``word, class, parts``: every word, its class, and its counts after and before each class as packed numbers.
 
-    ``head`` has the classes of the head's words, ``tail(id, class)`` those of the others.
-    """
-    slots = 2 * n_classes
+def _class_table(chosen: DataFrame, n_kinds: int, n_classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often each kind stands before each class, and the number of words in each class."""
 
     def add(batches):
-        held, size = [], 0
+        table, words = np.zeros((n_classes, n_kinds)), np.zeros(n_classes)
+        for b in batches:
+            own = b.column(1).to_numpy()
+            np.add.at(table, own, np.frombuffer(b"".join(b.column(2).to_pylist())).reshape(-1, n_kinds))
+            words += np.bincount(own, minlength=n_classes)
+        values = np.append(table.T.ravel(), words)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values)), pa.int32()), pa.array(values)], ["cell", "n"])
 
-        def summed():
-            word, slot, n = (np.concatenate(x) for x in zip(*held))
-            ids, place = np.unique(word, return_inverse=True)
-            codes, at = np.unique(place * slots + slot, return_inverse=True)
-            packed = np.bincount(at, n).astype("<i8") * slots + codes % slots
-            edges = np.searchsorted(codes, np.arange(len(ids) + 1) * slots).astype(np.int32) * 8
-            parts = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(edges), pa.py_buffer(packed)])
-            return pa.RecordBatch.from_arrays([pa.array(ids), parts], names=["word", "part"])
+    summed = np.zeros(n_kinds * n_classes + n_classes)
+    for cell, n in chosen.mapInArrow(add, "cell int, n double").groupBy("cell").agg(F.sum("n")).collect():
+        summed[cell] = n
+    return summed[:-n_classes].reshape(n_kinds, n_classes), summed[-n_classes:]
 
-        for b in batches:
-            word, other, follows, n = (c.to_numpy(zero_copy_only=False) for c in b.columns)
-            beside = np.where(other >= 0, head[np.maximum(other, 0)], -1 - other)
-            held.append((word, beside + np.where(follows, 0, n_classes), n))
-            size += len(word)
-            if size > HELD_PAIRS:
-                yield summed()
-                held, size = [], 0
-        if size:
-            yield summed()
-
-    rare = neighbours.where("other < 0").join(tail, F.col("other") == F.col("id")).select(
-        "word", (-1 - F.col("class")).cast("long").alias("other"), "follows", "n")
-    parts = neighbours.where("other >= 0").unionByName(rare).mapInArrow(add, "word long, part binary")
-    return (parts.groupBy("word").agg(F.collect_list("part").alias("parts"))
-            .join(tail, F.col("word") == F.col("id"), "left").select("word", "class", "parts"))
-
-
-def _unpacked(rows, head: np.ndarray, n_classes: int):
-    """Ids, classes and counts after and before each class, for some words at a time."""
-    rows, slots = iter(rows), 2 * n_classes
-    while some := list(islice(rows, MOVED_AT_ONCE)):
-        packed = [np.frombuffer(b"".join(parts), "<i8") for _, _, parts in some]
-        place, found = np.repeat(np.arange(len(some)), [len(p) for p in packed]), np.concatenate(packed)
-        beside = np.bincount(place * slots + found % slots, found // slots, len(some) * slots).reshape(len(some), slots)
-        yield ([word for word, _, _ in some], np.array([head[word] if word >= 0 else own for word, own, _ in some]),
-               beside[:, :n_classes], beside[:, n_classes:])
-
-
-def best_classes(table: np.ndarray, own: np.ndarray, after: np.ndarray, before: np.ndarray) -> np.ndarray:
-    """The class that makes the text likeliest for each word, all others standing still.
-
-    ``table`` counts classes (rows) before classes (columns), with each word in its ``own`` class.
-    """
-    gain, each = np.zeros(after.shape), np.arange(len(own))
-    for counts, beside, others in ((table, after, before), (table.T, before, after)):
-        total, sums = beside.sum(1), np.tile(counts.sum(1), (len(own), 1))
-        sums[each, own] -= total
-        gain -= _xlogx(sums + total[:, None]) - _xlogx(sums)
-        word, other = np.nonzero(beside)
-        n, without = beside[word, other], counts.T[other]
-        inside = other == own[word]
-        without[inside] -= others[word[inside]]
-        without[np.arange(len(word)), own[word]] -= n
-        np.maximum(without, 0, out=without)
-        steps = np.vstack([_xlogx(without + n[:, None]) - _xlogx(without), np.zeros(len(table))])
-        edges = np.searchsorted(word, each)
-        gain += np.where((total > 0)[:, None], np.add.reduceat(steps, edges), 0)
-    return gain.argmax(1)
-
-
-def _class_table(beside: DataFrame, head: np.ndarray, n_classes: int) -> np.ndarray:
-    """How often each class stands before each other one."""
 
-    def add(rows):
-        table = np.zeros((n_classes, n_classes))
-        for _, own, after, _ in _unpacked(rows, head, n_classes):
-            np.add.at(table, own, after)
-        yield {"n": [table.ravel()]}
-
-    return sum((np.array(r["n"]) for r in partial_rows(beside, add, "n array<double>").toLocalIterator()),
-               np.zeros(n_classes ** 2)).reshape(n_classes, n_classes)
-
-
-def exchange_all(neighbours: DataFrame, head: np.ndarray, tail: DataFrame, n_classes: int, sweeps: int,
-                 scratch: Scratch) -> tuple[np.ndarray, DataFrame, np.ndarray]:
-    """Classes of the head's words and of the others after ``sweeps`` in which half of all words move, and the table of classes."""
-    for sweep in range(sweeps + 1):
-        beside = scratch.save(_beside_by_word(neighbours, head, tail, n_classes))
-        table = _class_table(beside.df, head, n_classes)
-        if sweep == sweeps:
-            scratch.drop(beside)
-            return head, tail, table
-
-        def move(rows, head=head, table=table, turn=sweep % 2):
-            for words, own, after, before in _unpacked(rows, head, n_classes):
-                moves = np.array(words) % 2 == turn
-                own[moves] = best_classes(table, own[moves], after[moves], before[moves])
-                yield {"id": words, "class": own}
-
-        moved = scratch.save(partial_rows(beside.df, move, "id long, class int")).df
-        scratch.drop(beside)
-        found = moved.where("id >= 0").toArrow()
-        head = head.copy()
-        head[found["id"].to_numpy()] = found["class"].to_numpy()
-        tail = moved.where("id < 0")
-
-
-def fit(texts: DataFrame, scratch: Scratch, n_classes: int = 48, sweeps: int = 8, word_sweeps: int = 2) -> ClassModel:
+def likelihood(table: np.ndarray) -> float:
+    """What the classes of a table add to the log likelihood of the training text."""
+    return float(_xlogx(table).sum() - _xlogx(table.sum(0)).sum() - _xlogx(table.sum(1)).sum())
+
+
+def exchange_all(after: DataFrame, kinds: np.ndarray, endings: np.ndarray, sweeps: int) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """``id, class`` of all words once no sweep makes the text likelier, the table of kinds before classes, and words by class.
+
+    Words begin in their own kind.  ``endings`` is what words of each ending follow, scaled to the weight it has for one word.
+    """
+    n = endings.shape[1]
+    single = F.get(F.lit(kinds[:SINGLE].tolist()), F.col("id").cast("int"))
+    kind = F.when((F.col("id") >= 0) & (F.col("id") < SINGLE), single).otherwise(F.get(F.lit(kinds[SINGLE:].tolist()), F.col("ending")))
+    chosen = after.select("id", kind.cast("int").alias("class"), "after")
+    best = chosen, *_class_table(chosen, n, n)
+    for _ in range(sweeps):
+        chosen = _choose(after, best[1], endings)
+        found = chosen, *_class_table(chosen, n, n)
+        if likelihood(found[1]) <= likelihood(best[1]):
+            break
+        best = found
+    return best
+
+
+def fit(texts: DataFrame, scratch: Scratch, n_classes: int = 48, sweeps: int = 8, word_sweeps: int = 6) -> ClassModel:
     """Learn classes and probabilities from column ``text``.
 
-    ``sweeps`` are those of the small clustering, ``word_sweeps`` those over all words, each of which moves half of them.
+    ``sweeps`` are those of the small clustering, ``word_sweeps`` the most over all words.
     """
     texts = texts.select(text_bytes().alias("text"))
     counts = scratch.save(partial_rows(texts, _count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))).df
@@ -301,33 +293,32 @@ def fit(texts: DataFrame, scratch: Scratch, n_classes: int = 48, sweeps: int = 8
     words, frequency = [bytes(r["word"]) for r in head], np.array([r["n"] for r in head], np.int64)
     discount = min(max(once / (once + 2 * twice), 0.1), 0.9) if once else 0.5
 
-    classes = np.arange(ITEMS) % n_classes
-    contexts = scratch.save(_contexts(texts, words)).df if words else None
-    for sweep in range(sweeps if words else 0):
-        after, before = _beside_classes(contexts, classes, n_classes)
-        classes = exchange(after, before, classes, (np.arange(ITEMS) // 3 + sweep) % 2 == 0)
+    kinds, after = np.arange(ITEMS) % n_classes, np.zeros((ITEMS, n_classes))
+    if words:
+        contexts = scratch.save(_contexts(texts, words)).df
+        for sweep in range(sweeps):
+            kinds = exchange(*_beside_classes(contexts, kinds, n_classes), kinds, (np.arange(ITEMS) // 3 + sweep) % 2 == 0)
+        after = _beside_classes(contexts, kinds, n_classes)[1]
+    table = np.zeros((n_classes, n_classes))
+    word_kind = np.array([kinds[i if i < SINGLE else bundle(w)] for i, w in enumerate(words)], np.int64)
+    endings = ENDING_WEIGHT * after[SINGLE:] / np.maximum(after[SINGLE:].sum(1, keepdims=True), 1)
 
-    bundles = classes[SINGLE:]
-    head = np.array([classes[i if i < SINGLE else bundle(w)] for i, w in enumerate(words)], np.int64)
-    table, kinds = np.zeros((n_classes, n_classes)), np.zeros(n_classes)
     if words:
+        followed = scratch.save(_after_kinds(texts, words, word_kind, kinds[SINGLE:], n_classes)).df
+        chosen, table, in_classes = exchange_all(followed, kinds, endings, word_sweeps)
+        chosen = scratch.save(chosen.select("id", "class")).df
+        of_head = chosen.where("id >= 0").toArrow()
+        word_class = np.zeros(len(words), np.int64)
+        word_class[of_head["id"].to_numpy()] = of_head["class"].to_numpy()
         least, last = int(frequency[-1]), F.lit(words[-1])
         rare = counts.where((F.col("n") < least) | (F.col("n") == least) & (F.col("word") > last))
-        ending = (F.crc32(F.expr("right(word, 3)")) % BUNDLES).cast("int")
-        start = scratch.save(rare.select(tail_id().alias("id"), F.get(F.lit(bundles.tolist()), ending).cast("int").alias("class")).dropDuplicates(["id"])).df
-        neighbours = scratch.save(_neighbours(texts, words))
-        head, tail, table = exchange_all(neighbours.df, head, start, n_classes, word_sweeps, scratch)
-        scratch.drop(neighbours)
-        counts = scratch.save(counts.withColumn("id", tail_id()).join(tail, "id", "left").select("word", "n", "class")).df
-        kinds = np.bincount(head, minlength=n_classes).astype(float)
-        for r in tail.groupBy("class").count().collect():
-            kinds[r["class"]] += r["count"]
+        counts = scratch.save(rare.withColumn("id", tail_id()).join(chosen.where("id < 0"), "id", "left").select("word", "n", "class")).df
     else:
-        counts = counts.withColumn("class", F.lit(None).cast("int"))
-    in_class = table.sum(0)
-    move = (table + n_classes * (in_class + 1) / (in_class + 1).sum()) / (table.sum(1, keepdims=True) + n_classes)
-    return ClassModel(counts, words, frequency, head, bundles, np.log10(move), in_class, np.log10(discount * kinds + 1),
-                      int(total or 0), types, discount)
+        counts, word_class, in_classes = counts.withColumn("class", F.lit(None).cast("int")), word_kind, np.zeros(n_classes)
+    tokens_in = table.sum(0)
+    move = (table + n_classes * (tokens_in + 1) / (tokens_in + 1).sum()) / (table.sum(1, keepdims=True) + n_classes)
+    return ClassModel(counts, words, frequency, word_kind, word_class, kinds[SINGLE:], likeliest(endings, table), np.log10(move), tokens_in,
+                      np.log10(discount * in_classes + 1), int(total or 0), types, discount)
 
 
 def score(docs: DataFrame, model: ClassModel, scratch: Scratch) -> DataFrame:
@@ -335,9 +326,9 @@ def score(docs: DataFrame, model: ClassModel, scratch: Scratch) -> DataFrame:
 
     Scores are log10 probabilities: ``score`` of the model, ``base_score`` of single words with one added to each count.
     """
-    words, of_word, bundles, move, n = model.words, model.word_class, model.bundle_class, model.move, model.frequency
-    in_class, discount, all_ = np.log10(model.class_tokens + 1), model.discount, model.tokens + model.types + 1
-
+    words, n, move, all_ = model.words, model.frequency, model.move, model.tokens + model.types + 1
+    in_class, discount, n_classes = np.log10(model.class_tokens + 1), model.discount, len(model.class_tokens)
+    of_word, word_kind, bundle_kind, bundle_class = model.word_class, model.word_kind, model.bundle_kind, model.bundle_class
     prepared = []
 
     def prepare():
@@ -349,40 +340,28 @@ def score(docs: DataFrame, model: ClassModel, scratch: Scratch) -> DataFrame:
             prepared.extend(prepare())
         index, alone, within = prepared
         own = tokens(text)
-        at = np.array([index.get(w, -1) for w in own])
-        rare = np.flatnonzero(at < 0).tolist()
-        known = at[at >= 0]
-        kind = np.zeros(len(at), "<u2")
-        kind[at >= 0] = of_word[known]
-        return (len(own), len(known), float(alone[known].sum()), float(within[known].sum()), kind.tobytes(),
-                [own[i] for i in rare], rare, [int(bundles[bundle(own[i]) - SINGLE]) for i in rare])
-
-    first = int(of_word[words.index(END)]) if END in words else int(bundles[bundle(END) - SINGLE])
-
-    def moves(kinds: bytes, rare: list[dict] | None) -> float:
-        kind = np.frombuffer(kinds, "<u2").copy()
-        for x in rare or ():
-            kind[x["place"]] = x["kind"]
-        return float(move[np.concatenate([[first], kind[:-1]]).astype(int), kind].sum())
-
-    seen = per_row(one, "struct<n_tokens long, n_known long, base_score double, score double, kinds binary, words array<binary>, "
-                   "places array<int>, new_kinds array<int>>", text_bytes())
-    kept = F.struct("*").dropFields("text")
-    parts = scratch.save(docs.select(F.monotonically_increasing_id().alias("key"), kept.alias("row"), seen.alias("seen"))).df
-    rare = parts.select("key", F.explode(F.arrays_zip("seen.words", "seen.places", "seen.new_kinds")).alias("x")).select(
-        "key", F.col("x.words").alias("word"), F.col("x.places").alias("place"), F.col("x.new_kinds").alias("new_kind"))
+        at = np.array([index.get(w, -1) for w in [END, *own]])
+        rare = np.flatnonzero(at < 0)
+        endings = [bundle(own[i - 1] if i else END) - SINGLE for i in rare.tolist()]
+        kind = np.zeros(len(at), np.int64)
+        kind[at >= 0] = word_kind[at[at >= 0]]
+        kind[rare] = bundle_kind[endings]
+        place = np.flatnonzero(at[1:] >= 0)
+        known = at[1:][place]
+        later = [(i - 1, e) for i, e in zip(rare.tolist(), endings) if i]
+        return (len(own), len(known), float(alone[known].sum()), float(within[known].sum() + move[kind[place], of_word[known]].sum()),
+                [own[i] for i, _ in later], [int(kind[i]) for i, _ in later], [int(bundle_class[e]) for _, e in later])
+
+    seen = per_row(one, "struct<n_tokens long, n_known long, base_score double, score double, words array<binary>, "
+                   "kinds array<int>, new_classes array<int>>", text_bytes())
+    parts = scratch.save(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").dropFields("text").alias("row"), seen.alias("seen"))).df
+    rare = parts.select("key", F.explode(F.arrays_zip("seen.words", "seen.kinds", "seen.new_classes")).alias("x")).select(
+        "key", F.col("x.words").alias("word"), F.col("x.kinds").alias("kind"), F.col("x.new_classes").alias("new_class"))
+    joined = rare.join(model.counts, "word", "left").withColumn("class", F.coalesce("class", "new_class"))
     listed = lambda values: F.lit([float(x) for x in values])
-    joined = rare.join(model.counts.where(F.col("n") <= int(n.min(initial=2**62))), "word", "left").withColumn(
-        "kind", F.coalesce("class", "new_kind"))
+    within = F.coalesce(F.log10(F.col("n") - discount), F.get(listed(model.new_words), F.col("class"))) - F.get(listed(in_class), F.col("class"))
     found = joined.groupBy("key").agg(
         F.count("n").alias("n_known"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 1) / float(all_))).alias("base_score"),
-        F.sum(F.coalesce(F.log10(F.col("n") - discount), F.get(listed(model.new_words), F.col("kind")))
-              - F.get(listed(in_class), F.col("kind"))).alias("score"),
-        F.collect_list(F.struct("place", "kind")).alias("rare"))
-
-    def whole(name: str):
-        return F.col(f"seen.{name}") + F.coalesce(found[name], F.lit(0))
-
-    return parts.join(found, "key", "left").select(
-        "row", "seen.n_tokens", whole("n_known").alias("n_known"), whole("base_score").alias("base_score"),
-        (whole("score") + per_row(moves, "double", F.col("seen.kinds"), F.col("rare"))).alias("score"))
+        F.sum(within + F.get(listed(move.ravel()), F.col("kind") * n_classes + F.col("class"))).alias("score"))
+    whole = lambda name: (F.col(f"seen.{name}") + F.coalesce(found[name], F.lit(0))).alias(name)
+    return parts.join(found, "key", "left").select("row", "seen.n_tokens", whole("n_known"), whole("base_score"), whole("score"))

@@ -24,6 +24,7 @@ import numpy as np
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tracksight.llm.columns import partial_rows
 from tracksight.session import Scratch
@@ -46,6 +47,19 @@ def encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
+@lru_cache(1)
+def _slow_encoding(path: str) -> Tokenizer:
+    return Tokenizer.from_file(os.path.splitext(path)[0] + ".json")
+
+
+def encode(text: str, path: str) -> list[int]:
+    """The text's ids.  Very long runs of white space are too much for the fast tokenizer and go to the slow one."""
+    try:
+        return encoding(path).encode(text, allowed_special="all")
+    except ValueError:
+        return _slow_encoding(path).encode(text, add_special_tokens=False).ids
+
+
 def best_fit(sizes: list[int], length: int) -> list[list[int]]:
     """Indexes by bin: longest first, each into the fullest bin that has room."""
     order = sorted(range(len(sizes)), key=lambda i: -sizes[i])
@@ -100,9 +114,8 @@ def pack(docs: DataFrame, ranks: str, scratch: Scratch, length: int = 2048, end_
 
     def first(rows):
         items, held = [], 0
-        encode = encoding(ranks).encode
         for doc_id, text in rows:
-            ids = np.array([*encode(text or "", allowed_special="all"), end_token], "<u4")
+            ids = np.array([*encode(text or "", ranks), end_token], "<u4")
             items += _cut(doc_id, ids, length)
             held += len(ids)
             if held > BUFFER_TOKENS:
