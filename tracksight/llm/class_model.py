@@ -223,7 +223,8 @@ def _after_kinds(texts: DataFrame, words: list[bytes], word_kind: np.ndarray, bu
 def likeliest(after: np.ndarray, table: np.ndarray) -> np.ndarray:
     """The class in which each row of counts after kinds is likeliest; ``table`` counts kinds (rows) before classes (columns)."""
     share = np.log((table + 0.5) / (table.sum(0) + 0.5 * len(table)))
-    return (after @ share).argmax(1)
+    # einsum starts no threads of its own, unlike a matrix product.
+    return np.einsum("wk,kc->wc", after, share).argmax(1)
 
 
 def _choose(after: DataFrame, table: np.ndarray, endings: np.ndarray) -> DataFrame:
