@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,3 +73,27 @@ def test_newer_version_in_the_same_load_replaces_children(spark):
     row = lambda updated: spark.createDataFrame([("1", updated, "t", "run")], "id string, fields__updated string, loaded_at string, load_id string")
     assert merge.replaced_keys(row("a"), row("b"), "id").collect() == [("1",)]
     assert merge.replaced_keys(row("a"), row("a"), "id").collect() == []
+
+
+def test_fields_with_one_column_name_are_all_kept(spark):
+    rows = _records(spark, {"dueDate": "a", "due_date": "b", "x": {"aB": 1, "a_b": 2}, "x__a_b": 3}, {"due_date": "c"})
+    wide = {r["pos"]: r.asDict() for r in records.flatten_all(rows, ["pos"]).collect()}
+    assert wide[0] == {"pos": 0, "due_date": "a", "due_date_2": "b", "x__a_b": "1", "x__a_b_2": "2", "x_a_b": "3"}
+    assert (wide[1]["due_date"], wide[1]["due_date_2"]) == ("c", None)
+    types = {tuple(r) for r in records.infer_types(records.leaf_values(rows, ["pos"])).collect()}
+    assert types == {("due_date", "string"), ("due_date_2", "string"), ("x__a_b", "bigint"), ("x__a_b_2", "bigint"), ("x_a_b", "bigint")}
+
+
+def test_wide_records_take_time_in_proportion(spark):
+    rows = _records(spark, {f"f{i}": {"a": i} for i in range(3000)})
+    began = time.perf_counter()
+    assert records.nesting(rows) == 2
+    assert time.perf_counter() - began < 10
+
+
+def test_the_greatest_mark_of_one_time_counts(spark):
+    at = dt.datetime(2025, 1, 1)
+    marks = [("issues", v, at) for v in ("2024-12-30T00:00:00.000Z", "2024-12-31T00:00:00.000Z", None)] + [("issues", "2025-06-01T00:00:00.000Z", at - dt.timedelta(1))]
+    for rows in (marks, marks[::-1]):
+        saved = spark.createDataFrame(rows, "resource string, last_value string, saved_at timestamp").coalesce(1)
+        assert merge.stored_cursor(saved, "issues", AS_OF).first()[0] == dt.datetime(2024, 12, 31)

@@ -93,15 +93,15 @@ def default_searches(as_of) -> list[Column]:
 def stored_cursor(cursors: DataFrame, resource: str, as_of, default_days: int = 30) -> DataFrame:
     """One-row relation ``cursor``: the current high-water mark of a resource.
 
-    The latest ``saved_at`` row of the resource wins; a missing or NULL value
-    falls back to ``as_of - default_days``.  A global aggregate always has
+    The latest ``saved_at`` row of the resource wins, of several saved at that time
+    the greatest mark; a missing or NULL value falls back to ``as_of - default_days``.  A global aggregate always has
     exactly one row, so attaching it elsewhere is a broadcast of one row.
     """
     fallback = F.timestamp_add("DAY", F.lit(-default_days),
                                F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz"))
     latest = (cursors.where(F.col("resource") == resource)
-              .agg(F.max_by("last_value", "saved_at").alias("_v")))
-    return latest.select(F.coalesce(parse_instant("_v"), fallback).alias("cursor"))
+              .agg(F.max(F.struct("saved_at", parse_instant("last_value").alias("mark"))).alias("_last")))
+    return latest.select(F.coalesce("_last.mark", fallback).alias("cursor"))
 
 
 def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
