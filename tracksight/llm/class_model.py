@@ -28,6 +28,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ BUNDLES = 512
 ITEMS = SINGLE + BUNDLES
 END = b""
 FLUSH = 500_000
-HELD_TOKENS = 2_000_000
+HELD_TOKENS = 1_000_000
 ENDING_WEIGHT = 10.0
 
 
@@ -146,49 +147,45 @@ def exchange(after: np.ndarray, before: np.ndarray, classes: np.ndarray, movable
     return out
 
 
-class Places(dict):
-    """Words by their place in ``ids`` and ``endings``: the head's words have their rank as id, others a negative hash."""
-
-    def __init__(self, words: list[bytes]):
-        super().__init__(zip(words, range(len(words))))
-        self.ids = list(range(len(words)))
-        self.endings = [bundle(w) - SINGLE for w in words]
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = place = len(self.ids)
-        self.ids.append((xxhash.xxh64_intdigest(word, 42) | 1 << 63) - (1 << 64))
-        self.endings.append(bundle(word) - SINGLE)
-        return place
+def _tail_hash(word: bytes) -> int:
+    """The negative id of a word outside the head."""
+    return (xxhash.xxh64_intdigest(word, 42) | 1 << 63) - (1 << 64)
 
 
 def tail_id() -> Column:
-    """The id that ``Places`` gives to column ``word`` outside the head."""
+    """``_tail_hash`` of column ``word``."""
     return F.xxhash64("word").bitwiseOR(F.lit(-2**63))
 
 
 def _after_kinds(texts: DataFrame, words: list[bytes], word_kind: np.ndarray, bundle_kind: np.ndarray, n_kinds: int) -> DataFrame:
     """``id, ending, after``: how often each training word follows each kind, as packed doubles."""
 
-    def count(rows):
-        places, parts, held = Places(words), [], 0
-
-        def counted():
-            endings = np.array(places.endings)
-            kinds = np.concatenate([word_kind, bundle_kind[endings[len(words):]]])
-            before, word = np.concatenate([p[:-1] for p in parts]), np.concatenate([p[1:] for p in parts])
-            codes, n = np.unique(word * n_kinds + kinds[before], return_counts=True)
-            found, edges = np.unique(codes // n_kinds, return_index=True)
-            packed = [p.tobytes() for p in np.split((n * n_kinds + codes % n_kinds).astype("<u4"), edges[1:])]
-            return {"id": np.array(places.ids, np.int64)[found], "ending": endings[found], "part": packed}
-
-        for text, in rows:
-            parts.append(np.array([places[w] for w in [END, *tokens(text)]]))
-            held += len(parts[-1])
-            if held > HELD_TOKENS:
-                yield counted()
-                places, parts, held = Places(words), [], 0
-        if parts:
-            yield counted()
+    head = pa.array(words, pa.binary())
+
+    def counted(own: list[bytes]) -> pa.RecordBatch:
+        encoded = pa.array(own, pa.binary()).dictionary_encode()
+        at, found = encoded.indices.to_numpy(), encoded.dictionary
+        rank = pc.index_in(found, head).fill_null(-1).to_numpy()
+        endings = np.array([bundle(w) - SINGLE for w in found.to_pylist()])
+        ids = np.array([r if r >= 0 else _tail_hash(w.as_py()) for w, r in zip(found, rank.tolist())], np.int64)
+        kinds = np.where(rank >= 0, word_kind[rank], bundle_kind[endings])
+        codes, n = np.unique(at[1:] * np.int64(n_kinds) + kinds[at[:-1]], return_counts=True)
+        word, edges = np.unique(codes // n_kinds, return_index=True)
+        packed = pa.py_buffer((n * n_kinds + codes % n_kinds).astype("<u4"))
+        bounds = pa.py_buffer((np.append(edges, len(codes)) * 4).astype(np.int32))
+        return pa.RecordBatch.from_arrays([pa.array(ids[word]), pa.array(endings[word], pa.int32()), pa.Array.from_buffers(pa.binary(), len(word), [None, bounds, packed])],
+                                          ["id", "ending", "part"])
+
+    def count(batches):
+        # Every text ends in an end, which so comes before the next one's first word.
+        own = [END]
+        for text in (t.as_py() for b in batches for t in b.column(0)):
+            own += tokens(text)
+            if len(own) > HELD_TOKENS:
+                yield counted(own)
+                own = [END]
+        if len(own) > 1:
+            yield counted(own)
 
     def add(batches):
         """Sum the rows of each word, which come one after the other."""
@@ -216,7 +213,7 @@ def _after_kinds(texts: DataFrame, words: list[bytes], word_kind: np.ndarray, bu
         return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(endings, pa.int32()), pa.array([a.tobytes() for a in after], pa.binary())],
                                           ["id", "ending", "after"])
 
-    parts = partial_rows(texts, count, "id long, ending int, part binary")
+    parts = texts.mapInArrow(count, "id long, ending int, part binary")
     return parts.repartition("id").sortWithinPartitions("id").mapInArrow(add, "id long, ending int, after binary")
 
 
