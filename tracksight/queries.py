@@ -550,9 +550,9 @@ CAPPED_PARENT_COLUMNS = ["id", "fields__parent__id", "fields__parent__key", "fie
 
 def cap_nesting(spark: SparkSession, root: str, max_depth: int = 3) -> DataFrame:
     """Issue records with a parent, flattened to depth 3; deeper objects kept as JSON text."""
-    recs = (pages.unwrap_pages(landed.read_pages(spark, root))
-            .where((F.col("endpoint") == "issues")
-                   & F.try_variant_get(F.try_parse_json("record"), "$.fields.parent", "variant").isNotNull()))
+    parent = F.try_variant_get(F.try_parse_json("record"), "$.fields.parent", "variant")
+    recs = pages.unwrap_pages(landed.read_pages(spark, root)).where(
+        (F.col("endpoint") == "issues") & parent.isNotNull() & ~F.is_variant_null(parent))
     leaves = records.leaf_values(recs, ["page_id", "pos"], max_depth=max_depth)
     return records.pivot_leaves(leaves, ["page_id", "pos"], CAPPED_PARENT_COLUMNS)
 
