@@ -58,6 +58,16 @@ def test_records_without_a_parent_are_not_capped(spark, tmp_path):
     assert [(r["id"], r["fields__parent__id"], r["fields__parent__fields__status"]) for r in found] == [("3", "1", '{"name":{"x":1}}')]
 
 
+def test_projects_keep_every_field(spark, tmp_path):
+    records = [{"id": "1", "archived": True, "lead": {"accountId": "a", "active": False}, "size": 3}, {"id": "2", "name": "N", "isPrivate": False, "note": None}]
+    _page(spark, "projects", {"values": records}).write.parquet(str(tmp_path / "api_pages.parquet"))
+    df = Q.evolve_schema(spark, str(tmp_path))
+    found = {r["id"]: {k: v for k, v in r.asDict().items() if v is not None} for r in df.collect()}
+    assert found == {"1": {"page_id": 1, "pos": 0, "id": "1", "archived": True, "lead__account_id": "a", "lead__active": False, "size": 3},
+                     "2": {"page_id": 1, "pos": 1, "id": "2", "name": "N", "is_private": False}}
+    assert df.columns == ["page_id", "pos", *Q.PROJECT_FIELDS, "is_private", "note", "size"]
+
+
 @pytest.fixture(scope="module")
 def root(data_dir):
     return os.path.join(data_dir, "sf0.001")

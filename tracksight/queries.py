@@ -557,17 +557,22 @@ def cap_nesting(spark: SparkSession, root: str, max_depth: int = 3) -> DataFrame
     return records.pivot_leaves(leaves, ["page_id", "pos"], CAPPED_PARENT_COLUMNS)
 
 
+PROJECT_FIELDS = {"id": "string", "key": "string", "name": "string", "project_type_key": "string", "description": "string", "archived": "boolean",
+                  "lead__account_id": "string", "lead__display_name": "string", "lead__email_address": "string", "lead__active": "boolean"}
+
+
 def evolve_schema(spark: SparkSession, root: str) -> DataFrame:
     """Project records of pages with differing fields as one table of every column seen.
 
-    Columns come from the fields any record carries (flattened), typed by
-    inference over all records; a record lacking a field reads NULL.
+    The usual fields come first and are there even if no record has them; every further one adds a column, typed by
+    all its values.  A record lacking a field reads NULL.
     """
     recs = pages.unwrap_pages(landed.read_pages(spark, root)).where(F.col("endpoint") == "projects")
     wide = records.flatten_all(recs, ["page_id", "pos"])
-    cols = ["id", "key", "name", "project_type_key", "description", "archived", "lead__account_id"]
-    named = wide.select("page_id", "pos", *[F.col(c) if c in wide.columns else F.lit(None).cast("string").alias(c) for c in cols])
-    return named.withColumn("archived", F.col("archived").try_cast("boolean"))
+    found = {r["column_name"]: r["inferred_type"] for r in records.infer_types(records.leaf_values(recs, ["page_id", "pos"])).collect()}
+    plain = {c: t if t in ("boolean", "bigint", "double") else "string" for c, t in sorted(found.items())}
+    kinds = PROJECT_FIELDS | {c: t for c, t in plain.items() if c not in PROJECT_FIELDS}
+    return wide.select("page_id", "pos", *[(F.col(f"`{c}`") if c in wide.columns else F.lit(None)).try_cast(t).alias(c) for c, t in kinds.items()])
 
 
 def status_cycle_time(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
