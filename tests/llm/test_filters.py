@@ -1,5 +1,6 @@
 """Quality rules, personal data, toxicity and URL filters against plain re-implementations and planted cases."""
 
+import random
 import re
 from collections import Counter
 
@@ -86,10 +87,46 @@ def test_masking_replaces_spans(spark):
 
 def test_lexicon_finds_stems_and_misspellings():
     lexicon = toxicity.Lexicon(["grobian$", "schurk"], frozenset({"grobiam"}))
-    weights = {w: lexicon.weight(w) for w in ("grobian", "grobiann", "gobian", "grobiam", "xrobian", "schurken", "schurx", "")}
+    weights = {w: lexicon.weight(toxicity.Place(w)) for w in ("grobian", "grobiann", "gobian", "grobiam", "xrobian", "schurken", "schurx", "")}
     assert weights == {"grobian": 1, "grobiann": 0.5, "gobian": 0.5, "grobiam": 0, "xrobian": 0.5, "schurken": 1, "schurx": 0.5, "": 0}
 
 
+def edits(a, b):
+    """Edit distance by the textbook table."""
+    row = list(range(len(b) + 1))
+    for i, c in enumerate(a, 1):
+        last, row = row, [i]
+        for j, d in enumerate(b, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (c != d)))
+    return row[-1]
+
+
+def test_automaton_equals_plain_edit_distance(monkeypatch):
+    monkeypatch.setattr(toxicity, "CACHED_NODES", 2000)
+    draw = random.Random(5)
+    some = lambda least, most, letters: "".join(draw.choices(letters, k=draw.randint(least, most)))
+    for _ in range(20):
+        terms = sorted({some(3, 11, "abc") + draw.choice(["", "$"]) for _ in range(6)})
+        lexicon = toxicity.Lexicon(terms)
+        for word in [some(0, 14, "abcx") for _ in range(60)] + [t.strip("$") + some(0, 2, "abx") for t in terms]:
+            errors = []
+            for term in terms:
+                own = term.removesuffix("$")
+                ends = [word] if term.endswith("$") else [word[:i] for i in range(1, len(word) + 1)]
+                errors += [e for e in (edits(own, x) for x in ends if x) if e <= (len(own) >= 5) + (len(own) >= 8)]
+            assert lexicon.weight(toxicity.Place(word)) == (0 if not errors else 0.5 if min(errors) else 1)
+
+
+def test_terms_and_words_of_any_length():
+    """Long terms count as short ones do, and parts of long words as those of short ones; the insults are invented."""
+    long = "grob" * 30
+    weights = toxicity.Weights(toxicity.Lexicon([long + "$", "schurk"]))
+    found = [weights[w.encode()] for w in (long, long + "x", long[:-3], "a-schurke", "a-" * 60 + "schurke", "a" * 60 + "schurke")]
+    assert found == [1, 0.5, 0, 1, 1, 0]
+    counted = {t for part in toxicity._term_counts([(f"{long}isch {long}e".encode(), 1)]) for t in part["term"]}
+    assert any(len(t) > 90 and long.startswith(t) for t in counted) and long + "e$" in counted
+
+
 def test_terms_are_found_in_every_place():
     """Errors at the start and in stems, short words, and text without spaces; the insults are harmless stand-ins."""
     weights = toxicity.Weights(toxicity.Lexicon(["grobian$", "schurk", "oaf$", "笨蛋"]))
