@@ -85,44 +85,50 @@ def _count_words(rows):
     yield {"word": list(found), "n": list(found.values())}
 
 
-def _contexts(texts: DataFrame, words: list[bytes]) -> DataFrame:
-    """``item, others, n, follows``: how often each item stands before (or after) each other item."""
+class Items(dict):
+    """The item of each word: its rank, or the bundle of its ending."""
+
+    def __missing__(self, word: bytes) -> int:
+        found = bundle(word)
+        if len(self) < FLUSH:
+            self[word] = found
+        return found
+
+
+def _neighbours(texts: DataFrame, words: list[bytes]) -> np.ndarray:
+    """A table of items by items, of one size for any corpus: how often the second comes right after the first."""
+    single = words[:SINGLE]
 
     def pairs(rows):
-        item = {w: i if i < SINGLE else bundle(w) for i, w in enumerate(words)}
-        parts, held = [], 0
+        item, table, parts, held = Items(zip(single, range(SINGLE))), np.zeros(ITEMS * ITEMS, np.int64), [], 0
 
-        def counted():
-            codes, n = np.unique(np.concatenate(parts or [np.zeros(0, np.int64)]), return_counts=True)
-            return {"a": codes // ITEMS, "b": codes % ITEMS, "n": n}
+        def add():
+            codes, n = np.unique(np.concatenate(parts), return_counts=True)
+            table[codes] += n
 
         for text, in rows:
-            own = np.array([item[w] if w in item else bundle(w) for w in [END, *tokens(text)]])
+            own = np.array([item[w] for w in [END, *tokens(text)]])
             parts.append(own[:-1] * ITEMS + own[1:])
             held += len(own)
             if held > HELD_TOKENS:
-                yield counted()
+                add()
                 parts, held = [], 0
-        yield counted()
+        if parts:
+            add()
+        codes = np.flatnonzero(table)
+        for some in np.array_split(codes, len(codes) // FLUSH + 1):
+            yield {"pair": some, "n": table[some]}
 
-    found = partial_rows(texts, pairs, "a int, b int, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
-    side = F.explode(F.array(F.struct(F.col("a").alias("item"), F.col("b").alias("other"), F.lit(True).alias("follows")),
-                             F.struct(F.col("b").alias("item"), F.col("a").alias("other"), F.lit(False).alias("follows"))))
-    return (found.select(side.alias("x"), "n").groupBy("x.item", "x.follows")
-            .agg(F.collect_list("x.other").alias("others"), F.collect_list("n").alias("n")))
+    found = partial_rows(texts, pairs, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(ITEMS * ITEMS)
+    table[found["pair"].to_numpy()] = found["n"].to_numpy()
+    return table.reshape(ITEMS, ITEMS)
 
 
-def _beside_classes(contexts: DataFrame, classes: np.ndarray, n_classes: int) -> tuple[np.ndarray, np.ndarray]:
+def _beside_classes(neighbours: np.ndarray, classes: np.ndarray, n_classes: int) -> tuple[np.ndarray, np.ndarray]:
     """Tables of items by classes: how often a class follows the item, and how often it comes before."""
-
-    def add(rows):
-        for item, follows, others, n in rows:
-            yield {"item": [item], "follows": [follows], "n": [np.bincount(classes[others], n, n_classes)]}
-
-    out = np.zeros((2, ITEMS, n_classes))
-    for r in partial_rows(contexts.select("item", "follows", "others", "n"), add, "item int, follows boolean, n array<double>").collect():
-        out[0 if r["follows"] else 1, r["item"]] = r["n"]
-    return out[0], out[1]
+    member = np.eye(n_classes)[classes]
+    return neighbours @ member, neighbours.T @ member
 
 
 def _xlogx(x: np.ndarray) -> np.ndarray:
@@ -293,10 +299,10 @@ def fit(texts: DataFrame, scratch: Scratch, n_classes: int = 48, sweeps: int = 8
 
     kinds, after = np.arange(ITEMS) % n_classes, np.zeros((ITEMS, n_classes))
     if words:
-        contexts = scratch.save(_contexts(texts, words)).df
+        neighbours = _neighbours(texts, words)
         for sweep in range(sweeps):
-            kinds = exchange(*_beside_classes(contexts, kinds, n_classes), kinds, (np.arange(ITEMS) // 3 + sweep) % 2 == 0)
-        after = _beside_classes(contexts, kinds, n_classes)[1]
+            kinds = exchange(*_beside_classes(neighbours, kinds, n_classes), kinds, (np.arange(ITEMS) // 3 + sweep) % 2 == 0)
+        after = _beside_classes(neighbours, kinds, n_classes)[1]
     table = np.zeros((n_classes, n_classes))
     word_kind = np.array([kinds[i if i < SINGLE else bundle(w)] for i, w in enumerate(words)], np.int64)
     endings = ENDING_WEIGHT * after[SINGLE:] / np.maximum(after[SINGLE:].sum(1, keepdims=True), 1)
