@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tracksight import queries as Q
 from tracksight.functions import columns as C
-from tracksight.operators import history
-from tracksight.settings import DEFAULT_AS_OF
+from tracksight.functions.time import parse_instant
+from tracksight.operators import history, staging
+from tracksight.settings import DEFAULT_AS_OF, DEFAULT_SETTINGS
 from tracksight.sources import landed
 
 
@@ -44,6 +45,45 @@ def test_cumulative_flow_equals_looking_at_every_issue_on_every_day(spark, data_
     assert got == dict(want)
 
 
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_figures_of_a_day_equal_those_of_the_rows_landed_until_then(spark, data_dir, folder):
+    issues = landed.read_issues(spark, os.path.join(data_dir, folder))
+    typed = staging.issue_columns(issues.withColumn("_updated", parse_instant("fields.updated")), ["loaded_at", "load_id"])
+    rows = [r for r in typed.withColumn("took", C.days_to_resolution()).collect() if r["loaded_at"]]
+    lowest = dt.datetime.min
+    want = {}
+    for day in {r["loaded_at"].date() for r in rows}:
+        current = {}
+        for r in rows:
+            order = (r["updated_date"] or lowest, r["loaded_at"], r["load_id"] or "")
+            if r["loaded_at"].date() <= day and (r["issue_id"] not in current or order > current[r["issue_id"]][0]):
+                current[r["issue_id"]] = order, r
+        projects, midnight = {}, dt.datetime.combine(day, dt.time())
+        for _, r in current.values():
+            projects.setdefault(r["project_id"], []).append(r)
+        for project, own in projects.items():
+            done = sum(r["status_category"] in DEFAULT_SETTINGS.project_done_labels for r in own)
+            late = sum(r["due_date"] is not None and (r["resolution_date"] or midnight) > r["due_date"] for r in own)
+            took = [r["took"] for r in own if r["took"] is not None]
+            want[day, project] = (len(own), done, pytest.approx(done / len(own) * 100), late, len(took),
+                                  pytest.approx(sum(took) / len(took)) if took else None)
+    found = history.kpi_history(issues).collect()
+    assert {tuple(r)[:2]: tuple(r)[2:] for r in found} == want and len(found) == len(want)
+
+
+def test_a_replayed_version_never_comes_back_and_a_moved_issue_counts_once(spark, data_dir):
+    """The versions are made up for the test: moved to another project, replayed late, then due and resolved."""
+    schema = landed.read_issues(spark, os.path.join(data_dir, "odd")).schema
+    def version(day, project, updated, **fields):
+        row = dict.fromkeys(schema.names) | {"id": "1", "loaded_at": dt.datetime(2024, 10, day, 2, tzinfo=dt.timezone.utc)}
+        return row | {"fields": {"project": {"id": project}, "created": "2024-10-01T00:00:00.000Z", "updated": f"2024-10-{updated:02}T00:00:00.000Z", **fields}}
+    rows = [version(2, "a", 1), version(4, "b", 3, duedate="2024-10-05"), version(5, "a", 1), version(6, "a", 1),
+            version(8, "b", 7, duedate="2024-10-05", resolutiondate="2024-10-04T00:00:00.000Z")]
+    found = history.kpi_history(spark.createDataFrame(rows, schema)).orderBy("day").collect()
+    assert [(r["day"].day, r["project_id"], r["total_issues"], r["overdue_issues"], r["avg_days_to_resolution"]) for r in found] == [
+        (2, "a", 1, 0, None), (4, "b", 1, 0, None), (5, "b", 1, 0, None), (6, "b", 1, 1, None), (8, "b", 1, 0, 3.0)]
+
+
 def test_velocity_fills_empty_weeks_and_stops_at_the_present_one(spark):
     rows = spark.createDataFrame([("a", "2024-12-10 10:00:00", 2.0), ("a", "2024-12-15 23:59:59", None), ("a", "2025-01-03 00:00:00", -4.0),
                                   ("a", "2025-01-06 00:00:00", 1.0), ("b", "2025-02-01 00:00:00", 1.0), (None, "2024-12-30 00:00:00", None),

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tracksight.functions import columns as C
 from tracksight.functions.time import as_of_literal, parse_instant, utc_wall_clock
-from tracksight.operators.staging import current_issues
+from tracksight.operators.current import latest_per_key
+from tracksight.operators.staging import current_issues, issue_columns
+from tracksight.settings import DEFAULT_SETTINGS, Settings
 
 
 def versions(listings: DataFrame, key: str, attributes: list[str]) -> DataFrame:
@@ -125,3 +127,51 @@ def project_velocity(details: DataFrame, as_of) -> DataFrame:
     first = F.col("n") == 0
     return filled.select("project_id", "week", F.when(first, F.col("resolved_issues")).otherwise(0).alias("resolved_issues"),
                          F.when(first, F.col("avg_days_to_resolution")).alias("avg_days_to_resolution"))
+
+
+def kpi_history(issues: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Figures of every project as they stood at the end of each day on which issues were landed.
+
+    A landed version counts from its day until a newer one of its issue arrives; late, replayed and repeated rows
+    replace nothing.  Each version only says what it adds on its first day and takes away after its last, so the
+    figures are running totals over rows per project and day, and no day's issues are ever listed again.
+    Rows without a ``loaded_at`` were landed on no day and are left out.
+    """
+    order = ["_updated", "loaded_at", "load_id"]
+    landed = issues.where("loaded_at is not null").withColumn("_day", utc_wall_clock("loaded_at").cast("date"))
+    days = landed.agg(F.array_sort(F.collect_set("_day")).alias("_days"))
+    of_day = latest_per_key(landed.withColumn("_updated", parse_instant("fields.updated")), ["id", "_day"], [F.col(c) for c in order])
+    typed = issue_columns(of_day, ["_day", F.struct(*order).alias("_order")])
+
+    in_time = Window.partitionBy("issue_id").orderBy("_day")
+    newest_before = F.max("_order").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    newer = typed.withColumn("_before", newest_before).where(F.col("_before").isNull() | (F.col("_order") > F.col("_before")))
+    following = newer.withColumn("_next", F.lead("_day").over(in_time))
+
+    one = lambda condition: F.coalesce(condition, F.lit(False)).cast("long")
+    taken = F.timestamp_diff("MICROSECOND", F.col("created_date"), F.col("resolution_date"))
+    late_from = F.when(F.col("resolution_date").isNull() & F.col("due_date").isNotNull(), F.greatest("_day", F.date_add(F.col("due_date").cast("date"), 1))).when(
+        F.col("resolution_date") > F.col("due_date"), F.col("_day"))
+    none = F.lit(0).cast("long")
+
+    def change(day: Column, sign: int, total=none, completed=none, overdue=none, resolved=none, micros=none) -> Column:
+        return F.struct(day.alias("day"), (sign * total).alias("total"), (sign * completed).alias("completed"), (sign * overdue).alias("overdue"),
+                        (sign * resolved).alias("resolved"), (sign * micros).cast("decimal(20,0)").alias("micros"))
+
+    figures = {"total": F.lit(1).cast("long"), "completed": one(F.col("status_category").isin(*settings.project_done_labels)),
+               "resolved": one(taken.isNotNull()), "micros": F.coalesce(taken, none)}
+    late = F.when(F.col("_next").isNull() | (late_from < F.col("_next")), late_from)
+    changes = F.array(change(F.col("_day"), 1, **figures), change(F.col("_next"), -1, **figures),
+                      change(late, 1, overdue=F.lit(1).cast("long")),
+                      change(F.when(late.isNotNull(), F.col("_next")), -1, overdue=F.lit(1).cast("long")))
+    names = ["total", "completed", "overdue", "resolved", "micros"]
+    daily = following.select("project_id", F.explode(changes).alias("c")).where("c.day is not null").groupBy(
+        "project_id", F.col("c.day").alias("_from")).agg(*[F.sum(f"c.{n}").alias(n) for n in names])
+    running = Window.partitionBy("project_id").orderBy("_from")
+    totals = daily.select("project_id", "_from", F.lead("_from").over(running).alias("_until"), *[F.sum(n).over(running).alias(n) for n in names])
+    within = F.filter("_days", lambda d: (d >= F.col("_from")) & (F.col("_until").isNull() | (d < F.col("_until"))))
+    return totals.where("total > 0").crossJoin(F.broadcast(days)).select("*", F.explode(within).alias("day")).select(
+        "day", "project_id", F.col("total").alias("total_issues"), F.col("completed").alias("completed_issues"),
+        (F.col("completed") / F.col("total") * 100).alias("completion_percentage"), F.col("overdue").alias("overdue_issues"),
+        F.col("resolved").alias("resolved_issues"),
+        F.when(F.col("resolved") > 0, F.col("micros").cast("double") / F.col("resolved") / F.lit(86400e6)).alias("avg_days_to_resolution"))

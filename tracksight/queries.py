@@ -600,6 +600,11 @@ def project_velocity(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Dat
     return history.project_velocity(stg_issues(spark, root).withColumn("days_to_resolution", C.days_to_resolution()), as_of)
 
 
+def kpi_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each project's dashboard figures as they stood after every day's loads."""
+    return history.kpi_history(landed.read_issues(spark, root))
+
+
 def dimension_history(spark: SparkSession, root: str) -> DataFrame:
     """Write every version of users and projects with its validity period; return the periods."""
     wh = _warehouse(spark)
