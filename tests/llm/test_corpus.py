@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -80,6 +81,15 @@ def test_repeated_passages(docs, no_docs, odd_docs):
     assert repeats.without_repeats(no_docs).collect() == []
 
 
+@pytest.mark.parametrize("size", [1, 40, 10**6])
+def test_tokens_in_parts_equal_plain_ones(odd_docs, size):
+    texts = [(r[1] or "").encode() for r in odd_docs] + [b"", b" \x0b\t", b"A\xc3\x84 b\x0c\nA "]
+    parts = list(class_model.tokenized(pa.array(texts, pa.binary()), size))
+    found = [[p.found[i].as_py() for i in p.at[a:b]] for p in parts for a, b in pairwise(p.edges)]
+    assert found == [[*t.lower().split(), b""] for t in texts]
+    assert list(class_model.tokenized(pa.array([], pa.binary()), size)) == []
+
+
 def test_class_model_counts_exactly_and_beats_single_words(docs, no_docs, scratch, odd_docs, monkeypatch):
     monkeypatch.setattr(class_model, "HEAD", 20)
     train = docs.where("doc_id % 5 != 0")
@@ -100,7 +110,6 @@ def test_class_model_counts_exactly_and_beats_single_words(docs, no_docs, scratc
 def test_class_model_scores_equal_a_plain_count(spark, docs, scratch, odd_docs, monkeypatch):
     """Probabilities by the textbook formulas, from the training texts and each word's kind and class."""
     monkeypatch.setattr(class_model, "HEAD", 20)
-    monkeypatch.setattr(class_model, "HELD_TOKENS", 3000)
     train = docs.where("doc_id % 5 != 0")
     model = class_model.fit(train, scratch, n_classes=5, sweeps=4)
     tokens = lambda text: [b"", *(text or "").encode().lower().split(), b""]

@@ -22,7 +22,8 @@ what the first word follows.  A null text is an empty one: an end.  Without any
 
 from __future__ import annotations
 
-from collections import Counter
+from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 from zlib import crc32
 
@@ -32,18 +33,20 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from tracksight.llm.columns import partial_rows, per_row, text_bytes
+from tracksight.llm.columns import text_bytes
 from tracksight.session import Scratch
 
 HEAD = 131_072
 SINGLE = 2048
 BUNDLES = 512
 ITEMS = SINGLE + BUNDLES
-END = b""
 FLUSH = 500_000
-HELD_TOKENS = 1_000_000
+HELD_BYTES = 8_000_000
 ENDING_WEIGHT = 10.0
+SEEN = "struct<n_tokens long, n_known long, base_score double, score double, words array<binary>, kinds array<int>, new_classes array<int>>"
 
 
 class ClassModel(NamedTuple):
@@ -67,59 +70,65 @@ class ClassModel(NamedTuple):
     discount: float
 
 
-def tokens(text: bytes) -> list[bytes]:
-    return [*text.lower().split(), END]
+class Tokenized(NamedTuple):
+    """Texts end to end: where each begins (and the last ends), the place of every token in ``found``, and the distinct tokens."""
+
+    edges: np.ndarray
+    at: np.ndarray
+    found: pa.Array
+
+
+def tokenized(texts: pa.Array, size: int = HELD_BYTES) -> Iterator[Tokenized]:
+    """The tokens of binary texts, in parts of about ``size`` bytes or one text."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
+    cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), len(texts)]
+    for a, b in pairwise(cuts):
+        if a < b:
+            own = pc.ascii_trim_whitespace(pc.ascii_lower(texts.slice(a, b - a).view(pa.string())))
+            # White space at the end makes an empty word after it: the end.  An empty text is one already.
+            own = pc.if_else(pc.equal(pc.binary_length(own), 0), own, pc.binary_join_element_wise(own, "", " "))
+            words = pc.ascii_split_whitespace(own)
+            encoded = words.values.dictionary_encode()
+            yield Tokenized(words.offsets.to_numpy(), encoded.indices.to_numpy().astype(np.int64), encoded.dictionary.view(pa.binary()))
 
 
 def bundle(word: bytes) -> int:
     return SINGLE + crc32(word[-3:]) % BUNDLES
 
 
-def _count_words(rows):
-    found = Counter()
-    for text, in rows:
-        found.update(tokens(text))
-        if len(found) > FLUSH:
-            yield {"word": list(found), "n": list(found.values())}
-            found.clear()
-    yield {"word": list(found), "n": list(found.values())}
+def _ranks(found: pa.Array, head: pa.Array) -> np.ndarray:
+    """The place of each word in ``head``, or -1."""
+    return pc.index_in(found, head).fill_null(-1).to_numpy().astype(np.int64)
+
 
+def _endings(found: pa.Array) -> np.ndarray:
+    """The number of each word's bundle, from 0."""
+    return np.array([bundle(w) - SINGLE for w in found.to_pylist()], np.int64)
 
-class Items(dict):
-    """The item of each word: its rank, or the bundle of its ending."""
 
-    def __missing__(self, word: bytes) -> int:
-        found = bundle(word)
-        if len(self) < FLUSH:
-            self[word] = found
-        return found
+def _count_words(batches):
+    for b in batches:
+        for _, at, found in tokenized(b.column(0)):
+            yield pa.RecordBatch.from_arrays([found, pa.array(np.bincount(at))], ["word", "n"])
 
 
 def _neighbours(texts: DataFrame, words: list[bytes]) -> np.ndarray:
     """A table of items by items, of one size for any corpus: how often the second comes right after the first."""
-    single = words[:SINGLE]
-
-    def pairs(rows):
-        item, table, parts, held = Items(zip(single, range(SINGLE))), np.zeros(ITEMS * ITEMS, np.int64), [], 0
-
-        def add():
-            codes, n = np.unique(np.concatenate(parts), return_counts=True)
-            table[codes] += n
-
-        for text, in rows:
-            own = np.array([item[w] for w in [END, *tokens(text)]])
-            parts.append(own[:-1] * ITEMS + own[1:])
-            held += len(own)
-            if held > HELD_TOKENS:
-                add()
-                parts, held = [], 0
-        if parts:
-            add()
+    single = pa.array(words[:SINGLE], pa.binary())
+
+    def pairs(batches):
+        table = np.zeros(ITEMS * ITEMS, np.int64)
+        for b in batches:
+            for _, at, found in tokenized(b.column(0)):
+                rank = _ranks(found, single)
+                own = np.where(rank >= 0, rank, SINGLE + _endings(found))[at]
+                # The last token is an end, and so is what the first one follows.
+                np.add.at(table, np.roll(own, 1) * ITEMS + own, 1)
         codes = np.flatnonzero(table)
         for some in np.array_split(codes, len(codes) // FLUSH + 1):
-            yield {"pair": some, "n": table[some]}
+            yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array(table[some])], ["pair", "n"])
 
-    found = partial_rows(texts, pairs, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    found = texts.mapInArrow(pairs, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     table = np.zeros(ITEMS * ITEMS)
     table[found["pair"].to_numpy()] = found["n"].to_numpy()
     return table.reshape(ITEMS, ITEMS)
@@ -165,33 +174,19 @@ def tail_id() -> Column:
 
 def _after_kinds(texts: DataFrame, words: list[bytes], word_kind: np.ndarray, bundle_kind: np.ndarray, n_kinds: int) -> DataFrame:
     """``id, ending, after``: how often each training word follows each kind, as packed doubles."""
-
     head = pa.array(words, pa.binary())
 
-    def counted(own: list[bytes]) -> pa.RecordBatch:
-        encoded = pa.array(own, pa.binary()).dictionary_encode()
-        at, found = encoded.indices.to_numpy(), encoded.dictionary
-        rank = pc.index_in(found, head).fill_null(-1).to_numpy()
-        endings = np.array([bundle(w) - SINGLE for w in found.to_pylist()])
-        ids = np.array([r if r >= 0 else _tail_hash(w.as_py()) for w, r in zip(found, rank.tolist())], np.int64)
-        kinds = np.where(rank >= 0, word_kind[rank], bundle_kind[endings])
-        codes, n = np.unique(at[1:] * np.int64(n_kinds) + kinds[at[:-1]], return_counts=True)
-        word, edges = np.unique(codes // n_kinds, return_index=True)
-        packed = pa.py_buffer((n * n_kinds + codes % n_kinds).astype("<u4"))
-        bounds = pa.py_buffer((np.append(edges, len(codes)) * 4).astype(np.int32))
-        return pa.RecordBatch.from_arrays([pa.array(ids[word]), pa.array(endings[word], pa.int32()), pa.Array.from_buffers(pa.binary(), len(word), [None, bounds, packed])],
-                                          ["id", "ending", "part"])
-
     def count(batches):
-        # Every text ends in an end, which so comes before the next one's first word.
-        own = [END]
-        for text in (t.as_py() for b in batches for t in b.column(0)):
-            own += tokens(text)
-            if len(own) > HELD_TOKENS:
-                yield counted(own)
-                own = [END]
-        if len(own) > 1:
-            yield counted(own)
+        for b in batches:
+            for _, at, found in tokenized(b.column(0)):
+                rank, endings = _ranks(found, head), _endings(found)
+                ids = np.array([r if r >= 0 else _tail_hash(w) for w, r in zip(found.to_pylist(), rank.tolist())], np.int64)
+                kinds = np.where(rank >= 0, word_kind[rank], bundle_kind[endings])[at]
+                codes, n = np.unique(at * n_kinds + np.roll(kinds, 1), return_counts=True)
+                edges = np.searchsorted(codes, np.arange(len(found) + 1) * n_kinds)
+                packed = pa.py_buffer((n * n_kinds + codes % n_kinds).astype("<u4"))
+                parts = pa.Array.from_buffers(pa.binary(), len(found), [None, pa.py_buffer((edges * 4).astype(np.int32)), packed])
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(endings.astype(np.int32)), parts], ["id", "ending", "part"])
 
     def add(batches):
         """Sum the rows of each word, which come one after the other."""
@@ -230,33 +225,46 @@ def likeliest(after: np.ndarray, table: np.ndarray) -> np.ndarray:
     return np.einsum("wk,kc->wc", after, share).argmax(1)
 
 
-def _choose(after: DataFrame, table: np.ndarray, endings: np.ndarray) -> DataFrame:
+class Choice(NamedTuple):
+    """How words choose a class: the likeliest under ``table``, or without one their own kind."""
+
+    kinds: np.ndarray
+    endings: np.ndarray
+    table: np.ndarray | None = None
+
+    def __call__(self, words: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Counts after kinds and classes of rows ``id, ending, after``."""
+        ids, endings = words.column(0).to_numpy(), words.column(1).to_numpy()
+        counts = np.frombuffer(b"".join(words.column(2).to_pylist())).reshape(len(ids), -1)
+        if self.table is not None:
+            return counts, likeliest(counts + self.endings[endings], self.table)
+        return counts, self.kinds[np.where((ids >= 0) & (ids < SINGLE), ids, SINGLE + endings)]
+
+
+def _classes(after: DataFrame, choice: Choice) -> DataFrame:
     """``id, class`` of every word."""
-    n_kinds = len(table)
 
     def choose(batches):
         for b in batches:
-            counts = np.frombuffer(b"".join(b.column(2).to_pylist())).reshape(-1, n_kinds)
-            chosen = likeliest(counts + endings[b.column(1).to_numpy()], table)
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(chosen, pa.int32()), b.column(2)], ["id", "class", "after"])
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(choice(b)[1].astype(np.int32))], ["id", "class"])
 
-    return after.mapInArrow(choose, "id long, class int, after binary")
+    return after.mapInArrow(choose, "id long, class int")
 
 
-def _class_table(chosen: DataFrame, n_kinds: int, n_classes: int) -> tuple[np.ndarray, np.ndarray]:
+def _class_table(after: DataFrame, choice: Choice, n_kinds: int, n_classes: int) -> tuple[np.ndarray, np.ndarray]:
     """How often each kind stands before each class, and the number of words in each class."""
 
     def add(batches):
-        table, words = np.zeros((n_classes, n_kinds)), np.zeros(n_classes)
+        table, words = np.zeros((n_kinds, n_classes)), np.zeros(n_classes)
         for b in batches:
-            own = b.column(1).to_numpy()
-            np.add.at(table, own, np.frombuffer(b"".join(b.column(2).to_pylist())).reshape(-1, n_kinds))
+            counts, own = choice(b)
+            table += [np.bincount(own, n, n_classes) for n in counts.T]
             words += np.bincount(own, minlength=n_classes)
-        values = np.append(table.T.ravel(), words)
+        values = np.append(table.ravel(), words)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values)), pa.int32()), pa.array(values)], ["cell", "n"])
 
     summed = np.zeros(n_kinds * n_classes + n_classes)
-    for cell, n in chosen.mapInArrow(add, "cell int, n double").groupBy("cell").agg(F.sum("n")).collect():
+    for cell, n in after.mapInArrow(add, "cell int, n double").groupBy("cell").agg(F.sum("n")).collect():
         summed[cell] = n
     return summed[:-n_classes].reshape(n_kinds, n_classes), summed[-n_classes:]
 
@@ -272,17 +280,15 @@ def exchange_all(after: DataFrame, kinds: np.ndarray, endings: np.ndarray, sweep
     Words begin in their own kind.  ``endings`` is what words of each ending follow, scaled to the weight it has for one word.
     """
     n = endings.shape[1]
-    single = F.get(F.lit(kinds[:SINGLE].tolist()), F.col("id").cast("int"))
-    kind = F.when((F.col("id") >= 0) & (F.col("id") < SINGLE), single).otherwise(F.get(F.lit(kinds[SINGLE:].tolist()), F.col("ending")))
-    chosen = after.select("id", kind.cast("int").alias("class"), "after")
-    best = chosen, *_class_table(chosen, n, n)
+    choice = Choice(kinds, endings)
+    best = choice, *_class_table(after, choice, n, n)
     for _ in range(sweeps):
-        chosen = _choose(after, best[1], endings)
-        found = chosen, *_class_table(chosen, n, n)
+        choice = Choice(kinds, endings, best[1])
+        found = choice, *_class_table(after, choice, n, n)
         if likelihood(found[1]) <= likelihood(best[1]):
             break
         best = found
-    return best
+    return _classes(after, best[0]), *best[1:]
 
 
 def fit(texts: DataFrame, scratch: Scratch, n_classes: int = 48, sweeps: int = 8, word_sweeps: int = 6) -> ClassModel:
@@ -291,7 +297,7 @@ def fit(texts: DataFrame, scratch: Scratch, n_classes: int = 48, sweeps: int = 8
     ``sweeps`` are those of the small clustering, ``word_sweeps`` the most over all words.
     """
     texts = texts.select(text_bytes().alias("text"))
-    counts = scratch.save(partial_rows(texts, _count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))).df
+    counts = scratch.save(texts.mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))).df
     total, types, once, twice = counts.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     head = counts.orderBy(F.desc("n"), "word").limit(HEAD).collect()
     words, frequency = [bytes(r["word"]) for r in head], np.array([r["n"] for r in head], np.int64)
@@ -310,7 +316,7 @@ def fit(texts: DataFrame, scratch: Scratch, n_classes: int = 48, sweeps: int = 8
     if words:
         followed = scratch.save(_after_kinds(texts, words, word_kind, kinds[SINGLE:], n_classes)).df
         chosen, table, in_classes = exchange_all(followed, kinds, endings, word_sweeps)
-        chosen = scratch.save(chosen.select("id", "class")).df
+        chosen = scratch.save(chosen).df
         of_head = chosen.where("id >= 0").toArrow()
         word_class = np.zeros(len(words), np.int64)
         word_class[of_head["id"].to_numpy()] = of_head["class"].to_numpy()
@@ -330,34 +336,34 @@ def score(docs: DataFrame, model: ClassModel, scratch: Scratch) -> DataFrame:
 
     Scores are log10 probabilities: ``score`` of the model, ``base_score`` of single words with one added to each count.
     """
-    words, n, move, all_ = model.words, model.frequency, model.move, model.tokens + model.types + 1
+    n, move, all_ = model.frequency, model.move, model.tokens + model.types + 1
     in_class, discount, n_classes = np.log10(model.class_tokens + 1), model.discount, len(model.class_tokens)
-    of_word, word_kind, bundle_kind, bundle_class = model.word_class, model.word_kind, model.bundle_kind, model.bundle_class
-    prepared = []
-
-    def prepare():
-        within = np.log10(np.maximum(n - discount, 1e-9)) - in_class[of_word]
-        return {w: i for i, w in enumerate(words)}, np.log10((n + 1) / all_), within
-
-    def one(text: bytes):
-        if not prepared:
-            prepared.extend(prepare())
-        index, alone, within = prepared
-        own = tokens(text)
-        at = np.array([index.get(w, -1) for w in [END, *own]])
-        rare = np.flatnonzero(at < 0)
-        endings = [bundle(own[i - 1] if i else END) - SINGLE for i in rare.tolist()]
-        kind = np.zeros(len(at), np.int64)
-        kind[at >= 0] = word_kind[at[at >= 0]]
-        kind[rare] = bundle_kind[endings]
-        place = np.flatnonzero(at[1:] >= 0)
-        known = at[1:][place]
-        later = [(i - 1, e) for i, e in zip(rare.tolist(), endings) if i]
-        return (len(own), len(known), float(alone[known].sum()), float(within[known].sum() + move[kind[place], of_word[known]].sum()),
-                [own[i] for i, _ in later], [int(kind[i]) for i, _ in later], [int(bundle_class[e]) for _, e in later])
-
-    seen = per_row(one, "struct<n_tokens long, n_known long, base_score double, score double, words array<binary>, "
-                   "kinds array<int>, new_classes array<int>>", text_bytes())
+    head, bundle_kind, bundle_class = pa.array(model.words, pa.binary()), model.bundle_kind, model.bundle_class
+    # Words outside the head have rank -1 and so the last value, which adds nothing.
+    word_kind, of_word = np.append(model.word_kind, 0), np.append(model.word_class, 0)
+    alone = np.append(np.log10((n + 1) / all_), 0.0)
+    within = np.append(np.log10(np.maximum(n - discount, 1e-9)) - in_class[model.word_class], 0.0)
+    kind = to_arrow_type(DataType.fromDDL(SEEN))
+
+    def part(edges: np.ndarray, at: np.ndarray, found: pa.Array) -> pa.Array:
+        rank, endings, n_docs = _ranks(found, head), _endings(found), len(edges) - 1
+        before = np.roll(np.where(rank >= 0, word_kind[rank], bundle_kind[endings])[at], 1)
+        doc, own = np.repeat(np.arange(n_docs), np.diff(edges)), rank[at]
+        known = own >= 0
+        rare = np.flatnonzero(~known)
+        starts = pa.array(np.append(0, np.cumsum(np.bincount(doc[rare], minlength=n_docs))).astype(np.int32))
+        listed = lambda values: pa.ListArray.from_arrays(starts, values)
+        return pa.StructArray.from_arrays([
+            pa.array(np.diff(edges).astype(np.int64)), pa.array(np.bincount(doc, known, n_docs).astype(np.int64)),
+            pa.array(np.bincount(doc, alone[own], n_docs)),
+            pa.array(np.bincount(doc, np.where(known, within[own] + move[before, of_word[own]], 0), n_docs)),
+            listed(found.take(pa.array(at[rare]))), listed(pa.array(before[rare].astype(np.int32))),
+            listed(pa.array(bundle_class[endings[at[rare]]].astype(np.int32)))], fields=list(kind))
+
+    def seen_in(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([pa.array([], kind), *(part(*own) for own in tokenized(texts))])
+
+    seen = F.arrow_udf(seen_in, DataType.fromDDL(SEEN))(text_bytes())
     parts = scratch.save(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").dropFields("text").alias("row"), seen.alias("seen"))).df
     rare = parts.select("key", F.explode(F.arrays_zip("seen.words", "seen.kinds", "seen.new_classes")).alias("x")).select(
         "key", F.col("x.words").alias("word"), F.col("x.kinds").alias("kind"), F.col("x.new_classes").alias("new_class"))
