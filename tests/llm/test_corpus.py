@@ -63,7 +63,9 @@ def test_one_document_of_each_group_stays(docs, no_docs, scratch):
     assert simhash.keep_one(no_docs, scratch).collect() == [] and simhash.keep_one(docs, scratch).columns == docs.columns
 
 
-def test_repeated_passages(docs, no_docs, odd_docs):
+@pytest.mark.parametrize("filter_bits", [repeats.FILTER_BITS, 18, 6])
+def test_repeated_passages(docs, no_docs, odd_docs, filter_bits):
+    """Exact whether the filter has room or is full."""
     holders = defaultdict(set)
     for doc_id, text, *_ in odd_docs:
         words = (text or "").split()
@@ -76,9 +78,9 @@ def test_repeated_passages(docs, no_docs, odd_docs):
         gone = {i + k for i in range(len(words) - 12) for k in range(13)
                 if doc_id is not None and min(holders[tuple(words[i:i + 13])]) < doc_id}
         expected[doc_id, len(words), len(gone), " ".join(w for i, w in enumerate(words) if i not in gone)] += 1
-    found = repeats.without_repeats(docs).collect()
+    found = repeats.without_repeats(docs, filter_bits).collect()
     assert Counter((r[0], r[1], r[2], bytes(r[3]).decode()) for r in found) == expected
-    assert repeats.without_repeats(no_docs).collect() == []
+    assert repeats.without_repeats(no_docs, filter_bits).collect() == []
 
 
 @pytest.mark.parametrize("size", [1, 40, 10**6])

@@ -13,8 +13,9 @@ own documents first and asks only for the first holder of each window, so a
 passage that a third of all documents share is one row a task, not one a
 document.
 
-The filter never loses a repeat.  When far more blocks than ``FILTER_BITS / 10``
-fill it up, more windows are compared than need be.  Null and empty texts have
+The filter never loses a repeat.  It has ``2**filter_bits`` bits of either kind, 64 MB
+in all by default; when far more blocks than a tenth of that fill it up, more
+windows are compared than need be.  One more bit doubles both.  Null and empty texts have
 no words.  Rows without an id keep all words and remove none; equal ids do not
 remove each other's.
 """
@@ -54,10 +55,10 @@ def rolling(hashes: np.ndarray, size: int) -> np.ndarray:
     return out ^ (out >> np.uint64(32))
 
 
-def bits(hashes: np.ndarray) -> list[np.ndarray]:
-    """The places of each hash in the filter."""
+def bits(hashes: np.ndarray, filter_bits: int) -> list[np.ndarray]:
+    """The places of each hash in a filter of ``2**filter_bits`` bits."""
     spread = [hashes * np.uint64(odd) for odd in (0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)[:PROBES]]
-    return [(x >> np.uint64(64 - FILTER_BITS)).astype(np.int64) for x in spread]
+    return [(x >> np.uint64(64 - filter_bits)).astype(np.int64) for x in spread]
 
 
 class Chunk:
@@ -94,9 +95,10 @@ def chunks(rows):
         yield Chunk(held, words, known)
 
 
-def block_filter(docs: DataFrame) -> np.ndarray:
+def block_filter(docs: DataFrame, filter_bits: int = FILTER_BITS) -> np.ndarray:
     """Packed bits of all blocks (row 0), and of those in several documents (row 1)."""
-    segments, size = 1 << (FILTER_BITS - SEGMENT_BITS), 1 << SEGMENT_BITS
+    size = 1 << min(SEGMENT_BITS, filter_bits)
+    segments = (1 << filter_bits) // size
 
     def by_segment(places: np.ndarray) -> list[bytes]:
         places = np.unique(places)
@@ -111,8 +113,8 @@ def block_filter(docs: DataFrame) -> np.ndarray:
             order = np.lexsort((doc, hashes))
             hashes, doc = hashes[order], doc[order]
             again = hashes[1:][(hashes[1:] == hashes[:-1]) & (doc[1:] != doc[:-1])]
-            yield {"segment": range(segments), "seen": by_segment(np.concatenate(bits(hashes))),
-                   "shared": by_segment(np.concatenate(bits(again)))}
+            yield {"segment": range(segments), "seen": by_segment(np.concatenate(bits(hashes, filter_bits))),
+                   "shared": by_segment(np.concatenate(bits(again, filter_bits)))}
 
     def merged(rows):
         held: dict[int, np.ndarray] = {}
@@ -137,12 +139,12 @@ def _runs(starts: np.ndarray) -> list[int]:
     return np.stack([starts[np.r_[0, cut + 1]], starts[np.r_[cut, len(starts) - 1]]], 1).ravel().tolist()
 
 
-def repeated_windows(docs: DataFrame) -> DataFrame:
+def repeated_windows(docs: DataFrame, filter_bits: int = FILTER_BITS) -> DataFrame:
     """``doc_id, text_hash, places, runs``: where windows start that a smaller id has.
 
     ``runs`` holds the first and last start of every unbroken run, ``places`` single starts.
     """
-    packed = docs.sparkSession.sparkContext.broadcast(compress(block_filter(docs).tobytes(), 1))
+    packed = docs.sparkSession.sparkContext.broadcast(compress(block_filter(docs, filter_bits).tobytes(), 1))
     held = []
 
     def anchored(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
@@ -152,7 +154,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
         starts, hashes = chunk.windows(BLOCK)
         which = (chunk.place[starts] % BLOCK == 0).astype(np.int64)
         hit = np.ones(len(starts), bool)
-        for at in bits(hashes):
+        for at in bits(hashes, filter_bits):
             hit &= (held[0][which, at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
         anchors = np.zeros(len(chunk.doc) + 1, np.int64)
         anchors[starts[hit] + 1] = 1
@@ -191,7 +193,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
         F.collect_list("place").alias("places"), F.flatten(F.collect_list("runs")).alias("runs"))
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, filter_bits: int = FILTER_BITS) -> DataFrame:
     """``doc_id, n_words, n_removed, kept``: every document's words that stay, joined by single spaces."""
 
     def one(text: bytes, places: list[int] | None, runs: list[int] | None):
@@ -204,7 +206,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         kept = np.flatnonzero(np.cumsum(change[:-1]) == 0)
         return len(words), len(words) - len(kept), b" ".join([words[i] for i in kept])
 
-    gone = repeated_windows(docs).withColumnsRenamed({"doc_id": "id", "text_hash": "hash"})
+    gone = repeated_windows(docs, filter_bits).withColumnsRenamed({"doc_id": "id", "text_hash": "hash"})
     own = docs.select("doc_id", text_bytes().alias("bytes"), F.hash("text").alias("text_hash"))
     joined = own.join(gone, (F.col("doc_id") == F.col("id")) & (F.col("text_hash") == F.col("hash")), "left")
     found = per_row(one, "struct<n_words long, n_removed long, kept binary>", F.col("bytes"), F.col("places"), F.col("runs"))
