@@ -58,6 +58,13 @@ def test_texts_worked_on_together_stay_apart(monkeypatch):
     assert periodic_runs._runs_of_texts(texts, 4, 6) == together
 
 
+def test_a_batch_may_end_where_texts_are_worked_on(spark):
+    long_text = "a b c " * (periodic_runs.WORDS_AT_ONCE // 3 + 1)
+    rows = spark.createDataFrame([("x y",), (long_text,)], "text string").coalesce(1)
+    found = rows.select(periodic_runs.collapse().alias("found")).select("found.*").collect()
+    assert [(r["n_words"], r["kept"]) for r in found] == [(2, "x y"), (len(long_text) // 2, "a b c")]
+
+
 def test_odd_rows_and_empty_tables(spark, docs, no_docs):
     found = docs.withColumn("found", periodic_runs.collapse()).select("text", "found.*").collect()
     assert len(found) == docs.count()

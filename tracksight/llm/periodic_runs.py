@@ -169,7 +169,7 @@ def _may_repeat(ids: np.ndarray, text: np.ndarray, n_texts: int, words: int) ->
 
 
 def _runs_of_texts(texts: list[list[bytes]], min_repeats: int, min_words: int) -> list[list[Run]]:
-    sizes = np.array([len(words) for words in texts])
+    sizes = np.array([len(words) for words in texts], np.int64)
     encoded = pa.array([w for words in texts for w in words], pa.binary()).dictionary_encode()
     ids, text = encoded.indices.to_numpy(), np.repeat(np.arange(len(texts)), sizes)
     # Suffixes one period apart, at the start of a run, have at least so many words in common.
