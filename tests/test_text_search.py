@@ -63,3 +63,13 @@ def test_joining_bucketed_facts_moves_neither(spark, data_dir):
         assert "SortMergeJoin" in plan and "Exchange" not in plan
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_words_are_counted_on_their_own_row(spark):
+    texts = spark.createDataFrame([("1", "A-1", ["a", "a", "b", "c", "c", "c"]), ("2", "A-2", []), ("3", "A-3", ["c"])],
+                                  "issue_id string, issue_key string, words array<string>")
+    found = text_search.with_counts(texts)
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("1", "A-1", 6, "a", 2), ("1", "A-1", 6, "b", 1), ("1", "A-1", 6, "c", 3), ("3", "A-3", 1, "c", 1)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Aggregate" not in plan

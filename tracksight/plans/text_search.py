@@ -32,17 +32,27 @@ def words(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(whole, F.lit(WORD), 0), F.lower)
 
 
+def with_counts(texts: DataFrame) -> DataFrame:
+    """A row for each distinct word of a text, with ``times`` it stands there; ``words`` of each text are sorted.
+
+    All of a text's words lie on its row, so they are counted there instead of grouping the words of all texts.
+    """
+    starts = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: (i == 0) | (F.get("words", i) != F.get("words", i - 1)))
+    placed = texts.where(F.size("words") > 0).withColumn("starts", starts)
+    counts = F.transform("starts", lambda i, k: F.struct(
+        F.get("words", i).alias("word"), (F.coalesce(F.get("starts", k + 1), F.size("words")) - i).cast("long").alias("times")))
+    return placed.select("issue_id", "issue_key", F.size("words").alias("length"), F.inline(counts))
+
+
 def index_issues(wh: Warehouse, landed: DataFrame) -> None:
     """Write and publish ``word_index`` and ``word_index_size`` for the summaries and comments of current issues."""
     bodies = F.transform("fields.comment.comments", lambda c: c["body"])
     texts = current_issues(landed).select(F.col("id").alias("issue_id"), F.col("key").alias("issue_key"),
-                                          words(F.concat_ws("\n", "fields.summary", bodies)).alias("words"))
+                                          F.sort_array(words(F.concat_ws("\n", "fields.summary", bodies))).alias("words"))
     with publishing(wh):
         texts = wh.stash(texts)
         wh.write("word_index_size", texts.agg(F.count("*").alias("n_issues"), F.avg(F.size("words")).alias("mean_length")))
-        found = texts.select("issue_id", "issue_key", F.size("words").alias("length"), F.explode("words").alias("word"))
-        postings = found.groupBy("word", "issue_id", "issue_key", "length").agg(F.count("*").alias("times"))
-        wh.write_parts("word_index", postings, "word", set(range(wh.parts)), order=["word"])
+        wh.write_parts("word_index", with_counts(texts), "word", set(range(wh.parts)), order=["word"])
 
 
 def search_texts(wh: Warehouse, searches: list[str]) -> DataFrame:
