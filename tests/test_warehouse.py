@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from compare import spark_rows
 from tracksight import queries as Q
+from tracksight.operators import merge
 from tracksight.plans import jobs
 from tracksight.plans.warehouse import Warehouse
 from tracksight.settings import DEFAULT_AS_OF
@@ -152,3 +153,47 @@ def test_whole_tables_can_become_ones_in_parts_and_back(spark, tmp_path):
         write()
         wh.publish()
     assert 1 <= wh.read("t").count() < 20 and wh.read("t").columns == ["id"] and not wh.is_in_parts("t")
+
+
+def test_new_tables_are_moved_into_place_also_after_a_cut(spark, tmp_path, monkeypatch):
+    rows = spark.range(40)
+    wh = Warehouse(spark, str(tmp_path), parts=4)
+    wh.write_parts("roots", rows, "id", {0, 1, 2, 3})
+    wh.write("whole", rows)
+    note = Warehouse._note
+
+    def cut_off(self, changes):
+        if not changes:
+            raise OSError("machine lost")
+        note(self, changes)
+
+    monkeypatch.setattr(Warehouse, "_note", cut_off)
+    with pytest.raises(OSError):
+        wh.publish()
+    monkeypatch.undo()
+    again = Warehouse(spark, str(tmp_path), parts=4)
+    assert (again.read("roots").count(), again.read("whole").count()) == (40, 40)
+    assert list(Path(wh.root, "steps").rglob("*.parquet")) == []
+
+
+def test_kept_rows_stay_with_new_columns_beside_them(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path), parts=4)
+    wh.write_parts("t", spark.createDataFrame([("1", "a"), ("2", "b"), (None, "c")], "id string, x string"), "id", {0, 1, 2, 3})
+    wh.publish()
+    batch = spark.createDataFrame([("n", "2"), ("n", None), ("n", "3")], "new string, id string")
+    kept, known = merge.split_by_keys(wh.read("t"), batch, "id")
+    assert {r["x"] for r in known.collect()} == {"b", "c"}
+    back = wh.write_parts("t", batch, "id", {0, 1, 2, 3}, kept=kept)
+    assert back.columns == ["id", "x", "new"]
+    wh.publish()
+    assert {tuple(r) for r in wh.read("t").select("id", "x", "new").collect()} == {("1", "a", None), ("2", None, "n"), (None, None, "n"), ("3", None, "n")}
+
+
+def test_a_later_load_does_not_shuffle_what_is_stored(spark, root, tmp_path, monkeypatch):
+    issues = landed.read_issues(spark, root)
+    wh = Warehouse(spark, str(tmp_path), parts=4)
+    jobs.extract_load(wh, issues)
+    shuffled, write = {}, Warehouse._write_parts
+    monkeypatch.setattr(Warehouse, "_write_parts", lambda self, name, df, *rest: (shuffled.update({name: df.count()}), write(self, name, df, *rest))[1])
+    jobs.extract_load(wh, issues.limit(1))
+    assert shuffled["issues"] == 1 and wh.read("issues").count() == Q.stg_issues(spark, root).count()
