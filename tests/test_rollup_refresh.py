@@ -72,4 +72,4 @@ def test_a_failed_refresh_keeps_the_rollups(spark, data_dir, tmp_path):
     with pytest.raises(Exception, match="lost"):
         refresh_rollups(wh, issues.withColumn("load_id", F.raise_error(F.lit("lost")).cast("string")))
     assert _stored(wh) == before
-    assert Q.rollup_refresh(spark, os.path.join(data_dir, "sf0.001")).count() > 0
+    assert Q.rollup_refresh(spark, os.path.join(data_dir, "sf0.01")).count() > 0
