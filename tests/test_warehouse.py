@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from compare import spark_rows
@@ -45,6 +46,10 @@ def test_marts_from_raw_tables_equal_marts_from_landed(spark, root, loaded, mart
     _same(loaded.read(mart), getattr(Q, mart)(spark, root))
 
 
+def test_changelog_from_raw_tables_keeps_its_row_ids(spark, root, loaded):
+    _same(loaded.read("stg_changelog").drop("item_pos"), Q.stg_changelog(spark, root))
+
+
 def test_loading_in_batches_equals_one_load(spark, root, tmp_path):
     issues = landed.read_issues(spark, root)
     users = landed.read_users(spark, root)
@@ -197,3 +202,15 @@ def test_a_later_load_does_not_shuffle_what_is_stored(spark, root, tmp_path, mon
     monkeypatch.setattr(Warehouse, "_write_parts", lambda self, name, df, *rest: (shuffled.update({name: df.count()}), write(self, name, df, *rest))[1])
     jobs.extract_load(wh, issues.limit(1))
     assert shuffled["issues"] == 1 and wh.read("issues").count() == Q.stg_issues(spark, root).count()
+
+
+def test_a_load_shuffles_issues_only_to_pick_their_newest_versions(spark, root, tmp_path, monkeypatch):
+    shuffles, parquet = {}, DataFrameWriter.parquet
+
+    def noted(self, path, *args, **options):
+        shuffles[Path(path).name] = self._df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+        return parquet(self, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    jobs.extract_load(Warehouse(spark, str(tmp_path), parts=4), landed.read_issues(spark, root))
+    assert shuffles == {"stash": 1, **{name: 0 for name in jobs.ISSUE_TABLES}}
