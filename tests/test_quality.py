@@ -29,6 +29,9 @@ def test_every_kind_of_check_finds_its_seeded_defect(spark, data_dir):
     assert failures.where("check = 'unique' and table_name = 'dim_projects'").count() == 2
     assert failures.where("check = 'relationship' and table_name = 'fct_issues_details' and column_name = 'project_id'").count() == n_issues
 
+    rows = lambda df: sorted(map(tuple, df.collect()), key=repr)
+    assert rows(quality.failing_rows(tables, wh.stash)) == rows(failures)
+
 
 def test_status_check_counts_only_spaces_as_blank(spark):
     df = spark.createDataFrame([("1", "k1", None), ("2", "k2", ""), ("3", "k3", "  "), ("4", "k4", " Done"),

@@ -50,6 +50,18 @@ def test_changelog_from_raw_tables_keeps_its_row_ids(spark, root, loaded):
     _same(loaded.read("stg_changelog").drop("item_pos"), Q.stg_changelog(spark, root))
 
 
+def test_the_changelog_is_read_from_raw_tables_without_a_shuffle(loaded):
+    changelog = jobs.staging_from_raw(loaded)["stg_changelog"]
+    assert changelog.where("field is null").count() > 0
+    assert "Exchange" not in changelog._jdf.queryExecution().executedPlan().toString()
+
+
+def test_issues_stored_without_their_histories_fields_are_not_read_as_a_changelog(loaded):
+    histories, items = loaded.read("issues__changelog__histories"), loaded.read(jobs.ITEMS_TABLE)
+    with pytest.raises(Exception, match="new warehouse"):
+        jobs.raw.stg_changelog_from_raw(histories.withColumn("has_items", F.lit(None).cast("boolean")), items).collect()
+
+
 def test_loading_in_batches_equals_one_load(spark, root, tmp_path):
     issues = landed.read_issues(spark, root)
     users = landed.read_users(spark, root)
