@@ -31,6 +31,9 @@ def test_every_kind_of_check_finds_its_seeded_defect(spark, data_dir):
 
     rows = lambda df: sorted(map(tuple, df.collect()), key=repr)
     assert rows(quality.failing_rows(tables, wh.stash)) == rows(failures)
+    repeated = quality.repeated_values(tables)
+    assert ("dim_projects", "project_key", first.first()["project_key"], 2) in rows(repeated)
+    assert "Join" not in repeated._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_status_check_counts_only_spaces_as_blank(spark):
