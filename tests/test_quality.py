@@ -34,6 +34,14 @@ def test_every_kind_of_check_finds_its_seeded_defect(spark, data_dir):
     repeated = quality.repeated_values(tables)
     assert ("dim_projects", "project_key", first.first()["project_key"], 2) in rows(repeated)
     assert "Join" not in repeated._jdf.queryExecution().optimizedPlan().toString()
+    assert ("fct_issues_details", "project_id", "none such", n_issues) in rows(quality.orphaned_values(tables))
+    # Where there are too many parents to broadcast, foreign keys are counted before they are moved to them.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = quality.orphaned_values(tables)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert 0 <= plan.find("Join LeftAnti") < plan.find("Aggregate")
 
 
 def test_status_check_counts_only_spaces_as_blank(spark):
