@@ -226,3 +226,11 @@ def test_a_load_shuffles_issues_only_to_pick_their_newest_versions(spark, root,
     monkeypatch.setattr(DataFrameWriter, "parquet", noted)
     jobs.extract_load(Warehouse(spark, str(tmp_path), parts=4), landed.read_issues(spark, root))
     assert shuffles == {"stash": 1, **{name: 0 for name in jobs.ISSUE_TABLES}}
+
+
+def test_a_load_does_not_sort_issues_before_it_moves_them(spark, root, tmp_path, monkeypatch):
+    plans, stash = [], Warehouse.stash
+    monkeypatch.setattr(Warehouse, "stash", lambda self, df: (plans.append(df._jdf.queryExecution().executedPlan().toString()), stash(self, df))[1])
+    jobs.extract_load(Warehouse(spark, str(tmp_path), parts=4), landed.read_issues(spark, root))
+    sorted_after, moved, before = plans[0].partition("Exchange ")
+    assert moved and "Sort [" in sorted_after and "Sort [" not in before
